@@ -48,57 +48,60 @@ def _positions(n: int, p: float) -> tuple[int, int, float]:
     return lo, hi, pos - lo
 
 
-def group_quantiles(
-    df: DataFrame,
+def _clean_values(df: DataFrame, keys: list[str], value: str, cast_double: bool) -> DataFrame:
+    v = F.col(value).cast("double") if cast_double else F.col(value)
+    base = df.select(*[F.col(k) for k in keys], v.alias("_v")).where(F.col("_v").isNotNull())
+    if isinstance(base.schema["_v"].dataType, (T.DoubleType, T.FloatType)):
+        base = base.where(~F.isnan("_v"))
+    return base
+
+
+def group_stats(base: DataFrame, keys: list[str]) -> dict[tuple, tuple]:
+    """(n, min, max) of ``_v`` per group with at least one value; one small row per group."""
+    stats = base.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    return {tuple(r[k] for k in keys): (r["_n"], r["_lo"], r["_hi"]) for r in stats.collect() if r["_n"]}
+
+
+def order_statistics(
+    base: DataFrame,
     keys: list[str],
-    value: str,
-    probs: dict[str, float],
+    targets: dict[tuple, set[int]],
+    stats: dict[tuple, tuple],
     *,
     finish_rows: int = 250_000,
     buckets: int = 2048,
     max_rounds: int = 16,
-) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group of ``keys``.
+) -> dict[tuple, object]:
+    """Exact values at 0-based ranks of ``_v`` per group: {(group, rank): value}.
 
-    Returns one row per group that has at least one non-null value: the keys,
-    ``n_values`` and one double column per entry of ``probs`` (name ->
-    probability in [0, 1]). Null and NaN values are ignored; null keys form
-    their own group, so callers drop them first when they should not count.
+    ``base`` holds the key columns and a non-null ``_v`` (double or integral,
+    kept in its own type so that large integers stay exact); ``stats`` is
+    ``group_stats(base, keys)``.
     """
-    spark = df.sparkSession
-    base = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
+    spark = base.sparkSession
+    value_type = base.schema["_v"].dataType
     key_fields = [base.schema[k] for k in keys]
-    stats = base.groupBy(*keys).agg(
-        F.count("*").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    )
-    groups = {}
-    for row in stats.collect():
-        if row["_n"]:
-            groups[tuple(row[k] for k in keys)] = (row["_n"], row["_lo"], row["_hi"])
-
     # state per (group, rank): [lo, hi, below, count, resolved value or None]
     state: dict[tuple, list] = {}
-    for g, (n, lo, hi) in groups.items():
-        for p in probs.values():
-            for r in set(_positions(n, p)[:2]):
-                state[(g, r)] = [lo, hi, 0, n, lo if lo == hi else None]
+    for g, ranks in targets.items():
+        n, lo, hi = stats[g]
+        for r in ranks:
+            state[(g, r)] = [lo, hi, 0, n, lo if lo == hi else None]
 
     bracket_schema = T.StructType(
         [T.StructField("_bid", T.IntegerType())]
         + [T.StructField(f"_t_{f.name}", f.dataType) for f in key_fields]
         + [
-            T.StructField("_blo", T.DoubleType()),
-            T.StructField("_bhi", T.DoubleType()),
+            T.StructField("_blo", value_type),
+            T.StructField("_bhi", value_type),
             T.StructField("_ranks", T.ArrayType(T.LongType())),
         ]
     )
 
-    def brackets(targets):
+    def brackets(open_targets):
         """Group open targets that share a bracket, so each bracket is scanned once."""
         by_bracket = defaultdict(list)
-        for g, r in targets:
+        for g, r in open_targets:
             lo, hi, below, _, _ = state[(g, r)]
             by_bracket[(g, lo, hi, below)].append(r)
         rows, index = [], {}
@@ -115,13 +118,13 @@ def group_quantiles(
         rounds += 1
         rows, index = brackets(wide)
         table = small_lookup(spark, rows, bracket_schema)
-        width = F.col("_bhi") - F.col("_blo")
+        v, lo, hi = (F.col(c).cast("double") for c in ("_v", "_blo", "_bhi"))
         hist = (
             _key_join(base, table, keys)
             .where(F.col("_v").between(F.col("_blo"), F.col("_bhi")))
             .withColumn(
                 "_b",
-                F.least(F.floor((F.col("_v") - F.col("_blo")) / width * buckets), F.lit(buckets - 1)).cast("int"),
+                F.least(F.floor(F.coalesce(F.try_divide(v - lo, hi - lo), F.lit(0.0)) * buckets), F.lit(buckets - 1)).cast("int"),
             )
             .groupBy("_bid", "_ranks", "_b")
             .agg(F.count("*").alias("_c"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
@@ -129,11 +132,10 @@ def group_quantiles(
         w = Window.partitionBy("_bid").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hist = hist.withColumn("_cum", F.sum("_c").over(w)).withColumn("_prev", F.col("_cum") - F.col("_c"))
         hits = hist.where(F.exists("_ranks", lambda r: (r >= F.col("_prev")) & (r < F.col("_cum"))))
-        for row in hits.select("_bid", "_ranks", "_c", "_mn", "_mx", "_prev", "_cum").collect():
+        for row in hits.select("_bid", "_c", "_mn", "_mx", "_prev", "_cum").collect():
             g, below, ranks = index[row["_bid"]]
             for r in ranks:
-                local = r - below
-                if row["_prev"] <= local < row["_cum"]:
+                if row["_prev"] <= r - below < row["_cum"]:
                     resolved = row["_mn"] if row["_mn"] == row["_mx"] else None
                     state[(g, r)] = [row["_mn"], row["_mx"], below + row["_prev"], row["_c"], resolved]
 
@@ -154,13 +156,40 @@ def group_quantiles(
             r = row["_rn"] + below
             if (g, r) in state:
                 state[(g, r)][4] = row["_v"]
+    return {t: s[4] for t, s in state.items()}
+
 
+def group_quantiles(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    probs: dict[str, float],
+    *,
+    finish_rows: int = 250_000,
+    buckets: int = 2048,
+    max_rounds: int = 16,
+) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group of ``keys``.
+
+    Returns one row per group that has at least one non-null value: the keys,
+    ``n_values`` and one double column per entry of ``probs`` (name ->
+    probability in [0, 1]). Null and NaN values are ignored; null keys form
+    their own group, so callers drop them first when they should not count.
+    """
+    spark = df.sparkSession
+    base = _clean_values(df, keys, value, cast_double=True)
+    key_fields = [base.schema[k] for k in keys]
+    stats = group_stats(base, keys)
+    targets = {g: {r for p in probs.values() for r in _positions(n, p)[:2]} for g, (n, _, _) in stats.items()}
+    found = order_statistics(
+        base, keys, targets, stats, finish_rows=finish_rows, buckets=buckets, max_rounds=max_rounds
+    )
     out_rows = []
-    for g, (n, _, _) in groups.items():
+    for g, (n, _, _) in stats.items():
         values = []
         for p in probs.values():
             r0, r1, frac = _positions(n, p)
-            v0, v1 = state[(g, r0)][4], state[(g, r1)][4]
+            v0, v1 = found[(g, r0)], found[(g, r1)]
             values.append(v0 if v0 == v1 else v0 + (v1 - v0) * frac)
         out_rows.append((*g, n, *values))
     out_schema = T.StructType(

@@ -1,0 +1,84 @@
+"""Named tables in a shared folder, replaced by new versions instead of deletion.
+
+Writing a table in mode ``replace`` lands the rows in a fresh version folder
+and then records that version; readers always see the newest recorded
+version, so a reader never sees a half-written table and an interrupted write
+leaves the previous version in place. ``append`` adds files to the current
+version, ``fail`` refuses to write over an existing table. Nothing is ever
+deleted, so a path handed in by a caller is never cleared.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_VERSION = T.StructType([T.StructField("version", T.StringType()), T.StructField("written_at", T.TimestampNTZType())])
+
+
+def _new_version() -> str:
+    return f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    path = os.path.join(root, name, "_versions")
+    try:
+        row = spark.read.schema(_VERSION).json(os.path.join(path, "*")).orderBy(F.col("version").desc()).first()
+    except Exception:
+        return None
+    return None if row is None else row["version"]
+
+
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    return current_version(spark, root, name) is not None
+
+
+def version_path(root: str, name: str, version: str) -> str:
+    return os.path.join(root, name, "data", version)
+
+
+def write_table(
+    spark: SparkSession, df: DataFrame, root: str, name: str, mode: str = "replace", partition_by: list[str] | None = None
+) -> str:
+    """Write ``df`` as table ``name`` below ``root``; returns the data folder written to."""
+    current = current_version(spark, root, name)
+    if mode == "fail" and current is not None:
+        raise FileExistsError(f"table {name} already exists under {root}")
+    if mode == "append" and current is not None:
+        path = version_path(root, name, current)
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path
+    if mode not in ("replace", "append", "fail"):
+        raise ValueError(f"unknown write mode {mode}")
+    version = _new_version()
+    path = version_path(root, name, version)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    record = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _VERSION)
+    record.coalesce(1).write.mode("errorifexists").json(os.path.join(root, name, "_versions", version))
+    return path
+
+
+def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    version = current_version(spark, root, name)
+    if version is None:
+        raise FileNotFoundError(f"no table {name} under {root}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(version_path(root, name, version))
+
+
+def list_tables(spark: SparkSession, root: str) -> list[str]:
+    local = root[len("file:") :] if root.startswith("file:") else root
+    if not os.path.isdir(local):
+        return []
+    return sorted(n for n in os.listdir(local) if table_exists(spark, root, n))
