@@ -42,6 +42,14 @@ def version_path(root: str, name: str, version: str) -> str:
     return os.path.join(root, name, "data", version)
 
 
+def start_version(spark: SparkSession, root: str, name: str) -> str:
+    """Record a new, empty current version of table ``name`` and return its id."""
+    version = _new_version()
+    record = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _VERSION)
+    record.coalesce(1).write.mode("errorifexists").json(os.path.join(root, name, "_versions", version))
+    return version
+
+
 def write_table(
     spark: SparkSession, df: DataFrame, root: str, name: str, mode: str = "replace", partition_by: list[str] | None = None
 ) -> str:
