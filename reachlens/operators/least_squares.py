@@ -90,14 +90,19 @@ def group_ols(
     for f in features:
         complete = complete.where(F.col(f).isNotNull())
     moments = group_moments(complete, keys, features, target).where(F.col("n") >= min_rows)
-    key_fields = [moments.schema[k] for k in keys]
+    return solve_moments(moments, keys, len(features), coef_names)
+
+
+def solve_moments(moments: DataFrame, keys: list[str], k: int, coef_names: list[str]) -> DataFrame:
+    """Coefficients, intercept, R² and n per group from a ``group_moments`` table."""
+    key_fields = [moments.schema[c] for c in keys]
     schema = T.StructType(
         key_fields
         + [T.StructField("n", T.LongType())]
-        + [T.StructField(f"coef_{i}", T.DoubleType()) for i in range(len(features))]
+        + [T.StructField(f"coef_{i}", T.DoubleType()) for i in range(k)]
         + [T.StructField("intercept", T.DoubleType()), T.StructField("r_squared", T.DoubleType())]
     )
-    solved = moments.mapInPandas(_solve(len(features)), schema)
+    solved = moments.mapInPandas(_solve(k), schema)
     return solved.select(
         *keys,
         *[F.col(f"coef_{i}").alias(name) for i, name in enumerate(coef_names)],
