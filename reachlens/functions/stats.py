@@ -1,18 +1,12 @@
-"""Distribution functions Spark SQL lacks, as vectorized pandas UDFs.
+"""Distribution functions Spark SQL lacks.
 
-They run on one-row metric tables only, never per post.
+They are applied to one-row metric results on the driver, never per post.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 _EPS = 3e-16
 _TINY = 1e-300
@@ -67,17 +61,3 @@ def pearson_p_value(r: float | None, n: int | None) -> float | None:
         return 0.0
     t = r * math.sqrt(df / (1.0 - r * r))
     return student_t_two_sided(t, df)
-
-
-@pandas_udf(T.DoubleType())
-def _pearson_p_udf(r: pd.Series, n: pd.Series) -> pd.Series:
-    out = [
-        pearson_p_value(None if pd.isna(ri) else float(ri), None if pd.isna(ni) else int(ni))
-        for ri, ni in zip(r, n)
-    ]
-    return pd.Series(np.array([np.nan if v is None else v for v in out], dtype="float64"))
-
-
-def pearson_p(r: Column, n: Column) -> Column:
-    """Column of two-sided p-values; null where r is null or n < 3."""
-    return F.when(r.isNotNull() & (n >= 3), _pearson_p_udf(r, n))

@@ -7,9 +7,9 @@ their covariances with the target and the target variance. ``covar_pop`` is
 merged map-side with a numerically stable update, so a hot group is no harder
 than a small one, and only one row per group leaves the aggregate.
 
-The normal equations are then solved per group (one small row each) with the
-pseudo-inverse, which gives the minimum-norm coefficients when the features
-are collinear.
+The normal equations are then solved per group (one small row each, on the
+driver) with the pseudo-inverse, which gives the minimum-norm coefficients
+when the features are collinear.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reachlens.operators.quantiles import small_lookup
+
 # Singular values of the covariance matrix below this fraction of the largest count as zero.
 PINV_RCOND = 1e-12
 
@@ -38,36 +39,21 @@ def group_moments(df: DataFrame, keys: list[str], features: list[str], target: s
     return df.groupBy(*keys).agg(*aggs)
 
 
-def _solve(k: int):
-    def solve(batches):
-        for pdf in batches:
-            out = {"coef": [], "intercept": [], "r2": []}
-            for row in pdf.itertuples(index=False):
-                d = row._asdict()
-                sigma = np.empty((k, k))
-                for i, j in itertools.combinations_with_replacement(range(k), 2):
-                    sigma[i, j] = sigma[j, i] = d[f"s_{i}_{j}"]
-                c = np.array([d[f"c_{i}"] for i in range(k)])
-                means = np.array([d[f"m_{i}"] for i in range(k)])
-                b = np.linalg.pinv(sigma, rcond=PINV_RCOND, hermitian=True) @ c
-                var_y = d["v_y"]
-                if var_y <= 0:
-                    r2 = 1.0
-                else:
-                    sse = max(var_y - 2.0 * float(b @ c) + float(b @ sigma @ b), 0.0)
-                    r2 = 1.0 - sse / var_y
-                out["coef"].append(b.tolist())
-                out["intercept"].append(d["m_y"] - float(b @ means))
-                out["r2"].append(r2)
-            res = pdf.drop(columns=[c for c in pdf.columns if c.startswith(("m_", "s_", "c_", "v_"))])
-            coefs = np.array(out["coef"]).reshape(len(pdf), k)
-            for i in range(k):
-                res[f"coef_{i}"] = coefs[:, i] if len(pdf) else pd.Series(dtype="float64")
-            res["intercept"] = out["intercept"]
-            res["r_squared"] = out["r2"]
-            yield res
-
-    return solve
+def solve_normal_equations(d: dict, k: int) -> tuple[list[float], float, float]:
+    """Minimum-norm coefficients, intercept and R² of one group from its moments."""
+    sigma = np.empty((k, k))
+    for i, j in itertools.combinations_with_replacement(range(k), 2):
+        sigma[i, j] = sigma[j, i] = d[f"s_{i}_{j}"]
+    c = np.array([d[f"c_{i}"] for i in range(k)])
+    means = np.array([d[f"m_{i}"] for i in range(k)])
+    b = np.linalg.pinv(sigma, rcond=PINV_RCOND, hermitian=True) @ c
+    var_y = d["v_y"]
+    if var_y <= 0:
+        r2 = 1.0
+    else:
+        sse = max(var_y - 2.0 * float(b @ c) + float(b @ sigma @ b), 0.0)
+        r2 = 1.0 - sse / var_y
+    return [float(x) for x in b], float(d["m_y"] - float(b @ means)), float(r2)
 
 
 def group_ols(
@@ -94,19 +80,24 @@ def group_ols(
 
 
 def solve_moments(moments: DataFrame, keys: list[str], k: int, coef_names: list[str]) -> DataFrame:
-    """Coefficients, intercept, R² and n per group from a ``group_moments`` table."""
+    """Coefficients, intercept, R² and n per group from a ``group_moments`` table.
+
+    The moments table has one row per group; its rows are solved on the
+    driver (a 3 x 3 pseudo-inverse each) and returned as a small DataFrame.
+    """
     key_fields = [moments.schema[c] for c in keys]
+    out = []
+    for row in moments.collect():
+        d = row.asDict()
+        coefs, intercept, r2 = solve_normal_equations(d, k)
+        out.append((*[d[c] for c in keys], *coefs, intercept, r2, d["n"]))
     schema = T.StructType(
         key_fields
-        + [T.StructField("n", T.LongType())]
-        + [T.StructField(f"coef_{i}", T.DoubleType()) for i in range(k)]
-        + [T.StructField("intercept", T.DoubleType()), T.StructField("r_squared", T.DoubleType())]
-    )
-    solved = moments.mapInPandas(_solve(k), schema)
-    return solved.select(
-        *keys,
-        *[F.col(f"coef_{i}").alias(name) for i, name in enumerate(coef_names)],
-        "intercept",
-        "r_squared",
-        F.col("n").alias("n_samples"),
+        + [T.StructField(name, T.DoubleType()) for name in coef_names]
+        + [
+            T.StructField("intercept", T.DoubleType()),
+            T.StructField("r_squared", T.DoubleType()),
+            T.StructField("n_samples", T.LongType()),
+        ]
     )
+    return small_lookup(moments.sparkSession, out, schema)

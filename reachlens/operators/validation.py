@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.functions.stats import pearson_p
+from pyspark.sql import types as T
+
+from reachlens.functions.stats import pearson_p_value
 from reachlens.operators.quantiles import group_quantiles
 
 GRADE_STEPS = [
@@ -88,7 +90,10 @@ def regression_metrics(scored: DataFrame, predicted: str, actual: str) -> DataFr
         .otherwise(1.0 - F.col("_sse") / F.col("_sst"))
     )
     out = agg.select("n", r2.alias("r2"), "mae", "rmse", F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("pearson_r"))
-    return out.withColumn("p_value", pearson_p(F.col("pearson_r"), F.col("n")))
+    row = out.first()
+    p = pearson_p_value(row["pearson_r"], row["n"])
+    schema = T.StructType(out.schema.fields + [T.StructField("p_value", T.DoubleType())])
+    return scored.sparkSession.createDataFrame([(*row, p)], schema)
 
 
 def confusion_counts(df: DataFrame, actual_flag: str, predicted_flag: str) -> DataFrame:
