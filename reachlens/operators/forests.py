@@ -27,6 +27,12 @@ FOREST_FEATURES = LOG_LOG + ["engagement_density"]
 NUM_TREES = 100
 MAX_DEPTH = 10
 SEED = 42
+# Histogram memory per split-finding pass; larger values mean fewer passes over the data per tree level.
+MAX_MEMORY_MB = 256
+# Rows per partition of one segment's fit input: small segments run as one task, large ones spread out.
+ROWS_PER_PARTITION = 500_000
+# Keep node ids of training rows cached between tree levels (saves recomputing them on deep trees).
+CACHE_IDS = False
 
 
 def _r_squared(pred: DataFrame, label: str, prediction: str = "prediction") -> float:
@@ -49,7 +55,7 @@ def fit_segment_forests(
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
     min_samples: int = MIN_SAMPLES,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> tuple[DataFrame, dict]:
     """Per segment with ``min_samples`` complete rows, a regression forest of ``target``.
 
@@ -69,6 +75,7 @@ def fit_segment_forests(
     def fit(segment):
         platform, post_type = segment
         part = data.where((F.col("platform") == platform) & (F.col("post_type") == post_type))
+        part = part.coalesce(max(1, -(-sizes[segment] // ROWS_PER_PARTITION)))
         forest = RandomForestRegressor(
             featuresCol="features",
             labelCol=target,
@@ -76,6 +83,8 @@ def fit_segment_forests(
             maxDepth=max_depth,
             featureSubsetStrategy="all",
             seed=seed,
+            maxMemoryInMB=MAX_MEMORY_MB,
+            cacheNodeIds=CACHE_IDS,
         )
         model = forest.fit(part)
         r2 = _r_squared(model.transform(part), target)
@@ -142,8 +151,14 @@ def fit_trend_classifier(
         maxDepth=max_depth,
         featureSubsetStrategy="sqrt",
         seed=seed,
+        maxMemoryInMB=MAX_MEMORY_MB,
+        cacheNodeIds=CACHE_IDS,
     )
-    return clf.fit(data)
+    data = data.select("features", "_label", "_w").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return clf.fit(data)
+    finally:
+        data.unpersist()
 
 
 def classifier_holdout_metrics(model, test: DataFrame, label: str = "trending", features: list[str] = CLASSIFIER_FEATURES) -> DataFrame:
