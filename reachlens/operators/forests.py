@@ -3,7 +3,7 @@
 Each segment forest is a distributed Spark ML fit over that segment's rows
 only; fits of different segments are submitted concurrently from a small
 thread pool, so the cluster works on several segments at once. The input is
-persisted once so every fit reads it without rescanning the source.
+written once partitioned by segment, so every fit reads only its own rows.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reachlens.operators.quantiles import small_lookup
 from reachlens.operators.segments import MIN_SAMPLES, segment_sizes
 from reachlens.schema import LOG_LOG, SEGMENT, WEIGHTS
+from reachlens.sources.tables import fresh_dir
 
 FOREST_FEATURES = LOG_LOG + ["engagement_density"]
 NUM_TREES = 100
@@ -47,6 +49,25 @@ def _r_squared(pred: DataFrame, label: str, prediction: str = "prediction") -> f
     return 1.0 - row["sse"] / row["sst"]
 
 
+def write_by_segment(df: DataFrame, segments: list[tuple], purpose: str) -> tuple[str, dict]:
+    """Write ``df`` once below the work folder, partitioned by a small id per listed segment.
+
+    Rows of unlisted segments get id -1. Each later per-segment read then
+    touches only its own partition (partition pruning), instead of every
+    per-segment job scanning the whole input.
+    """
+    spark = df.sparkSession
+    ids = {seg: i for i, seg in enumerate(sorted(segments))}
+    schema = T.StructType(
+        [T.StructField(c, T.StringType()) for c in SEGMENT] + [T.StructField("segment_id", T.IntegerType())]
+    )
+    lookup = small_lookup(spark, [(*seg, i) for seg, i in ids.items()], schema)
+    tagged = df.join(lookup, SEGMENT, "left").withColumn("segment_id", F.coalesce("segment_id", F.lit(-1)))
+    path = fresh_dir(spark, purpose)
+    tagged.write.partitionBy("segment_id").parquet(path)
+    return path, ids
+
+
 def fit_segment_forests(
     rows: DataFrame,
     target: str = "engagement_rate",
@@ -67,14 +88,15 @@ def fit_segment_forests(
     complete = rows.where(F.col(target).isNotNull())
     for f in features:
         complete = complete.where(F.col(f).isNotNull())
-    data = VectorAssembler(inputCols=features, outputCol="features").transform(
-        complete.select(*SEGMENT, *features, target)
-    ).select(*SEGMENT, "features", target).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = {(r["platform"], r["post_type"]): r["n_samples"] for r in segment_sizes(data, min_samples).collect()}
+    complete = complete.select(*SEGMENT, *features, target)
+    sizes = {(r["platform"], r["post_type"]): r["n_samples"] for r in segment_sizes(complete, min_samples).collect()}
+    path, ids = write_by_segment(complete, list(sizes), "forest-input")
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
 
     def fit(segment):
         platform, post_type = segment
-        part = data.where((F.col("platform") == platform) & (F.col("post_type") == post_type))
+        part = spark.read.parquet(path).where(F.col("segment_id") == ids[segment])
+        part = assembler.transform(part).select("features", target)
         part = part.coalesce(max(1, -(-sizes[segment] // ROWS_PER_PARTITION)))
         forest = RandomForestRegressor(
             featuresCol="features",
@@ -93,29 +115,32 @@ def fit_segment_forests(
         norm = [float(x) / total if total else 0.0 for x in imp]
         return segment, model, (platform, post_type, *norm, *map(float, imp), 0.0, r2, sizes[segment], "rf", target)
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(fit, sorted(sizes)))
-    finally:
-        data.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(fit, sorted(sizes)))
     models = {seg: model for seg, model, _ in results}
     table = spark.createDataFrame([row for _, _, row in results], WEIGHTS)
     return table, models
 
 
 def score_with_forests(posts: DataFrame, models: dict, features: list[str] = FOREST_FEATURES, out: str = "score") -> DataFrame:
-    """Rows of segments with a forest and complete features, with the forest's prediction as ``out``."""
-    assembler = VectorAssembler(inputCols=features, outputCol="_features")
-    parts = []
+    """Rows of segments with a forest and complete features, with the forest's prediction as ``out``.
+
+    The rows are written once partitioned by segment, so each forest reads
+    only its own segment's partition.
+    """
+    if not models:
+        return posts.limit(0).withColumn(out, F.lit(None).cast("double"))
+    spark = posts.sparkSession
     complete = posts
     for f in features:
         complete = complete.where(F.col(f).isNotNull())
-    for (platform, post_type), model in sorted(models.items()):
-        seg = complete.where((F.col("platform") == platform) & (F.col("post_type") == post_type))
+    path, ids = write_by_segment(complete, list(models), "forest-scoring")
+    assembler = VectorAssembler(inputCols=features, outputCol="_features")
+    parts = []
+    for segment, model in sorted(models.items()):
+        seg = spark.read.parquet(path).where(F.col("segment_id") == ids[segment]).drop("segment_id")
         pred = model.setFeaturesCol("_features").setPredictionCol("_pred").transform(assembler.transform(seg))
         parts.append(pred.drop("_features").withColumnRenamed("_pred", out))
-    if not parts:
-        return posts.limit(0).withColumn(out, F.lit(None).cast("double"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
