@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reachlens.operators.quantiles import BROADCAST_MAX_ROWS, small_lookup
 
@@ -21,6 +22,24 @@ def bounded_lookup(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFra
     return df
 
 
+def one_row(df: DataFrame) -> dict:
+    """The single row of an aggregate without grouping (fitted statistics) as a dict."""
+    rows = df.limit(2).collect()
+    if len(rows) > 1:
+        raise ValueError("expected a one-row aggregate")
+    return rows[0].asDict() if rows else {c: None for c in df.columns}
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """One row holding the columns of several one-row reports, built from their collected rows."""
+    fields, values = [], []
+    for df in frames:
+        fields += df.schema.fields
+        row = one_row(df)
+        values += [row[f.name] for f in df.schema.fields]
+    return frames[0].sparkSession.createDataFrame([tuple(values)], T.StructType(fields))
+
+
 def join_stats(posts: DataFrame, stats: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Attach per-key statistics to every post; null keys match nothing."""
     return posts.join(stats, keys, how)

@@ -35,8 +35,6 @@ def small_lookup(spark: SparkSession, rows: list, schema: T.StructType) -> DataF
 
 def _key_join(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
     """Join on keys with null-safe equality; small carries the keys as ``_t_<key>``."""
-    if not keys:
-        return big.crossJoin(small)
     cond = [big[k].eqNullSafe(small[f"_t_{k}"]) for k in keys]
     return big.join(small, cond, "inner")
 
@@ -48,9 +46,14 @@ def _positions(n: int, p: float) -> tuple[int, int, float]:
     return lo, hi, pos - lo
 
 
+WHOLE = "_whole"
+
+
 def _clean_values(df: DataFrame, keys: list[str], value: str, cast_double: bool) -> DataFrame:
+    """Key columns and a non-null ``_v``; without keys, one constant key makes the whole table one group."""
     v = F.col(value).cast("double") if cast_double else F.col(value)
-    base = df.select(*[F.col(k) for k in keys], v.alias("_v")).where(F.col("_v").isNotNull())
+    key_cols = [F.col(k) for k in keys] if keys else [F.lit(0).alias(WHOLE)]
+    base = df.select(*key_cols, v.alias("_v")).where(F.col("_v").isNotNull())
     if isinstance(base.schema["_v"].dataType, (T.DoubleType, T.FloatType)):
         base = base.where(~F.isnan("_v"))
     return base
@@ -178,11 +181,12 @@ def group_quantiles(
     """
     spark = df.sparkSession
     base = _clean_values(df, keys, value, cast_double=True)
+    inner = keys or [WHOLE]
     key_fields = [base.schema[k] for k in keys]
-    stats = group_stats(base, keys)
+    stats = group_stats(base, inner)
     targets = {g: {r for p in probs.values() for r in _positions(n, p)[:2]} for g, (n, _, _) in stats.items()}
     found = order_statistics(
-        base, keys, targets, stats, finish_rows=finish_rows, buckets=buckets, max_rounds=max_rounds
+        base, inner, targets, stats, finish_rows=finish_rows, buckets=buckets, max_rounds=max_rounds
     )
     out_rows = []
     for g, (n, _, _) in stats.items():
@@ -191,7 +195,7 @@ def group_quantiles(
             r0, r1, frac = _positions(n, p)
             v0, v1 = found[(g, r0)], found[(g, r1)]
             values.append(v0 if v0 == v1 else v0 + (v1 - v0) * frac)
-        out_rows.append((*g, n, *values))
+        out_rows.append((*(g if keys else ()), n, *values))
     out_schema = T.StructType(
         key_fields
         + [T.StructField("n_values", T.LongType())]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reachlens.functions import features as fx
 from reachlens.operators import runs
-from reachlens.operators.lookup import bounded_lookup
+from reachlens.operators.lookup import bounded_lookup, one_row
 from reachlens.schema import INTERACTIONS, LOG_LOG, SEGMENT
 
 
@@ -50,35 +50,36 @@ def training_ranges(train_features: DataFrame, columns: list[str] = LOG_LOG) ->
 def clip_to_ranges(features: DataFrame, ranges: DataFrame, columns: list[str] = LOG_LOG, count: str = "n_clipped") -> DataFrame:
     """Clamp each feature into its training range and count the changed cells per row; nulls stay null.
 
-    The ranges are a one-row aggregate, so the cross join broadcasts one row.
+    The ranges are a one-row aggregate; its values enter the projection as literals.
     """
-    joined = features.crossJoin(F.broadcast(ranges))
+    r = one_row(ranges)
+    joined = features
     clamped, changed = {}, []
     for c in columns:
-        lo, hi = F.col(f"{c}__min"), F.col(f"{c}__max")
+        lo, hi = F.lit(r[f"{c}__min"]).cast("double"), F.lit(r[f"{c}__max"]).cast("double")
         clamped[c] = F.when(F.col(c) < lo, lo).when(F.col(c) > hi, hi).otherwise(F.col(c))
         changed.append(F.when((F.col(c) < lo) | (F.col(c) > hi), 1).otherwise(0))
     total = changed[0]
     for x in changed[1:]:
         total = total + x
-    out = joined.withColumns({**clamped, count: total.cast("int")})
-    return out.drop(*[f"{c}__{s}" for c in columns for s in ("min", "max")])
+    return joined.withColumns({**clamped, count: total.cast("int")})
 
 
 def drift_report(features: DataFrame, ranges: DataFrame, columns: list[str] = LOG_LOG) -> DataFrame:
     """Per feature: the training range and how many rows fall below, above, or are null."""
-    joined = features.crossJoin(F.broadcast(ranges))
+    r = one_row(ranges)
     aggs = []
     for c in columns:
-        lo, hi = F.col(f"{c}__min"), F.col(f"{c}__max")
+        lo, hi = F.lit(r[f"{c}__min"]).cast("double"), F.lit(r[f"{c}__max"]).cast("double")
         aggs += [
             F.count_if(F.col(c) < lo).alias(f"{c}__below"),
             F.count_if(F.col(c) > hi).alias(f"{c}__above"),
             F.count_if(F.col(c).isNull()).alias(f"{c}__null"),
         ]
-    wide = joined.agg(*aggs).crossJoin(ranges.select(
-        *[F.col(f"{c}__{s}").alias(f"{c}__{t}") for c in columns for s, t in (("min", "lo"), ("max", "hi"))]
-    ))
+    bounds = [
+        F.lit(r[f"{c}__{s}"]).cast("double").alias(f"{c}__{t}") for c in columns for s, t in (("min", "lo"), ("max", "hi"))
+    ]
+    wide = features.agg(*aggs).select("*", *bounds)
     parts = ", ".join(
         f"'{c}', `{c}__lo`, `{c}__hi`, `{c}__below`, `{c}__above`, `{c}__null`" for c in columns
     )

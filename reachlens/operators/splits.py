@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reachlens.operators.quantiles import _clean_values, group_stats, order_statistics, small_lookup
+from reachlens.operators.quantiles import WHOLE, _clean_values, group_stats, order_statistics, small_lookup
 
 
 def row_hash(seed: int, columns: list[str]) -> F.Column:
@@ -31,8 +31,13 @@ def exact_cut(df: DataFrame, key: str, quotas: dict[tuple, int], groups: list[st
     """Marks the first ``quotas[g]`` rows of each group in ``key`` order with ``flag`` = true.
 
     ``order`` breaks ties among rows with equal keys. Groups missing from
-    ``quotas`` choose nothing.
+    ``quotas`` choose nothing. Without groups, ``quotas`` has the one key ().
     """
+    if not groups:
+        keyed = df.withColumn(WHOLE, F.lit(0))
+        out = exact_cut(keyed, key, {(0,): q for q in quotas.values()}, [WHOLE], flag, order)
+        return out.drop(WHOLE)
+    spark = df.sparkSession
     base = _clean_values(df, groups, key, cast_double=False)
     stats = group_stats(base, groups)
     targets = {g: {q - 1} for g, q in quotas.items() if q > 0 and g in stats}
@@ -43,27 +48,22 @@ def exact_cut(df: DataFrame, key: str, quotas: dict[tuple, int], groups: list[st
         [T.StructField(f"_g_{g}", df.schema[g].dataType) for g in groups]
         + [T.StructField("_kcut", key_type), T.StructField("_quota", T.LongType())]
     )
-    cuts = small_lookup(df.sparkSession, cut_rows, schema)
-    cond = [df[g].eqNullSafe(cuts[f"_g_{g}"]) for g in groups]
-    joined = df.join(cuts, cond, "left") if groups else df.crossJoin(cuts) if cut_rows else df.withColumns(
-        {"_kcut": F.lit(None).cast(key_type), "_quota": F.lit(None).cast("long")}
-    )
+    cuts = small_lookup(spark, cut_rows, schema)
+    joined = df.join(cuts, [df[g].eqNullSafe(cuts[f"_g_{g}"]) for g in groups], "left")
     below = joined.where(F.col("_kcut").isNotNull() & (F.col(key) < F.col("_kcut")))
     counts_below = below.groupBy(*[f"_g_{g}" for g in groups]).agg(F.count("*").alias("_below"))
-    below_rows = counts_below.collect()
-    take = {tuple(r[f"_g_{g}"] for g in groups): r["_below"] for r in below_rows}
+    take = {tuple(r[f"_g_{g}"] for g in groups): r["_below"] for r in counts_below.collect()}
     tie_rows = [(*g, q - take.get(g, 0)) for g, q in quotas.items() if q > 0 and g in stats]
     tie_schema = T.StructType(
         [T.StructField(f"_h_{g}", df.schema[g].dataType) for g in groups] + [T.StructField("_take", T.LongType())]
     )
-    ties_take = small_lookup(df.sparkSession, tie_rows, tie_schema)
+    ties_take = small_lookup(spark, tie_rows, tie_schema)
 
     rest = joined.where(F.col("_kcut").isNull() | (F.col(key) != F.col("_kcut"))).withColumn(
         flag, F.coalesce(F.col(key) < F.col("_kcut"), F.lit(False))
     )
     ties = joined.where(F.col(key) == F.col("_kcut"))
-    tcond = [ties[f"_g_{g}"].eqNullSafe(ties_take[f"_h_{g}"]) for g in groups]
-    ties = ties.join(ties_take, tcond, "left") if groups else ties.crossJoin(ties_take)
+    ties = ties.join(ties_take, [ties[f"_g_{g}"].eqNullSafe(ties_take[f"_h_{g}"]) for g in groups], "left")
     w = Window.partitionBy(*[f"_g_{g}" for g in groups]).orderBy(*[F.col(c) for c in (order or [key])])
     ties = ties.withColumn(flag, F.row_number().over(w) <= F.col("_take")).drop("_take", *[f"_h_{g}" for g in groups])
     cols = df.columns + [flag]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachlens.functions.stats import pearson_p_value
+from reachlens.operators.lookup import one_row
 from reachlens.operators.quantiles import group_quantiles
 
 GRADE_STEPS = [
@@ -55,19 +56,25 @@ def alignment_shift(scored: DataFrame, predicted: str, actual: str, reference: s
     actual minus mean prediction. ``reference`` names the column whose
     percentiles bound the range (default: ``actual``).
     """
-    rng = target_range(scored, reference or actual)
-    means = scored.agg(F.avg(predicted).alias("_mp"), F.avg(actual).alias("_ma"))
-    joined = means.crossJoin(F.broadcast(rng))
-    inside = (F.col("_mp") >= F.col("p01")) & (F.col("_mp") <= F.col("p99"))
-    return joined.select(
-        "p01", "p99", F.col("_mp").alias("mean_predicted"), F.col("_ma").alias("mean_actual"),
-        F.when(inside, F.lit(0.0)).otherwise(F.col("_ma") - F.col("_mp")).alias("shift"),
+    rng = one_row(target_range(scored, reference or actual))
+    means = one_row(scored.agg(F.avg(predicted).alias("mp"), F.avg(actual).alias("ma")))
+    p01, p99, mp, ma = rng["p01"], rng["p99"], means["mp"], means["ma"]
+    if mp is None or p01 is None:
+        shift = None
+    elif p01 <= mp <= p99:
+        shift = 0.0
+    else:
+        shift = ma - mp
+    schema = T.StructType(
+        [T.StructField(c, T.DoubleType()) for c in ("p01", "p99", "mean_predicted", "mean_actual", "shift")]
     )
+    return scored.sparkSession.createDataFrame([(p01, p99, mp, ma, shift)], schema)
 
 
 def apply_shift(scored: DataFrame, shift: DataFrame, predicted: str, out: str = "aligned") -> DataFrame:
-    joined = scored.crossJoin(F.broadcast(shift.select("shift")))
-    return joined.withColumn(out, F.col(predicted) + F.col("shift"))
+    value = one_row(shift.select("shift"))["shift"]
+    shifted = scored.withColumn("shift", F.lit(value).cast("double"))
+    return shifted.withColumn(out, F.col(predicted) + F.col("shift"))
 
 
 def regression_metrics(scored: DataFrame, predicted: str, actual: str) -> DataFrame:

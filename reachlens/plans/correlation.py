@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.operators import correlation
+from reachlens.operators.lookup import one_row
 from reachlens.schema import INTERACTIONS, NUMERIC_COLUMNS
 from reachlens.sources import tables
 
@@ -29,8 +30,10 @@ def correlation_report(spark: SparkSession, tables_dir: str, target: str = "reac
     x = summary.select(
         F.col("column"), *[F.col(s).alias(f"x_{s}") for s in ("mean", "std", "min", "max")]
     )
-    y = summary.where(F.col("column") == target).select(*[F.col(s).alias(f"y_{s}") for s in ("mean", "std", "min", "max")])
-    out = pairs.withColumnRenamed("col_a", "column").drop("col_b").join(x, "column").crossJoin(y)
+    y = one_row(summary.where(F.col("column") == target).select(*[F.col(s).alias(f"y_{s}") for s in ("mean", "std", "min", "max")]))
+    out = pairs.withColumnRenamed("col_a", "column").drop("col_b").join(x, "column").withColumns(
+        {name: F.lit(value).cast("double") for name, value in y.items()}
+    )
     return out.select(
         "column", "n_pairs", "r", "strength", "direction",
         "x_mean", "x_std", "x_min", "x_max", "y_mean", "y_std", "y_min", "y_max",

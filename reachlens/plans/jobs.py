@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachlens.operators import forests, insights, prepare, trends
+from reachlens.operators.lookup import side_by_side
 from reachlens.operators.segments import MIN_SAMPLES, linear_weights
 from reachlens.plans import validation as validation_jobs
 from reachlens.plans.features import processed_table, save_preparation
@@ -153,5 +154,5 @@ def refresh(
         ],
         SUMMARY,
     )
-    return summary.crossJoin(graded.select("r2", "accuracy_percentage", "r2_grade", "trend_grade", "overall_grade"))
+    return side_by_side(summary, graded.select("r2", "accuracy_percentage", "r2_grade", "trend_grade", "overall_grade"))
 

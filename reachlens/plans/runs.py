@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reachlens.functions import features as fx
 from reachlens.operators import insights, runs
+from reachlens.operators.lookup import side_by_side
 from reachlens.schema import SEGMENT, WEIGHT_COLUMNS, WEIGHTS
 from reachlens.sources import model_store, tables
 
@@ -143,18 +144,16 @@ def run_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = run.select(*SEGMENT).distinct()
     tested = distinct_segments(tables.new_posts(spark, tables_dir))
     missing = tested.join(trained, SEGMENT, "left_anti")
-    seg_counts = (
-        trained.agg(F.count("*").alias("n_trained_segments"))
-        .crossJoin(tested.agg(F.count("*").alias("n_test_segments")))
-        .crossJoin(
-            missing.agg(
-                F.count("*").alias("n_missing_segments"),
-                F.array_sort(F.collect_list(F.concat_ws("|", "platform", "post_type"))).alias("missing_segments"),
-            )
-        )
-    )
     r2 = run.agg(F.avg("r_squared").alias("r2_mean"), F.min("r_squared").alias("r2_min"), F.max("r_squared").alias("r2_max"))
-    return seg_counts.crossJoin(r2)
+    return side_by_side(
+        trained.agg(F.count("*").alias("n_trained_segments")),
+        tested.agg(F.count("*").alias("n_test_segments")),
+        missing.agg(
+            F.count("*").alias("n_missing_segments"),
+            F.array_sort(F.collect_list(F.concat_ws("|", "platform", "post_type"))).alias("missing_segments"),
+        ),
+        r2,
+    )
 
 
 def segment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.functions import features as fx
+from pyspark.sql import Window
+
 from reachlens.operators import runs, scoring, trends, validation
+from reachlens.operators.lookup import bounded_lookup, one_row, side_by_side
 from reachlens.operators.quantiles import approx_group_quantiles, group_quantiles
 from reachlens.schema import LOG_LOG, SEGMENT
 from reachlens.sources import tables
@@ -68,10 +71,10 @@ def target_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1st and 99th percentiles of the newest run's target over the new posts."""
     run = runs.latest_run(tables.model_weights(spark, tables_dir))
     target = run.agg(F.max("target_col").alias("target_col"))
-    posts = tables.new_posts(spark, tables_dir).crossJoin(F.broadcast(target))
-    value = F.when(F.col("target_col") == "engagement_rate", fx.engagement_rate()).otherwise(fx.log_target("reach"))
-    rng = validation.target_range(posts.select(value.alias("target")), "target")
-    return target.crossJoin(rng).select("target_col", "n_values", "p01", "p99")
+    target_col = one_row(target)["target_col"]
+    value = fx.engagement_rate() if target_col == "engagement_rate" else fx.log_target("reach")
+    rng = validation.target_range(tables.new_posts(spark, tables_dir).select(value.alias("target")), "target")
+    return side_by_side(target, rng)
 
 
 def approx_target_range(spark: SparkSession, tables_dir: str, relative_error: float = 1e-4) -> DataFrame:
@@ -133,9 +136,12 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prediction_samples(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` scored posts by id with errors, and means and scale ratio over those rows."""
     first = held_out_scores(spark, tables_dir).orderBy(*IDS).limit(n).select(*IDS, "actual", "predicted")
-    means = first.agg(F.avg("actual").alias("mean_actual"), F.avg("predicted").alias("mean_predicted"))
+    whole = Window.partitionBy()
+    first = first.withColumns(
+        {"mean_actual": F.avg("actual").over(whole), "mean_predicted": F.avg("predicted").over(whole)}
+    )
     diff = F.col("predicted") - F.col("actual")
-    return first.crossJoin(F.broadcast(means)).select(
+    return first.select(
         *IDS,
         "actual",
         "predicted",
@@ -150,13 +156,16 @@ def prediction_samples(spark: SparkSession, tables_dir: str, n: int = 5) -> Data
 def prediction_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scatter plot's data: (actual, predicted) pairs, the shared axis range and R²."""
     scored = held_out_scores(spark, tables_dir).select(*IDS, "actual", "predicted")
-    metrics = validation.regression_metrics(scored, "predicted", "actual").select("r2")
-    bounds = scored.agg(
+    r2 = one_row(validation.regression_metrics(scored, "predicted", "actual"))["r2"]
+    bounds = one_row(scored.agg(
         F.least(F.min("actual"), F.min("predicted")).alias("axis_min"),
         F.greatest(F.max("actual"), F.max("predicted")).alias("axis_max"),
-    )
-    return scored.crossJoin(F.broadcast(bounds.crossJoin(metrics))).select(
-        *IDS, "actual", "predicted", "axis_min", "axis_max", "r2"
+    ))
+    return scored.select(
+        *IDS, "actual", "predicted",
+        F.lit(bounds["axis_min"]).cast("double").alias("axis_min"),
+        F.lit(bounds["axis_max"]).cast("double").alias("axis_max"),
+        F.lit(r2).cast("double").alias("r2"),
     )
 
 
@@ -183,7 +192,7 @@ def score_and_flag_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grade_table(flagged: DataFrame) -> DataFrame:
     metrics = validation.regression_metrics(flagged, "aligned", "actual")
     cls = validation.classification_metrics(validation.confusion_counts(flagged, "actual_trending", "predicted_trending"))
-    return validation.grades(metrics.crossJoin(cls))
+    return validation.grades(side_by_side(metrics, cls))
 
 
 def validation_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +218,7 @@ def validate_engagement_model(spark: SparkSession, tables_dir: str, clip_outlier
         feats = scoring.with_log_features(posts)
         clipped = scoring.clip_to_ranges(feats, _train_ranges(spark, tables_dir))
         lookup = runs.unique_segments(runs.scoring_lookup(run)).drop("model_type").withColumn("_hit", F.lit(True))
-        scored = clipped.join(F.broadcast(lookup), SEGMENT, "left")
+        scored = clipped.join(bounded_lookup(lookup), SEGMENT, "left")
         scored = scored.withColumn(
             "predicted", F.when(F.col("_hit").isNotNull(), scoring.linear_score()).otherwise(F.lit(0.0))
         ).where(F.col("predicted").isNotNull()).withColumn("actual", fx.log_target("reach"))
@@ -230,8 +239,4 @@ def validate_engagement_model(spark: SparkSession, tables_dir: str, clip_outlier
     ).distinct()
     coverage = tested.join(trained, SEGMENT, "left_anti").agg(F.count("*").alias("n_missing_segments"))
     clip = scored.agg(F.sum("n_clipped").cast("long").alias("n_clipped_cells"))
-    return (
-        coverage.crossJoin(clip)
-        .crossJoin(shift.select("p01", "p99", "mean_predicted", "mean_actual", "shift"))
-        .crossJoin(graded)
-    )
+    return side_by_side(coverage, clip, shift.select("p01", "p99", "mean_predicted", "mean_actual", "shift"), graded)

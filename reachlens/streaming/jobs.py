@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 
 from reachlens.functions import features as fx
 from reachlens.operators import trends
+from reachlens.operators.lookup import bounded_lookup
+from reachlens.operators.quantiles import small_lookup
 from reachlens.operators.least_squares import group_moments, solve_moments
 from reachlens.operators.merge import latest_versions
 from reachlens.operators.segments import model_rows, with_normalized
@@ -218,10 +220,10 @@ def trending_stream(spark: SparkSession, source_dir: str, sink_root: str, trigge
         current = ledger.latest("thresholds")
         old = spark.read.schema(threshold_schema).parquet(current) if current else spark.createDataFrame([], threshold_schema)
         if touched:
-            seg = spark.createDataFrame(touched, "platform string, post_type string")
-            landed = _read_all(spark, ledger.paths("rows"), POSTS).join(F.broadcast(seg), SEGMENT, "left_semi")
+            seg = small_lookup(spark, touched, T.StructType([T.StructField(c, T.StringType()) for c in SEGMENT]))
+            landed = _read_all(spark, ledger.paths("rows"), POSTS).join(seg, SEGMENT, "left_semi")
             fresh = trends.segment_thresholds(landed.withColumn("reach_log", fx.log_target("reach")), "reach_log")
-            kept = old.join(F.broadcast(seg), SEGMENT, "left_anti")
+            kept = old.join(seg, SEGMENT, "left_anti")
             new = kept.unionByName(fresh.select(*[f.name for f in threshold_schema.fields]))
         else:
             new = old
@@ -239,7 +241,7 @@ def trending_table(spark: SparkSession, sink_root: str) -> DataFrame:
     current = ledger.latest("thresholds")
     if current is None:
         return rows.withColumn("is_trending", F.lit(0))
-    thresholds = F.broadcast(spark.read.parquet(current))
+    thresholds = bounded_lookup(spark.read.parquet(current))
     return trends.flag_trending(rows, "reach_log", thresholds).select(
         "post_id", "batch_id", *SEGMENT, "reach_log", "is_trending"
     )
