@@ -106,16 +106,15 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled.select(*IDS, *ONE_HOT_SOURCES, *prepare.one_hot_columns(vocab))
 
 
-def save_preparation(prep: prepare.Preparation, folder: str) -> None:
-    os.makedirs(folder, exist_ok=True)
+def save_preparation(spark: SparkSession, prep: prepare.Preparation, folder: str) -> None:
+    """Store the fitted preparation as one JSON record beside the processed table (any shared file system)."""
     state = {"medians": prep.medians, "age_mean": prep.age_mean, "age_std": prep.age_std, "vocab": prep.vocab}
-    with open(os.path.join(folder, "preparation.json"), "w", encoding="utf-8") as fh:
-        json.dump(state, fh, indent=1, sort_keys=True)
+    record = spark.createDataFrame([(json.dumps(state, sort_keys=True),)], "state string")
+    record.coalesce(1).write.mode("errorifexists").text(os.path.join(folder, "preparation"))
 
 
-def load_preparation(folder: str) -> prepare.Preparation:
-    with open(os.path.join(folder, "preparation.json"), encoding="utf-8") as fh:
-        s = json.load(fh)
+def load_preparation(spark: SparkSession, folder: str) -> prepare.Preparation:
+    s = json.loads(spark.read.text(os.path.join(folder, "preparation")).first()["value"])
     return prepare.Preparation(s["medians"], s["age_mean"], s["age_std"], s["vocab"])
 
 
@@ -128,9 +127,8 @@ def processed_table(prep: prepare.Preparation, posts: DataFrame) -> DataFrame:
 def write_processed(spark: SparkSession, prep: prepare.Preparation, posts: DataFrame, purpose: str) -> str:
     """Write the processed table (and the fitted preparation beside it); returns its folder."""
     folder = tables.fresh_dir(spark, purpose)
-    processed_table(prep, posts).write.mode("overwrite").parquet(os.path.join(folder, "table"))
-    local = folder[len("file:") :] if folder.startswith("file:") else folder
-    save_preparation(prep, local)
+    processed_table(prep, posts).write.mode("errorifexists").parquet(os.path.join(folder, "table"))
+    save_preparation(spark, prep, folder)
     return folder
 
 

@@ -23,8 +23,7 @@ def prepared_training_rows(spark: SparkSession, posts: DataFrame, folder: str) -
     prep = prepare.Preparation.fit(posts)
     path = os.path.join(folder, "processed_train")
     processed_table(prep, posts).write.mode("errorifexists").parquet(path)
-    local = folder[len("file:") :] if folder.startswith("file:") else folder
-    save_preparation(prep, local)
+    save_preparation(spark, prep, folder)
     rows = spark.read.parquet(path)
     for c in LOG_LOG:
         rows = rows.where(F.col(c).isNotNull())

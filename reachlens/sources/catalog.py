@@ -83,10 +83,3 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
         raise FileNotFoundError(f"no table {name} under {root}")
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(version_path(root, name, version))
-
-
-def list_tables(spark: SparkSession, root: str) -> list[str]:
-    local = root[len("file:") :] if root.startswith("file:") else root
-    if not os.path.isdir(local):
-        return []
-    return sorted(n for n in os.listdir(local) if table_exists(spark, root, n))

@@ -140,3 +140,36 @@ def test_approx_quantiles_rank_error(spark):
     (row,) = approx_group_quantiles(df, ["g"], "v", {"p90": 0.9}).collect()
     rank = np.searchsorted(np.sort(vals), row.p90) + 1
     assert abs(rank - math.ceil(0.9 * len(vals))) <= math.ceil(0.001 * len(vals))
+
+
+def test_preparation_round_trip(spark):
+    from reachlens.operators.prepare import Preparation
+    from reachlens.plans.features import load_preparation, save_preparation
+    from reachlens.sources import tables
+
+    prep = Preparation.fit(tables.raw_posts(spark, sf_dir("odd")))
+    folder = tables.fresh_dir(spark, "prep-test")
+    save_preparation(spark, prep, folder)
+    back = load_preparation(spark, folder)
+    assert back == prep
+
+
+def test_clip_tiny(spark):
+    from reachlens.operators import scoring
+
+    train = spark.createDataFrame([(1.0,), (3.0,), (2.0,)], "x double")
+    test = spark.createDataFrame([(0.0,), (2.0,), (5.0,), (None,)], "x double")
+    out = scoring.clip_to_ranges(test, scoring.training_ranges(train, ["x"]), ["x"]).collect()
+    assert [r.x for r in out] == [1.0, 2.0, 3.0, None]
+    assert sum(r.n_clipped for r in out) == 2
+
+
+def test_normalize_and_labels(spark):
+    from reachlens.operators import correlation
+
+    df = spark.createDataFrame([(2.0, -1.0, 1.0), (0.0, 0.0, 0.0)], "a double, b double, c double")
+    rows = df.select(*fx.normalized_weights("a", "b", "c")).collect()
+    assert tuple(rows[0]) == (0.5, 0.25, 0.25) and tuple(rows[1]) == (0.0, 0.0, 0.0)
+    r = spark.createDataFrame([(0.0,), (0.1,), (-0.5,), (0.7,), (None,)], "r double")
+    got = [(x.s, x.d) for x in r.select(correlation.strength(F.col("r")).alias("s"), correlation.direction(F.col("r")).alias("d")).collect()]
+    assert got == [("negligible", "negative"), ("weak", "positive"), ("strong", "negative"), ("very strong", "positive"), (None, None)]
