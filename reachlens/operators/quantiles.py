@@ -49,11 +49,16 @@ def _positions(n: int, p: float) -> tuple[int, int, float]:
 WHOLE = "_whole"
 
 
-def _clean_values(df: DataFrame, keys: list[str], value: str, cast_double: bool) -> DataFrame:
-    """Key columns and a non-null ``_v``; without keys, one constant key makes the whole table one group."""
+def _clean_values(df: DataFrame, keys: list[str], value: str, cast_double: bool, weight: str | None = None) -> DataFrame:
+    """Key columns, a non-null ``_v`` and its multiplicity ``_w``.
+
+    Without keys, one constant key makes the whole table one group. ``weight``
+    names a column of row multiplicities (for tables of value counts).
+    """
     v = F.col(value).cast("double") if cast_double else F.col(value)
     key_cols = [F.col(k) for k in keys] if keys else [F.lit(0).alias(WHOLE)]
-    base = df.select(*key_cols, v.alias("_v")).where(F.col("_v").isNotNull())
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    base = df.select(*key_cols, v.alias("_v"), w.alias("_w")).where(F.col("_v").isNotNull() & (F.col("_w") > 0))
     if isinstance(base.schema["_v"].dataType, (T.DoubleType, T.FloatType)):
         base = base.where(~F.isnan("_v"))
     return base
@@ -61,7 +66,7 @@ def _clean_values(df: DataFrame, keys: list[str], value: str, cast_double: bool)
 
 def group_stats(base: DataFrame, keys: list[str]) -> dict[tuple, tuple]:
     """(n, min, max) of ``_v`` per group with at least one value; one small row per group."""
-    stats = base.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    stats = base.groupBy(*keys).agg(F.sum("_w").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     return {tuple(r[k] for k in keys): (r["_n"], r["_lo"], r["_hi"]) for r in stats.collect() if r["_n"]}
 
 
@@ -130,7 +135,7 @@ def order_statistics(
                 F.least(F.floor(F.coalesce(F.try_divide(v - lo, hi - lo), F.lit(0.0)) * buckets), F.lit(buckets - 1)).cast("int"),
             )
             .groupBy("_bid", "_ranks", "_b")
-            .agg(F.count("*").alias("_c"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
+            .agg(F.sum("_w").alias("_c"), F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
         )
         w = Window.partitionBy("_bid").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hist = hist.withColumn("_cum", F.sum("_c").over(w)).withColumn("_prev", F.col("_cum") - F.col("_c"))
@@ -146,19 +151,20 @@ def order_statistics(
     if open_targets:
         rows, index = brackets(open_targets)
         table = small_lookup(spark, rows, bracket_schema)
-        w = Window.partitionBy("_bid").orderBy("_v")
+        w = Window.partitionBy("_bid").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         picked = (
             _key_join(base, table, keys)
             .where(F.col("_v").between(F.col("_blo"), F.col("_bhi")))
-            .withColumn("_rn", F.row_number().over(w) - 1)
-            .where(F.array_contains(F.col("_ranks"), F.col("_rn")))
-            .select("_bid", "_rn", "_v")
+            .withColumn("_cum", F.sum("_w").over(w))
+            .withColumn("_prev", F.col("_cum") - F.col("_w"))
+            .where(F.exists("_ranks", lambda r: (r >= F.col("_prev")) & (r < F.col("_cum"))))
+            .select("_bid", "_prev", "_cum", "_v")
         )
         for row in picked.collect():
             g, below, ranks = index[row["_bid"]]
-            r = row["_rn"] + below
-            if (g, r) in state:
-                state[(g, r)][4] = row["_v"]
+            for r in ranks:
+                if row["_prev"] <= r - below < row["_cum"]:
+                    state[(g, r)][4] = row["_v"]
     return {t: s[4] for t, s in state.items()}
 
 
@@ -171,6 +177,7 @@ def group_quantiles(
     finish_rows: int = 250_000,
     buckets: int = 2048,
     max_rounds: int = 16,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``keys``.
 
@@ -178,9 +185,11 @@ def group_quantiles(
     ``n_values`` and one double column per entry of ``probs`` (name ->
     probability in [0, 1]). Null and NaN values are ignored; null keys form
     their own group, so callers drop them first when they should not count.
+    With ``weight``, each row stands for that many equal values, so a table
+    of (value, count) pairs gives the quantiles of the rows it counts.
     """
     spark = df.sparkSession
-    base = _clean_values(df, keys, value, cast_double=True)
+    base = _clean_values(df, keys, value, cast_double=True, weight=weight)
     inner = keys or [WHOLE]
     key_fields = [base.schema[k] for k in keys]
     stats = group_stats(base, inner)

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from reachlens.functions import features as fx
 from reachlens.operators import trends
 from reachlens.operators.lookup import bounded_lookup
-from reachlens.operators.quantiles import small_lookup
+from reachlens.operators.quantiles import group_quantiles, small_lookup
 from reachlens.operators.least_squares import group_moments, solve_moments
 from reachlens.operators.merge import latest_versions
 from reachlens.operators.segments import model_rows, with_normalized
@@ -194,35 +194,49 @@ def stream_weights_table(spark: SparkSession, sink_root: str, min_samples: int =
     )
 
 
+COUNTS = T.StructType(
+    [T.StructField("platform", T.StringType()), T.StructField("post_type", T.StringType()),
+     T.StructField("reach_log", T.DoubleType()), T.StructField("n", T.LongType())]
+)
+
+
 def trending_stream(spark: SparkSession, source_dir: str, sink_root: str, trigger_once: bool = True, files_per_trigger: int = 1):
     """Land arriving rows and re-evaluate the thresholds of the segments they touch.
 
-    Each micro-batch appends its rows, then recomputes the exact 90th
-    percentile of log reach for the touched segments only (their rows are
-    read with the segment filter pushed down) and records a new thresholds
-    table; untouched segments keep their thresholds.
+    Besides the landed rows, the job keeps one compact table of how many
+    posts of each segment have each log-reach value. A micro-batch merges
+    its counts into that table and recomputes the exact 90th percentiles of
+    the segments it touches from the counts (weighted order statistics), so
+    its cost follows the number of distinct (segment, value) pairs, not the
+    number of landed rows. Untouched segments keep their thresholds.
     """
     ledger = Ledger(spark, sink_root)
     threshold_schema = T.StructType(
         [T.StructField("platform", T.StringType()), T.StructField("post_type", T.StringType()),
          T.StructField("n_values", T.LongType()), T.StructField("threshold", T.DoubleType())]
     )
+    segment_schema = T.StructType([T.StructField(c, T.StringType()) for c in SEGMENT])
 
     def update(batch: DataFrame, batch_id: int):
         if ledger.done(batch_id, "thresholds"):
             return
         rows = batch.select(*POST_COLUMNS)
         ledger.write(rows, batch_id, "rows")
-        touched = [
-            (r["platform"], r["post_type"])
-            for r in rows.where(F.col("platform").isNotNull() & F.col("post_type").isNotNull()).select(*SEGMENT).distinct().collect()
-        ]
+        keyed = rows.where(F.col("platform").isNotNull() & F.col("post_type").isNotNull())
+        keyed = keyed.withColumn("reach_log", fx.log_target("reach"))
+        fresh_counts = keyed.where(F.col("reach_log").isNotNull()).groupBy(*SEGMENT, "reach_log").agg(F.count("*").alias("n"))
+        touched = [(r["platform"], r["post_type"]) for r in keyed.select(*SEGMENT).distinct().collect()]
+        old_counts_path = ledger.latest("counts")
+        old_counts = spark.read.schema(COUNTS).parquet(old_counts_path) if old_counts_path else spark.createDataFrame([], COUNTS)
         current = ledger.latest("thresholds")
         old = spark.read.schema(threshold_schema).parquet(current) if current else spark.createDataFrame([], threshold_schema)
         if touched:
-            seg = small_lookup(spark, touched, T.StructType([T.StructField(c, T.StringType()) for c in SEGMENT]))
-            landed = _read_all(spark, ledger.paths("rows"), POSTS).join(seg, SEGMENT, "left_semi")
-            fresh = trends.segment_thresholds(landed.withColumn("reach_log", fx.log_target("reach")), "reach_log")
+            seg = small_lookup(spark, touched, segment_schema)
+            counts = old_counts.unionByName(fresh_counts).groupBy(*SEGMENT, "reach_log").agg(F.sum("n").cast("long").alias("n"))
+            counts_path = ledger.write(counts, batch_id, "counts")
+            counts = spark.read.schema(COUNTS).parquet(counts_path) if counts_path else spark.read.schema(COUNTS).parquet(ledger.latest("counts"))
+            mine = counts.join(seg, SEGMENT, "left_semi")
+            fresh = group_quantiles(mine, SEGMENT, "reach_log", {"threshold": trends.TREND_PERCENTILE / 100.0}, weight="n")
             kept = old.join(seg, SEGMENT, "left_anti")
             new = kept.unionByName(fresh.select(*[f.name for f in threshold_schema.fields]))
         else:

@@ -173,3 +173,17 @@ def test_normalize_and_labels(spark):
     r = spark.createDataFrame([(0.0,), (0.1,), (-0.5,), (0.7,), (None,)], "r double")
     got = [(x.s, x.d) for x in r.select(correlation.strength(F.col("r")).alias("s"), correlation.direction(F.col("r")).alias("d")).collect()]
     assert got == [("negligible", "negative"), ("weak", "positive"), ("strong", "negative"), ("very strong", "positive"), (None, None)]
+
+
+@pytest.mark.parametrize("finish_rows", [250_000, 2])
+def test_weighted_quantiles_equal_expanded_rows(spark, finish_rows):
+    rng = np.random.default_rng(2)
+    values = rng.integers(0, 50, size=400).astype(float)
+    counts = rng.integers(1, 30, size=400)
+    df = spark.createDataFrame([("a", float(v), int(c)) for v, c in zip(values, counts)], "g string, v double, c long")
+    probs = {"p10": 0.1, "p90": 0.9, "p50": 0.5}
+    (row,) = group_quantiles(df, ["g"], "v", probs, weight="c", finish_rows=finish_rows, buckets=4).collect()
+    expanded = np.repeat(values, counts)
+    assert row.n_values == len(expanded)
+    for name, p in probs.items():
+        assert getattr(row, name) == pytest.approx(float(np.percentile(expanded, p * 100)), rel=1e-12)
