@@ -109,8 +109,15 @@ class Preparation:
         vocab = vocabularies(df.select(*[e.alias(c) for c, e in fill_text(categories).items()]), categories)
         return cls(medians, mean, std, vocab)
 
-    def transform(self, df: DataFrame, keep: list[str] | None = None, one_hot: bool = True) -> DataFrame:
-        """Filled, derived and encoded columns of every row; ``keep`` passes columns through."""
+    def transform(
+        self, df: DataFrame, keep: list[str] | None = None, one_hot: bool = True, density_age: str = "scaled"
+    ) -> DataFrame:
+        """Filled, derived and encoded columns of every row; ``keep`` passes columns through.
+
+        Density divides total interactions by scaled age + 1 by default;
+        ``density_age="raw"`` divides by the filled raw age + 1 instead, which
+        stays positive and bounded for real ages.
+        """
         num = fill_numeric({c: m for c, m in self.medians.items() if c in df.columns})
         text = fill_text([c for c in TEXT_COLUMNS if c in df.columns])
         filled = df.select(
@@ -123,7 +130,7 @@ class Preparation:
             derived.append(fx.log_target("impressions").alias("impressions_log"))
         derived.append(fx.engagement_rate().alias("engagement_rate"))
         if "audience_age" in filled.columns:
-            z = scaled("audience_age", self.age_mean, self.age_std)
+            z = F.col("audience_age") if density_age == "raw" else scaled("audience_age", self.age_mean, self.age_std)
             derived.append(fx.engagement_density(z).alias("engagement_density"))
         else:
             derived.append(fx.total_interactions().alias("engagement_density"))

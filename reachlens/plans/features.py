@@ -140,8 +140,13 @@ def prepare_train_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "table")).select(*PROCESSED_COLUMNS)
 
 
-def prepare_test_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the preparation fitted on raw training posts to the new posts; write the processed test table."""
-    prep = prepare.Preparation.fit(tables.raw_posts(spark, tables_dir))
+def prepare_test_features(spark: SparkSession, tables_dir: str, refit: bool = False) -> DataFrame:
+    """Apply the preparation fitted on raw training posts to the new posts; write the processed test table.
+
+    ``refit=True`` fits medians, scaler and vocabulary on the new posts
+    themselves instead, which leaks test statistics into the features.
+    """
+    source = tables.new_posts(spark, tables_dir) if refit else tables.raw_posts(spark, tables_dir)
+    prep = prepare.Preparation.fit(source)
     folder = write_processed(spark, prep, tables.new_posts(spark, tables_dir), "processed_test")
     return spark.read.parquet(os.path.join(folder, "table")).select(*PROCESSED_COLUMNS)

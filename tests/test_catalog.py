@@ -1,0 +1,22 @@
+from __future__ import annotations
+
+import pytest
+
+from reachlens.sources import catalog, tables
+
+
+def test_replace_append_fail(spark):
+    root = tables.fresh_dir(spark, "catalog-test")
+    a = spark.range(3).toDF("x")
+    b = spark.range(10, 12).toDF("x")
+    catalog.write_table(spark, a, root, "t")
+    assert sorted(r.x for r in catalog.read_table(spark, root, "t").collect()) == [0, 1, 2]
+    catalog.write_table(spark, b, root, "t", mode="append")
+    assert sorted(r.x for r in catalog.read_table(spark, root, "t").collect()) == [0, 1, 2, 10, 11]
+    catalog.write_table(spark, b, root, "t", mode="replace")
+    assert sorted(r.x for r in catalog.read_table(spark, root, "t").collect()) == [10, 11]
+    with pytest.raises(FileExistsError):
+        catalog.write_table(spark, a, root, "t", mode="fail")
+    assert catalog.table_exists(spark, root, "t") and not catalog.table_exists(spark, root, "u")
+    with pytest.raises(FileNotFoundError):
+        catalog.read_table(spark, root, "u")
