@@ -203,16 +203,27 @@ def validation_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def validate_engagement_model(spark: SparkSession, tables_dir: str, clip_outliers: bool = True) -> DataFrame:
-    """Validate the newest linear run on the new posts in one summary row.
+def validate_engagement_model(
+    spark: SparkSession,
+    tables_dir: str,
+    clip_outliers: bool = True,
+    model_type: str | None = None,
+    metric_col: str | None = None,
+) -> DataFrame:
+    """Validate the newest saved run on the new posts in one summary row.
 
     Coverage of test segments, features clamped to the training range,
     predictions aligned to scale, regression metrics, trend metrics and grades.
-    The scored table is written once and every metric reads it back, which
-    also cuts the lineage.
+    Predictions are measured against the target the run was trained on
+    (``metric_col`` overrides it, e.g. ``"reach_log"``); ``model_type``
+    restricts the choice of run to one family. The scored table is written
+    once and every metric reads it back, which also cuts the lineage.
     """
     weights = tables.model_weights(spark, tables_dir)
-    run = runs.latest_run(weights, "linear")
+    run = runs.latest_run(weights, model_type)
+    trained_on = one_row(run.agg(F.max("target_col").alias("t")))["t"] or "reach_log"
+    target = metric_col or trained_on
+    actual = fx.engagement_rate() if target == "engagement_rate" else fx.log_target("reach")
     posts = tables.new_posts(spark, tables_dir).where(F.col("reach").isNotNull())
     if clip_outliers:
         feats = scoring.with_log_features(posts)
@@ -221,10 +232,11 @@ def validate_engagement_model(spark: SparkSession, tables_dir: str, clip_outlier
         scored = clipped.join(bounded_lookup(lookup), SEGMENT, "left")
         scored = scored.withColumn(
             "predicted", F.when(F.col("_hit").isNotNull(), scoring.linear_score()).otherwise(F.lit(0.0))
-        ).where(F.col("predicted").isNotNull()).withColumn("actual", fx.log_target("reach"))
+        ).where(F.col("predicted").isNotNull()).withColumn("actual", actual)
         scored = scored.select(*IDS, *SEGMENT, "actual", "predicted", "n_clipped")
     else:
-        scored = scored_rows(posts, run).select(*IDS, *SEGMENT, "actual", "predicted", F.lit(0).alias("n_clipped"))
+        scored = scored_rows(posts, run).withColumn("actual", actual)
+        scored = scored.select(*IDS, *SEGMENT, "actual", "predicted", F.lit(0).alias("n_clipped"))
     folder = tables.fresh_dir(spark, "validation")
     scored.write.mode("errorifexists").parquet(os.path.join(folder, "scored"))
     scored = spark.read.parquet(os.path.join(folder, "scored"))
@@ -239,4 +251,5 @@ def validate_engagement_model(spark: SparkSession, tables_dir: str, clip_outlier
     ).distinct()
     coverage = tested.join(trained, SEGMENT, "left_anti").agg(F.count("*").alias("n_missing_segments"))
     clip = scored.agg(F.sum("n_clipped").cast("long").alias("n_clipped_cells"))
-    return side_by_side(coverage, clip, shift.select("p01", "p99", "mean_predicted", "mean_actual", "shift"), graded)
+    about = spark.createDataFrame([(trained_on, target)], "trained_target string, metric_target string")
+    return side_by_side(about, coverage, clip, shift.select("p01", "p99", "mean_predicted", "mean_actual", "shift"), graded)
