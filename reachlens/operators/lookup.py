@@ -38,14 +38,3 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
         row = one_row(df)
         values += [row[f.name] for f in df.schema.fields]
     return frames[0].sparkSession.createDataFrame([tuple(values)], T.StructType(fields))
-
-
-def join_stats(posts: DataFrame, stats: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Attach per-key statistics to every post; null keys match nothing."""
-    return posts.join(stats, keys, how)
-
-
-def null_safe_join(posts: DataFrame, stats: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    renamed = stats.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
-    cond = [posts[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
-    return posts.join(renamed, cond, how).drop(*[f"_k_{k}" for k in keys])
