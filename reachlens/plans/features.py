@@ -12,7 +12,7 @@ from reachlens.functions import features as fx
 from reachlens.operators import prepare
 from reachlens.operators.quantiles import approx_group_quantiles
 from reachlens.schema import INTERACTIONS, LOG_LOG, NUMERIC_COLUMNS, ONE_HOT_SOURCES, TEXT_COLUMNS
-from reachlens.sources import tables
+from reachlens.sources import catalog, tables
 
 IDS = ["post_id", "batch_id"]
 PROCESSED_COLUMNS = [
@@ -150,3 +150,19 @@ def prepare_test_features(spark: SparkSession, tables_dir: str, refit: bool = Fa
     prep = prepare.Preparation.fit(source)
     folder = write_processed(spark, prep, tables.new_posts(spark, tables_dir), "processed_test")
     return spark.read.parquet(os.path.join(folder, "table")).select(*PROCESSED_COLUMNS)
+
+
+def prepare_tables(spark: SparkSession, tables_dir: str, root: str, refit_test: bool = False) -> dict[str, DataFrame]:
+    """Write ``train_data_processed`` and ``test_data_processed`` as named tables below ``root``.
+
+    One preparation is fitted on the raw training posts and applied to both,
+    so test features use training medians, scaler and vocabulary (values
+    unseen in training are 0 in every indicator column). The fitted
+    preparation is stored beside the tables for later scoring.
+    """
+    train_prep = prepare.Preparation.fit(tables.raw_posts(spark, tables_dir))
+    test_prep = prepare.Preparation.fit(tables.new_posts(spark, tables_dir)) if refit_test else train_prep
+    catalog.write_table(spark, processed_table(train_prep, tables.raw_posts(spark, tables_dir)), root, "train_data_processed")
+    catalog.write_table(spark, processed_table(test_prep, tables.new_posts(spark, tables_dir)), root, "test_data_processed")
+    save_preparation(spark, train_prep, os.path.join(root, "train_data_processed", "fit", catalog.current_version(spark, root, "train_data_processed")))
+    return {name: catalog.read_table(spark, root, name) for name in ("train_data_processed", "test_data_processed")}

@@ -20,3 +20,19 @@ def test_replace_append_fail(spark):
     assert catalog.table_exists(spark, root, "t") and not catalog.table_exists(spark, root, "u")
     with pytest.raises(FileNotFoundError):
         catalog.read_table(spark, root, "u")
+
+
+def test_prepare_tables_share_the_training_fit(spark):
+    from reachlens.plans import features
+    from tests.conftest import sf_dir
+
+    root = tables.fresh_dir(spark, "prepared-test")
+    out = features.prepare_tables(spark, sf_dir("odd"), root)
+    train, test = out["train_data_processed"], out["test_data_processed"]
+    assert train.columns == test.columns
+    assert train.count() == tables.raw_posts(spark, sf_dir("odd")).count()
+    assert test.count() == tables.new_posts(spark, sf_dir("odd")).count()
+    unseen = test.where("post_type = 'Carousel'")
+    one_hot = [c for c in test.columns if c.startswith("post_type_")]
+    assert unseen.count() > 0
+    assert all(r[c] == 0 for r in unseen.select(*one_hot).collect() for c in one_hot)
