@@ -187,3 +187,17 @@ def test_weighted_quantiles_equal_expanded_rows(spark, finish_rows):
     assert row.n_values == len(expanded)
     for name, p in probs.items():
         assert getattr(row, name) == pytest.approx(float(np.percentile(expanded, p * 100)), rel=1e-12)
+
+
+def test_approx_trending_thresholds_are_admissible(spark):
+    from reachlens.plans import trends as trend_jobs
+
+    folder = sf_dir("sf0.01")
+    flagged = trend_jobs.approx_trending_posts(spark, folder).where("threshold IS NOT NULL").toPandas()
+    for _, seg in flagged.groupby(["platform", "post_type"]):
+        vals = np.sort(seg.reach_log.dropna().to_numpy())
+        n = len(vals)
+        threshold = seg.threshold.iloc[0]
+        ranks = np.nonzero(vals == threshold)[0] + 1
+        assert ranks.size and np.any(np.abs(ranks - math.ceil(0.9 * n)) <= math.ceil(0.001 * n))
+        assert ((seg.reach_log >= threshold).astype(int) == seg.is_trending).all()
