@@ -118,8 +118,9 @@ def refresh(
 ) -> DataFrame:
     """Scheduled refresh: land exports, split, prepare, retrain both families, choose, validate, save.
 
-    Returns one summary row of the run joined with the validation metrics of
-    the held-out part of the training posts.
+    Returns one summary row of the run with the validation metrics of the
+    held-out part of the training posts and of the landed test posts; both
+    scored tables are written beside the run.
     """
     folder = tables.fresh_dir(spark, "refresh")
     landed = os.path.join(folder, "landed")
@@ -131,13 +132,22 @@ def refresh(
     train = split.where(F.col("split") == "train").drop("split")
     holdout = split.where(F.col("split") == "test").drop("split")
     result = train_models(spark, train, folder, num_trees=num_trees, max_depth=max_depth)
-    if result["model_type"] == "rf":
-        prepared = result["preparation"].transform(holdout, keep=["post_id", "batch_id"], one_hot=False)
-        scored = forests.score_with_forests(prepared, result["forests"], out="predicted")
-        scored = scored.withColumn("actual", F.col("engagement_rate"))
-    else:
-        scored = validation_jobs.scored_rows(holdout, result["weights"])
-    graded = validation_jobs.grade_table(validation_jobs.flagged_aligned(scored))
+
+    def graded_on(posts: DataFrame, name: str) -> DataFrame:
+        """Score posts with the chosen model, write them, and grade the aligned predictions."""
+        if result["model_type"] == "rf":
+            prepared = result["preparation"].transform(posts, keep=["post_id", "batch_id"], one_hot=False)
+            scored = forests.score_with_forests(prepared, result["forests"], out="predicted")
+            scored = scored.withColumn("actual", F.col("engagement_rate"))
+        else:
+            scored = validation_jobs.scored_rows(posts, result["weights"])
+        path = os.path.join(folder, "scored", name)
+        scored.select("post_id", "batch_id", *SEGMENT, "actual", "predicted").write.mode("errorifexists").parquet(path)
+        graded = validation_jobs.grade_table(validation_jobs.flagged_aligned(spark.read.parquet(path)))
+        return graded.select(
+            *[F.col(c).alias(f"{name}_{c}") for c in ("r2", "accuracy_percentage", "overall_grade")]
+        )
+
     summary = spark.createDataFrame(
         [
             (
@@ -153,5 +163,4 @@ def refresh(
         ],
         SUMMARY,
     )
-    return side_by_side(summary, graded.select("r2", "accuracy_percentage", "r2_grade", "trend_grade", "overall_grade"))
-
+    return side_by_side(summary, graded_on(holdout, "holdout"), graded_on(new_raw.where(F.col("reach").isNotNull()), "new"))
