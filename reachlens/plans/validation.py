@@ -233,10 +233,11 @@ def validate_engagement_model(
         scored = scored.withColumn(
             "predicted", F.when(F.col("_hit").isNotNull(), scoring.linear_score()).otherwise(F.lit(0.0))
         ).where(F.col("predicted").isNotNull()).withColumn("actual", actual)
-        scored = scored.select(*IDS, *SEGMENT, "actual", "predicted", "n_clipped")
+        scored = scored.withColumn("matched", F.col("_hit").isNotNull())
+        scored = scored.select(*IDS, *SEGMENT, "actual", "predicted", "n_clipped", "matched")
     else:
         scored = scored_rows(posts, run).withColumn("actual", actual)
-        scored = scored.select(*IDS, *SEGMENT, "actual", "predicted", F.lit(0).alias("n_clipped"))
+        scored = scored.select(*IDS, *SEGMENT, "actual", "predicted", F.lit(0).alias("n_clipped"), "matched")
     folder = tables.fresh_dir(spark, "validation")
     scored.write.mode("errorifexists").parquet(os.path.join(folder, "scored"))
     scored = spark.read.parquet(os.path.join(folder, "scored"))
@@ -250,6 +251,9 @@ def validate_engagement_model(
         *[F.coalesce(F.col(c), F.lit("None")).alias(c) for c in SEGMENT]
     ).distinct()
     coverage = tested.join(trained, SEGMENT, "left_anti").agg(F.count("*").alias("n_missing_segments"))
-    clip = scored.agg(F.sum("n_clipped").cast("long").alias("n_clipped_cells"))
+    clip = scored.agg(
+        F.sum("n_clipped").cast("long").alias("n_clipped_cells"),
+        F.count_if(~F.col("matched")).alias("n_unmatched_rows"),
+    )
     about = spark.createDataFrame([(trained_on, target)], "trained_target string, metric_target string")
     return side_by_side(about, coverage, clip, shift.select("p01", "p99", "mean_predicted", "mean_actual", "shift"), graded)
