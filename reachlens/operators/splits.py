@@ -9,6 +9,7 @@ below it are chosen by a comparison, and only the rows whose hash equals it
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -27,19 +28,37 @@ def group_counts(df: DataFrame, keys: list[str]) -> dict[tuple, int]:
     return {tuple(r[k] for k in keys): r["n"] for r in df.groupBy(*keys).agg(F.count("*").alias("n")).collect()}
 
 
-def exact_cut(df: DataFrame, key: str, quotas: dict[tuple, int], groups: list[str], flag: str = "chosen", order: list[str] | None = None) -> DataFrame:
+def exact_cut(
+    df: DataFrame,
+    key: str,
+    quotas: dict[tuple, int] | Callable[[dict[tuple, int]], dict[tuple, int]],
+    groups: list[str],
+    flag: str = "chosen",
+    order: list[str] | None = None,
+) -> DataFrame:
     """Marks the first ``quotas[g]`` rows of each group in ``key`` order with ``flag`` = true.
 
+    ``quotas`` is a dict, or a function from the groups' row counts to the
+    dict (so the counts come from the same pass that finds the cut).
     ``order`` breaks ties among rows with equal keys. Groups missing from
-    ``quotas`` choose nothing. Without groups, ``quotas`` has the one key ().
+    ``quotas`` choose nothing. Without groups, the one group's key is ().
     """
     if not groups:
         keyed = df.withColumn(WHOLE, F.lit(0))
-        out = exact_cut(keyed, key, {(0,): q for q in quotas.values()}, [WHOLE], flag, order)
-        return out.drop(WHOLE)
+        if callable(quotas):
+            whole_quota = quotas
+
+            def wrapped(counts):
+                return {(0,): q for q in whole_quota({(): n for n in counts.values()}).values()}
+
+        else:
+            wrapped = {(0,): q for q in quotas.values()}
+        return exact_cut(keyed, key, wrapped, [WHOLE], flag, order).drop(WHOLE)
     spark = df.sparkSession
     base = _clean_values(df, groups, key, cast_double=False)
     stats = group_stats(base, groups)
+    if callable(quotas):
+        quotas = quotas({g: n for g, (n, _, _) in stats.items()})
     targets = {g: {q - 1} for g, q in quotas.items() if q > 0 and g in stats}
     found = order_statistics(base, groups, targets, stats) if targets else {}
     cut_rows = [(*g, found[(g, q - 1)], q) for g, q in quotas.items() if q > 0 and g in stats]

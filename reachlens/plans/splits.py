@@ -18,8 +18,11 @@ def split_posts(posts: DataFrame, pct: float = 70, seed: int = 42) -> DataFrame:
     if not 0 < pct < 100:
         raise ValueError("pct must lie strictly between 0 and 100")
     keyed = posts.withColumn("_key", splits.row_hash(seed, posts.columns))
-    n = keyed.count()
-    cut = splits.exact_cut(keyed, "_key", {(): splits.train_count(n, pct)}, [], order=["_key", *IDS])
+
+    def quota(counts: dict[tuple, int]) -> dict[tuple, int]:
+        return {(): splits.train_count(counts.get((), 0), pct)}
+
+    cut = splits.exact_cut(keyed, "_key", quota, [], order=["_key", *IDS])
     return cut.select(*posts.columns, F.when(F.col("chosen"), "train").otherwise("test").alias("split"))
 
 
@@ -47,8 +50,10 @@ def trending_labels(posts: DataFrame) -> DataFrame:
 def stratified_holdout(df: DataFrame, label: str, test_size: float = 0.2, seed: int = 42, key_columns: list[str] | None = None) -> DataFrame:
     """Adds ``split``: ceil(test_size * n) seeded 'test' rows, shared among label classes by largest remainder."""
     keyed = df.withColumn("_key", splits.row_hash(seed, key_columns or df.columns))
-    counts = splits.group_counts(keyed, [label])
-    quotas = splits.holdout_quotas(counts, test_size)
+
+    def quotas(counts: dict[tuple, int]) -> dict[tuple, int]:
+        return splits.holdout_quotas(counts, test_size)
+
     cut = splits.exact_cut(keyed, "_key", quotas, [label], order=["_key"])
     return cut.drop("_key").withColumn("split", F.when(F.col("chosen"), "test").otherwise("train")).drop("chosen")
 
