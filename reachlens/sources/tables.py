@@ -68,7 +68,15 @@ def work_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the work root for one run of a job."""
-    root = work_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:") :]
-    return os.path.join(root, "reachlens", purpose, uuid.uuid4().hex)
+    return os.path.join(work_root(spark), "reachlens", purpose, uuid.uuid4().hex)
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back.
+
+    Cuts lineage: what follows reads finished files, which outlive any
+    executor, and the work behind them is done once however often it is used.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
