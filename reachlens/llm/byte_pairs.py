@@ -11,20 +11,27 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import json
+import re
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
+
+#: Distinct words that an encoder remembers before it starts afresh; bounds its memory.
+KNOWN_WORDS = 400_000
 
 #: How byte-level BPE splits a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: The same for texts of ASCII characters only, where fixed sets of letters are matched faster.
+ASCII_WORDS = re.compile(
+    r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^A-Za-z0-9\s]+|\s+(?!\S)|\s+", re.ASCII
+)
+
 
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in the vocabulary.
@@ -67,9 +74,11 @@ class PairMerger:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in a row, and where each word begins there (with the end)."""
-        coded = [w.encode("utf-8", "surrogatepass") for w in words]
+        special = {k: self.special[w] for k, w in enumerate(words) if w in self.special}
+        coded = [b"-" if k in special else w.encode("utf-8", "surrogatepass") for k, w in enumerate(words)]
         begins = np.concatenate([[0], np.cumsum([len(w) for w in coded])]).astype(np.int64)
         symbols = self.byte_ids[np.frombuffer(b"".join(coded), np.uint8)]
+        symbols[begins[list(special)]] = list(special.values())
         n = len(symbols)
         following, previous = np.arange(1, n + 1), np.arange(-1, n - 1)
         following[begins[1:][begins[1:] > 0] - 1] = -1
@@ -97,7 +106,8 @@ class PairMerger:
         while active:
             rank = heapq.heappop(active)
             a, b, merged = self.left[rank], self.right[rank], self.result[rank]
-            at = np.unique(np.concatenate(index.pop(rank)))
+            at = np.sort(np.concatenate(index.pop(rank)))
+            at = at[np.append(True, at[1:] != at[:-1])]
             after = following[at]
             fits = (symbols[at] == a) & (after >= 0) & (symbols[after] == b)
             at, after = at[fits], after[fits]
@@ -125,66 +135,50 @@ class PairMerger:
         alive = symbols >= 0
         return symbols[alive].astype(np.int32), np.concatenate([[0], np.cumsum(alive)])[begins]
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        numbers: defaultdict[str, int] = defaultdict(lambda: len(numbers))
-        worded = []
-        for text in texts:
-            parts = self.split.split(text or "") if self.split else [text or ""]
-            found: list[int] = []
-            for part in parts:
-                if part in self.special:
-                    found.append(-self.special[part] - 1)
-                else:
-                    found.extend(map(numbers.__getitem__, WORDS.findall(part)))
-            worded.append(np.array(found, np.int64))
-        ids, begins = self.encode_words(list(numbers))
-        # Special tokens follow the words' tokens in the same table.
-        ids = np.concatenate([ids, np.array(list(self.special.values()), np.int32)])
-        place = {i: k for k, i in enumerate(self.special.values())}
-        out = []
-        for words in worded:
-            special = words < 0
-            start = begins[np.where(special, 0, words)] if len(numbers) else np.zeros(len(words), np.int64)
-            length = np.where(special, 1, np.append(np.diff(begins), 1)[np.where(special, 0, words)])
-            if special.any():
-                start[special] = [begins[-1] + place[-w - 1] for w in words[special].tolist()]
-            ends = np.cumsum(length)
-            total = int(ends[-1]) if len(ends) else 0
-            out.append(ids[np.repeat(start - ends + length, length) + np.arange(total)])
-        return out
+    def words(self, text: str) -> list[str]:
+        """The words of a text, with special tokens as words of their own."""
+        find = (ASCII_WORDS if text.isascii() else WORDS).findall
+        if not any(token in text for token in self.special):
+            return find(text)
+        return [w for part in self.split.split(text) for w in ([part] if part in self.special else find(part))]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids; bytes that aren't UTF-8 become U+FFFD."""
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=4)
-def merger(file: str) -> PairMerger:
-    """The merger of a tokenizer file that Spark has shipped to this worker."""
-    return PairMerger(SparkFiles.get(file))
-
+class Encoder:
+    """Encodes texts with a merger, each distinct word once."""
 
-def encode(text: str | Column, file: str) -> Column:
-    """Token ids of a text column; null counts as empty. ``file`` is a name from ``ship_tokenizer``."""
+    def __init__(self, merger: PairMerger) -> None:
+        self.merger = merger
+        self._forget()
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(merger(file).encode(list(texts)), dtype=object)
+    def _forget(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict(lambda: len(self.numbers))
+        self.ids, self.begins = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    return encoded(text)
-
-
-def decode(ids: str | Column, file: str) -> Column:
-    """Text of a column of token ids; null counts as empty."""
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        if len(self.numbers) > KNOWN_WORDS:
+            self._forget()
+        number = self.numbers.__getitem__
+        worded = [np.array(list(map(number, self.merger.words(text or ""))), np.int32) for text in texts]
+        more, places = self.merger.encode_words(list(itertools.islice(self.numbers, len(self.begins) - 1, None)))
+        self.ids = np.concatenate([self.ids, more])
+        self.begins = np.concatenate([self.begins, places[1:] + self.begins[-1]])
+        lengths, encoded = np.diff(self.begins), []
+        for words in worded:
+            length = lengths[words]
+            ends = np.cumsum(length)
+            encoded.append(self.ids[np.repeat(self.begins[words] - ends + length, length) + np.arange(length.sum())])
+        return encoded
 
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in batches:
-            yield pd.Series(["" if row is None else merger(file).decode(row) for row in rows], dtype=object)
 
-    return decoded(ids)
+@functools.lru_cache(maxsize=4)
+def merger(file: str) -> PairMerger:
+    """The merger of a tokenizer file that Spark has shipped to this worker."""
+    return PairMerger(SparkFiles.get(file))
 
 
 def ship_tokenizer(spark: SparkSession, path: str) -> str:
