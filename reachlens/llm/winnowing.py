@@ -8,15 +8,14 @@ the positions tell where.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reachlens.llm.rolling import code_points, stretch_hashes
+from reachlens.llm.rolling import code_points, rolling_hashes
+from reachlens.llm.text_slices import list_array, with_text_results
 
 GRAM, WINDOW = 12, 32
 #: The same for texts of fewer than ``SHORT`` characters, so that these have several fingerprints too.
@@ -30,14 +29,19 @@ FINGERPRINT = T.StructType(
 
 
 def _rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Positions of each window's smallest hash, by joining ever longer neighbouring windows."""
-    best, width = np.arange(len(hashes)), 1
+    """Positions of each window's smallest hash, the rightmost of equals.
+
+    The position, counted from the right, takes the place of the hashes' lowest
+    bits, so that plain minima of ever wider windows settle ties.
+    """
+    place = np.uint64(2 * BLOCK - 1)
+    keys = (hashes & ~place) | (place - np.arange(len(hashes), dtype=np.uint64))
+    width = 1
     while width < window:
         step = min(width, window - width)
-        left, right = best[:-step], best[step:]
-        best = np.where(hashes[right] <= hashes[left], right, left)
+        keys = np.minimum(keys[:-step], keys[step:])
         width += step
-    return np.unique(best)
+    return (place - (keys[np.append(True, keys[1:] != keys[:-1])] & place)).astype(np.int64)
 
 
 def winnow(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -53,20 +57,32 @@ def winnow(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     gram = min(gram, len(points))
     count = len(points) - gram + 1
     window = min(window, count)
-    found: dict[int, int] = {}
+    found, positions = [], []
     for first in range(0, count - window + 1, BLOCK):
-        starts = np.arange(min(BLOCK + window - 1, count - first))
-        hashes = stretch_hashes(points[first : first + len(starts) + gram - 1], starts, starts + gram)
+        hashes = rolling_hashes(points[first : first + BLOCK + window + gram - 2], gram)
         at = _rightmost_minima(hashes, window)
-        found.update(zip((at + first).tolist(), hashes[at].view(np.int64).tolist()))
-    return np.fromiter(found.values(), np.int64), np.fromiter(found, np.int32)
+        if positions and positions[-1][-1] == at[0] + first:  # selected by the block before, too
+            at = at[1:]
+        if len(at):
+            found.append(hashes[at].view(np.int64))
+            positions.append((at + first).astype(np.int32))
+    return np.concatenate(found), np.concatenate(positions)
+
 
+def _fingerprints(texts: list[str | None]) -> pa.Array:
+    hashes, positions = zip(*map(winnow, texts))
+    return pa.StructArray.from_arrays(
+        [list_array(hashes, pa.int64()), list_array(positions, pa.int32())], ["hashes", "positions"]
+    )
 
-@F.pandas_udf(FINGERPRINT)
-def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """Fingerprint of each text as ``hashes`` and ``positions``."""
-    for texts in batches:
-        yield pd.DataFrame([winnow(t) for t in texts], columns=["hashes", "positions"])
+
+def add_fingerprints(docs: DataFrame, columns: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+    """``docs``, or its columns ``keep``, with fingerprints: ``columns`` maps new columns to text columns.
+
+    Every row is kept. A fingerprint has ``hashes`` and ``positions``, in order
+    of position; null and empty texts have none.
+    """
+    return with_text_results(docs, columns, FINGERPRINT, lambda: _fingerprints, keep)
 
 
 def likeness(a: Column, b: Column) -> Column:
