@@ -20,6 +20,8 @@ def packed(df: DataFrame, without: Iterable[str] = ()) -> Column:
 
 def unpacked(df: DataFrame, order: list[str], **added: Column) -> DataFrame:
     """``row``'s columns and ``added`` ones, in ``order`` and then as given."""
-    of_row = {f.name for f in df.schema["row"].dataType.fields}
-    first = [added[c].alias(c) if c in added else F.col("row")[c].alias(c) for c in order if c in added or c in of_row]
-    return df.select(*first, *[v.alias(k) for k, v in added.items() if k not in order])
+    places = {name: f"added{i}" for i, name in enumerate(added)}
+    made = df.select("row", *[added[name].alias(place) for name, place in places.items()])
+    of_row = [f.name for f in made.schema["row"].dataType.fields]
+    names = [c for c in order if c in added or c in of_row] + [c for c in added if c not in order]
+    return made.select(*[F.col(places[c]).alias(c) if c in added else F.col("row")[c].alias(c) for c in names])
