@@ -45,11 +45,9 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
         .groupBy(*_KEY)
         .agg(F.count("*").alias("exactly"))
     )
-    return (
-        spread.join(exact, _KEY, "left")
-        .where(F.coalesce("exactly", "about") >= min_sites)
-        .select(*_KEY, "first")
-    )
+    found = spread.join(exact, _KEY, "left").where(F.coalesce("exactly", "about") >= min_sites)
+    # Read back from files, Spark knows its size, and can split the frequent lines that are joined to it.
+    return saved(found.select(*_KEY, "first"), "boilerplate_lines")
 
 
 def remove_boilerplate(
