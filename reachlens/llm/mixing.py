@@ -28,7 +28,7 @@ BUDGET_SHARE = 0.8
 #: Power of a branch's size that is its weight where a level has no target weights.
 SIZE_POWER = 0.7
 #: Documents in a slice of a leaf; the slice that holds the cut is the only one to be ranked.
-SLICE_DOCS = 10_000
+SLICE_DOCS = 1000
 
 
 def token_estimate(text: str) -> Column:
@@ -80,9 +80,9 @@ def leaf_budgets(
             .withColumn("rate", F.greatest(F.lit(0.0), F.try_divide("left", F.sum("weight").over(after))))
             .withColumn("full", F.col("rate") * F.col("weight") >= F.col("capacity"))
         )
-        # The first child that isn't exhausted has the rate that holds for all such children.
-        first = F.min(F.when(~F.col("full"), F.struct(F.try_divide("capacity", "weight"), "rate"))).over(siblings)
-        children = children.withColumn("shared_rate", first["rate"])
+        # Of the children that aren't exhausted, the first has the highest rate, which holds for them all.
+        highest = F.max(F.when(~F.col("full"), F.col("rate"))).over(siblings)
+        children = children.withColumn("shared_rate", highest)
         nodes = children.select(
             *levels[: depth + 1],
             F.when(F.col("full"), F.col("capacity"))
@@ -147,6 +147,7 @@ def mix_documents(
         .where((F.col("before") <= F.col("rest")) & (F.col("before") + F.col("size") > F.col("rest")))
         .select(*keys, "slice", "before")
     )
+    cut = saved(cut, "mix_cuts")
     inside = Window.partitionBy(*keys, "slice").orderBy("place")
     last = (
         ranked.join(cut, [*keys, "slice"])
