@@ -51,8 +51,10 @@ class Rule:
 
     limits: tuple[tuple[str, bool, float], ...]
 
-    def column(self) -> Column:
-        tests = [F.col(name) > limit if above else F.col(name) <= limit for name, above, limit in self.limits]
+    def column(self, statistics: Column | None = None) -> Column:
+        """The rule over columns, or over the fields of ``statistics``."""
+        of = F.col if statistics is None else statistics.getField
+        tests = [of(name) > limit if above else of(name) <= limit for name, above, limit in self.limits]
         return reduce(lambda a, b: a & b, tests)
 
 
@@ -61,10 +63,18 @@ class RuleEnsemble:
     intercept: float
     weights: dict[Rule, float]
 
-    def score(self) -> Column:
-        """Chance of label 1, over columns named as in ``text_statistics``."""
-        terms = [F.when(rule.column(), weight).otherwise(0.0) for rule, weight in self.weights.items()]
-        return 1 / (1 + F.exp(-reduce(lambda a, b: a + b, terms, F.lit(self.intercept))))
+    def score(self, statistics: Column) -> Column:
+        """Chance of label 1, from a struct with the fields of ``text_statistics``.
+
+        The struct is the argument of a function, so that each statistic is taken
+        once per text, however many rules test it and wherever the score is used.
+        """
+
+        def chance(s: Column) -> Column:
+            terms = [F.when(rule.column(s), weight).otherwise(0.0) for rule, weight in self.weights.items()]
+            return 1 / (1 + F.exp(-reduce(lambda a, b: a + b, terms, F.lit(self.intercept))))
+
+        return F.get(F.transform(F.array(statistics), chance), F.lit(0))
 
 
 def _paths(node, names: list[str], limits: dict[tuple[str, bool], float]) -> list[Rule]:
@@ -122,8 +132,8 @@ def score_quality(docs: DataFrame, ensemble: RuleEnsemble, text: str = "text") -
     Null texts count as empty, which are scored like any other. Every row is kept.
     """
     statistics = text_statistics(F.coalesce(F.col(text), F.lit("")))
-    measured = docs.select(packed(docs), *[c.alias(name) for name, c in statistics.items()])
-    scored = measured.select("row", ensemble.score().alias("score"))
+    measured = F.struct(*[c.alias(name) for name, c in statistics.items()])
+    scored = docs.select(packed(docs), ensemble.score(measured).alias("score"))
     return unpacked(scored, docs.columns, score=F.col("score"), predicted=(F.col("score") >= 0.5).cast("int"))
 
 
