@@ -31,13 +31,19 @@ def direction(r: Column) -> Column:
 
 
 def _pair_aggs(a: str, b: str, tag: str) -> list[Column]:
+    """Count and Pearson's r of the complete pairs; r is null where a column doesn't vary."""
     both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    return [F.count_if(both).alias(f"{tag}__n"), F.corr(a, b).alias(f"{tag}__r")]
+    x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+    # Rounding can leave a constant column a tiny deviation, so its extremes decide.
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.when(varies, F.try_divide(F.covar_pop(a, b), F.stddev_pop(x) * F.stddev_pop(y)))
+    return [F.count_if(both).alias(f"{tag}__n"), r.alias(f"{tag}__r")]
 
 
 def _guarded_r(tag: str) -> Column:
     r = F.col(f"{tag}__r")
-    return F.when((F.col(f"{tag}__n") >= 2) & ~F.isnan(r), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    # greatest() passes over nulls, so they are told apart first.
+    return F.when((F.col(f"{tag}__n") >= 2) & r.isNotNull() & ~F.isnan(r), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
@@ -53,6 +59,17 @@ def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     return long.select("col_a", "col_b", "n_pairs", "r", strength(F.col("r")).alias("strength"), direction(F.col("r")).alias("direction"))
 
 
+def pair_with_summaries(df: DataFrame, a: str, b: str) -> DataFrame:
+    """One row for two double columns: n_pairs, r, its labels, and each column's mean, std, min and max."""
+    summaries = []
+    for c in (a, b):
+        deviation = F.when(F.count(c) >= 2, F.stddev_samp(c))
+        summaries += [F.avg(c).alias(f"{c}_mean"), deviation.alias(f"{c}_std"), F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
+    row = df.agg(*_pair_aggs(a, b, "p"), *summaries).withColumn("r", _guarded_r("p"))
+    labels = [strength(F.col("r")).alias("strength"), direction(F.col("r")).alias("direction")]
+    return row.select(F.col("p__n").alias("n_pairs"), "r", *labels, *[f"{c}_{s}" for c in (a, b) for s in ("mean", "std", "min", "max")])
+
+
 def all_pairs(columns: list[str]) -> list[tuple[str, str]]:
     return list(itertools.combinations(columns, 2))
 

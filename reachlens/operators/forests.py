@@ -147,6 +147,17 @@ def score_with_forests(posts: DataFrame, models: dict, features: list[str] = FOR
     return result
 
 
+def score_all(posts: DataFrame, models: dict, features: list[str] = FOREST_FEATURES, out: str = "score") -> DataFrame:
+    """Every row with its segment's prediction, or 0.0 where there is no forest or a feature is missing."""
+    segments = [F.struct(*[F.lit(v).alias(c) for c, v in zip(SEGMENT, segment)]) for segment in sorted(models)]
+    has_forest = F.struct(*SEGMENT).isin(*segments) if segments else F.lit(False)
+    has_forest = F.coalesce(has_forest, F.lit(False))
+    for feature in features:
+        has_forest = has_forest & F.col(feature).isNotNull()
+    others = posts.where(~has_forest).withColumn(out, F.lit(0.0))
+    return score_with_forests(posts, models, features, out).unionByName(others)
+
+
 CLASSIFIER_FEATURES = LOG_LOG
 
 

@@ -9,6 +9,7 @@ Catalyst fuses with the scan.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass, field
 
@@ -20,7 +21,6 @@ from reachlens.operators.quantiles import group_quantiles
 from reachlens.schema import INTERACTIONS, LOG_LOG, NUMERIC_COLUMNS, ONE_HOT_SOURCES, TEXT_COLUMNS
 
 MISSING_TEXT = "None"
-MAX_ONE_HOT_LEVELS = 1000
 
 
 def column_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
@@ -55,32 +55,26 @@ def scaled(age: str | Column, mean: float | None, std: float) -> Column:
     return (fx.col(age).cast("double") - F.lit(mean).cast("double")) / F.lit(std)
 
 
-def _safe_name(prefix: str, value: str, taken: set[str]) -> str:
-    base = f"{prefix}_{re.sub(r'[^0-9A-Za-z]+', '_', value)}"
-    name, k = base, 1
-    while name.lower() in taken:
-        k += 1
-        name = f"{base}_{k}"
-    taken.add(name.lower())
-    return name
+def _level_name(prefix: str, value: str) -> str:
+    """The indicator column of a value, the same whatever other values occur.
+
+    A capitalised word names itself. Other values add a digest, as their names
+    could differ in case or signs only.
+    """
+    if re.fullmatch("[A-Z][a-z0-9]*", value):
+        return f"{prefix}_{value}"
+    digest = hashlib.sha256(value.encode()).hexdigest()[:12]
+    return f"{prefix}_{re.sub(r'[^0-9A-Za-z]+', '_', value)[:40]}_{digest}"
 
 
 def vocabularies(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Sorted distinct values of each category column, from one aggregate."""
-    if not columns:
-        return {}
-    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in columns]).first()
-    vocab = {c: list(row[c] or []) for c in columns}
-    for c, values in vocab.items():
-        if len(values) > MAX_ONE_HOT_LEVELS:
-            raise ValueError(f"{c} has {len(values)} distinct values; one-hot encoding is capped at {MAX_ONE_HOT_LEVELS}")
-    return vocab
+    """Sorted distinct values of each category column; each will be a column of its own."""
+    return {c: sorted(r[0] for r in df.select(c).dropna().distinct().collect()) for c in columns}
 
 
 def one_hot_spec(vocab: dict[str, list[str]]) -> list[tuple[str, str, str]]:
     """(source column, value, output name) per level; names are unique without regard to case."""
-    taken: set[str] = set()
-    return [(c, v, _safe_name(c, v, taken)) for c, values in vocab.items() for v in values]
+    return [(c, v, _level_name(c, v)) for c, values in vocab.items() for v in values]
 
 
 def one_hot_columns(vocab: dict[str, list[str]]) -> list[Column]:

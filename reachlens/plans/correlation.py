@@ -38,3 +38,26 @@ def correlation_report(spark: SparkSession, tables_dir: str, target: str = "reac
         "column", "n_pairs", "r", "strength", "direction",
         "x_mean", "x_std", "x_min", "x_max", "y_mean", "y_std", "y_min", "y_max",
     )
+
+
+def correlate_columns(
+    spark: SparkSession, tables_dir: str, col1: str = "likes", col2: str = "reach", data_source: str | None = None
+) -> DataFrame:
+    """Pearson r of any two numeric post columns and their summaries, one row per data source.
+
+    ``data_source`` is "train" (raw posts), "test" (new posts) or None for both.
+    """
+    wrong = [c for c in (col1, col2) if c not in NUMERIC_COLUMNS]
+    if wrong:
+        raise ValueError(f"not a numeric post column: {', '.join(wrong)}")
+    sources = {"train": tables.raw_posts, "test": tables.new_posts}
+    chosen = list(sources) if data_source is None else [data_source]
+    values = {"x": F.col(col1).cast("double"), "y": F.col(col2).cast("double")}
+    rows = None
+    for name in chosen:
+        posts = sources[name](spark, tables_dir).select(*[v.alias(k) for k, v in values.items()])
+        row = correlation.pair_with_summaries(posts, "x", "y").select(
+            F.lit(name).alias("data_source"), F.lit(col1).alias("col1"), F.lit(col2).alias("col2"), "*"
+        )
+        rows = row if rows is None else rows.unionByName(row)
+    return rows.withColumnsRenamed({f"{a}_{s}": f"{b}_{s}" for a, b in (("x", "col1"), ("y", "col2")) for s in ("mean", "std", "min", "max")})

@@ -134,10 +134,11 @@ def refresh(
     result = train_models(spark, train, folder, num_trees=num_trees, max_depth=max_depth)
 
     def graded_on(posts: DataFrame, name: str) -> DataFrame:
-        """Score posts with the chosen model, write them, and grade the aligned predictions."""
+        """Score the posts of known reach with the chosen model, write them, and grade the aligned predictions."""
+        posts = posts.where(F.col("reach").isNotNull())
         if result["model_type"] == "rf":
             prepared = result["preparation"].transform(posts, keep=["post_id", "batch_id"], one_hot=False)
-            scored = forests.score_with_forests(prepared, result["forests"], out="predicted")
+            scored = forests.score_all(prepared, result["forests"], out="predicted")
             scored = scored.withColumn("actual", F.col("engagement_rate"))
         else:
             scored = validation_jobs.scored_rows(posts, result["weights"])
@@ -163,4 +164,4 @@ def refresh(
         ],
         SUMMARY,
     )
-    return side_by_side(summary, graded_on(holdout, "holdout"), graded_on(new_raw.where(F.col("reach").isNotNull()), "new"))
+    return side_by_side(summary, graded_on(holdout, "holdout"), graded_on(new_raw, "new"))

@@ -125,12 +125,20 @@ def load_training_results(
     return rows
 
 
-def save_training_results(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
-    """Store one run's weights as a table and headed CSV (with its forests, if any); read the table back."""
-    rows = run_rows(tables.model_weights(spark, tables_dir), run_id).select(*WEIGHT_COLUMNS)
-    base = tables.fresh_dir(spark, "models")
-    model_store.save_run(spark, rows, base)
-    return model_store.load_run(spark, base).weights
+def save_training_results(
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, root: str | None = None
+) -> DataFrame:
+    """Store one run's weights as a table and headed CSV; read the table back.
+
+    The save is named by its run, below ``root`` or the shared store, and
+    replaces an earlier one of the same run.
+    """
+    run = run_rows(tables.model_weights(spark, tables_dir), run_id)
+    first = run.select("run_id").first()
+    name = f"run_{first['run_id'] if first else run_id}"
+    root = root or tables.store_dir(spark)
+    model_store.save_run(spark, run.select(*WEIGHT_COLUMNS), root, name)
+    return model_store.load_run(spark, root, name).weights
 
 
 def distinct_segments(posts: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def split_posts(posts: DataFrame, pct: float = 70, seed: int = 42) -> DataFrame:
     """Every post once with ``split`` = 'train' for exactly floor(n * pct / 100) seeded rows, else 'test'."""
     if not 0 < pct < 100:
         raise ValueError("pct must lie strictly between 0 and 100")
-    keyed = posts.withColumn("_key", splits.row_hash(seed, posts.columns))
+    keyed = posts.withColumn("_key", splits.row_hash(seed, IDS))
 
     def quota(counts: dict[tuple, int]) -> dict[tuple, int]:
         return {(): splits.train_count(counts.get((), 0), pct)}
@@ -26,14 +26,17 @@ def split_posts(posts: DataFrame, pct: float = 70, seed: int = 42) -> DataFrame:
     return cut.select(*posts.columns, F.when(F.col("chosen"), "train").otherwise("test").alias("split"))
 
 
-def split_train_test(spark: SparkSession, tables_dir: str, pct: float = 70, seed: int = 42) -> DataFrame:
+def split_train_test(
+    spark: SparkSession, tables_dir: str, pct: float = 70, seed: int = 42, root: str | None = None
+) -> DataFrame:
     """Shuffle the raw posts with a seed, cut them into train and test raw tables of exact sizes.
 
-    Both tables are written as new versions below the work folder, replacing
-    earlier contents; the returned frame is read back from them.
+    Both tables are kept below ``root`` (by default the shared store) and replace
+    those of an earlier split; the returned frame is read back from them.
+    Rows equal in post and batch are copies, so their ids alone are shuffled.
     """
     labelled = split_posts(tables.raw_posts(spark, tables_dir), pct, seed)
-    root = tables.fresh_dir(spark, "tables")
+    root = root or tables.store_dir(spark)
     for part, name in (("train", "train_data_raw"), ("test", "test_data_raw")):
         catalog.write_table(spark, labelled.where(F.col("split") == part).drop("split"), root, name)
     back = catalog.read_table(spark, root, "train_data_raw").withColumn("split", F.lit("train")).unionByName(
@@ -62,5 +65,5 @@ def stratified_split(spark: SparkSession, tables_dir: str, test_size: float = 0.
     """Hold out a seeded fifth of the posts, shared among trending and non-trending posts in proportion."""
     posts = tables.raw_posts(spark, tables_dir)
     labelled = trending_labels(posts).select(*POST_COLUMNS, "trending")
-    out = stratified_holdout(labelled, "trending", test_size, seed, key_columns=POST_COLUMNS)
+    out = stratified_holdout(labelled, "trending", test_size, seed, key_columns=IDS)
     return out.select(*IDS, "trending", "split")

@@ -1,4 +1,4 @@
-"""Jobs over the stored post tables: reconciliation, latest versions, caller SQL, synthetic data."""
+"""Jobs over the stored post tables: reconciliation, latest versions, caller SQL."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reachlens.operators.merge import latest_versions
 from reachlens.schema import POST_COLUMNS
-from reachlens.sources import synthetic, tables
+from reachlens.sources import tables
 
 POST_TABLES = ("raw_posts", "new_posts", "load_batches", "model_weights")
 
@@ -61,14 +61,3 @@ LIKES_OVER_100 = "SELECT * FROM raw_posts WHERE likes > 100"
 def query_posts_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documented example of caller SQL: every raw post with more than 100 likes."""
     return run_sql(spark, LIKES_OVER_100, tables_dir, ("raw_posts",))
-
-
-def generate_synthetic_posts(spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
-    """A seeded synthetic posts table with the planted per-platform effects.
-
-    Without ``n`` the table has as many rows as ``raw_posts`` (at least the
-    default 30,000), so the generated volume follows the delivered volume.
-    """
-    if n is None:
-        n = max(30_000, tables.raw_posts(spark, tables_dir).count())
-    return synthetic.generate_posts(spark, n, seed)

@@ -238,6 +238,7 @@ def validate_engagement_model(
     else:
         scored = scored_rows(posts, run).withColumn("actual", actual)
         scored = scored.select(*IDS, *SEGMENT, "actual", "predicted", F.lit(0).alias("n_clipped"), "matched")
+    scored = scored.where(F.col("actual").isNotNull())  # nothing to measure a prediction against
     folder = tables.fresh_dir(spark, "validation")
     scored.write.mode("errorifexists").parquet(os.path.join(folder, "scored"))
     scored = spark.read.parquet(os.path.join(folder, "scored"))

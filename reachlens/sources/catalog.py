@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reachlens.sources.tables import if_written
+
 _VERSION = T.StructType([T.StructField("version", T.StringType()), T.StructField("written_at", T.TimestampNTZType())])
 
 
@@ -27,10 +29,8 @@ def _new_version() -> str:
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     path = os.path.join(root, name, "_versions")
-    try:
-        row = spark.read.schema(_VERSION).json(os.path.join(path, "*")).orderBy(F.col("version").desc()).first()
-    except Exception:
-        return None
+    versions = if_written(lambda: spark.read.schema(_VERSION).json(os.path.join(path, "*")))
+    row = None if versions is None else versions.orderBy(F.col("version").desc()).first()
     return None if row is None else row["version"]
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from reachlens.schema import POSTS
 from reachlens.sources import catalog
+from reachlens.sources.tables import if_written
 
 # Reads one delivered file group: (spark, paths, sheet name or None, schema) -> DataFrame.
 Reader = Callable[[SparkSession, list[str], "str | None", T.StructType], DataFrame]
@@ -73,10 +74,8 @@ def _ledger_path(root: str, name: str, version: str) -> str:
 
 def read_ledger(spark: SparkSession, root: str, name: str, version: str) -> DataFrame:
     path = _ledger_path(root, name, version)
-    try:
-        return spark.read.schema(LEDGER).json(os.path.join(path, "*"))
-    except Exception:
-        return spark.createDataFrame([], LEDGER)
+    ledger = if_written(lambda: spark.read.schema(LEDGER).json(os.path.join(path, "*")))
+    return spark.createDataFrame([], LEDGER) if ledger is None else ledger
 
 
 def _chunks(rows: Iterable, size: int):

@@ -19,6 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachlens.schema import WEIGHTS
+from reachlens.sources.tables import if_written
+
+#: Keep outer white space, and tell empty text from null, so that a CSV copy reads back unchanged.
+CSV_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "quoteAll": True,
+}
 
 MANIFEST = T.StructType(
     [
@@ -49,7 +60,7 @@ def save_run(
     folder = os.path.join(base_dir, name, "versions", version)
     w = weights.select(*[F.col(f.name).cast(f.dataType) for f in WEIGHTS.fields])
     w.write.mode("errorifexists").parquet(os.path.join(folder, "weights"))
-    w.write.mode("errorifexists").option("header", True).csv(os.path.join(folder, "weights_csv"))
+    w.write.mode("errorifexists").options(**CSV_OPTIONS).csv(os.path.join(folder, "weights_csv"))
     entries = []
     for i, ((platform, post_type), model) in enumerate(sorted((forests or {}).items(), key=lambda kv: kv[0])):
         path = os.path.join(folder, "forests", f"segment-{i:05d}")
@@ -64,11 +75,8 @@ def save_run(
 
 def _latest_manifest(spark: SparkSession, base_dir: str, name: str):
     path = os.path.join(base_dir, name, "manifest")
-    try:
-        manifests = spark.read.schema(MANIFEST).json(os.path.join(path, "*"))
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved results named {name} under {base_dir}") from exc
-    row = manifests.orderBy(F.col("version").desc()).first()
+    manifests = if_written(lambda: spark.read.schema(MANIFEST).json(os.path.join(path, "*")))
+    row = None if manifests is None else manifests.orderBy(F.col("version").desc()).first()
     if row is None:
         raise FileNotFoundError(f"no saved results named {name} under {base_dir}")
     return row
@@ -81,7 +89,7 @@ def load_run(
     row = _latest_manifest(spark, base_dir, name)
     folder = os.path.join(base_dir, name, "versions", row["version"])
     if from_csv:
-        weights = spark.read.schema(WEIGHTS).option("header", True).csv(os.path.join(folder, "weights_csv"))
+        weights = spark.read.schema(WEIGHTS).options(**CSV_OPTIONS).csv(os.path.join(folder, "weights_csv"))
     else:
         weights = spark.read.schema(WEIGHTS).parquet(os.path.join(folder, "weights"))
     forests = {}

@@ -30,6 +30,7 @@ from reachlens.operators.least_squares import group_moments, solve_moments
 from reachlens.operators.merge import latest_versions
 from reachlens.operators.segments import model_rows, with_normalized
 from reachlens.schema import LOG_LOG, POST_COLUMNS, POSTS, SEGMENT
+from reachlens.sources.tables import if_written
 
 LEDGER = T.StructType(
     [T.StructField("batch", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("path", T.StringType())]
@@ -42,6 +43,8 @@ def post_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1
         spark.readStream.schema(POSTS)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", "false")
+        # By default a file a week older than the newest one seen would be passed over.
+        .option("maxFileAge", "36500d")
         .parquet(source_dir)
     )
 
@@ -57,10 +60,8 @@ class Ledger:
         return os.path.join(self.root, "_ledger")
 
     def entries(self, kind: str | None = None) -> DataFrame:
-        try:
-            df = self.spark.read.schema(LEDGER).json(os.path.join(self._path(), "*"))
-        except Exception:
-            df = self.spark.createDataFrame([], LEDGER)
+        df = if_written(lambda: self.spark.read.schema(LEDGER).json(os.path.join(self._path(), "*")))
+        df = self.spark.createDataFrame([], LEDGER) if df is None else df
         return df if kind is None else df.where(F.col("kind") == kind)
 
     def done(self, batch: int, kind: str) -> bool:
