@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +62,11 @@ def save_run(
     w = weights.select(*[F.col(f.name).cast(f.dataType) for f in WEIGHTS.fields])
     w.write.mode("errorifexists").parquet(os.path.join(folder, "weights"))
     w.write.mode("errorifexists").options(**CSV_OPTIONS).csv(os.path.join(folder, "weights_csv"))
-    entries = []
-    for i, ((platform, post_type), model) in enumerate(sorted((forests or {}).items(), key=lambda kv: kv[0])):
-        path = os.path.join(folder, "forests", f"segment-{i:05d}")
-        model.write().save(path)
-        entries.append((platform, post_type, path))
+    entries = [
+        (*segment, os.path.join(folder, "forests", f"segment-{i:05d}")) for i, segment in enumerate(sorted(forests or {}))
+    ]
+    with ThreadPoolExecutor(max_workers=8) as pool:  # each save is a small job of its own
+        list(pool.map(lambda entry: forests[entry[:2]].write().save(entry[2]), entries))
     record = [(name, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), entries)]
     spark.createDataFrame(record, MANIFEST).coalesce(1).write.mode("errorifexists").json(
         os.path.join(base_dir, name, "manifest", version)
