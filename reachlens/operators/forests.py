@@ -8,6 +8,7 @@ written once partitioned by segment, so every fit reads only its own rows.
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -64,7 +65,8 @@ def write_by_segment(df: DataFrame, segments: list[tuple], purpose: str) -> tupl
     lookup = small_lookup(spark, [(*seg, i) for seg, i in ids.items()], schema)
     tagged = df.join(lookup, SEGMENT, "left").withColumn("segment_id", F.coalesce("segment_id", F.lit(-1)))
     path = fresh_dir(spark, purpose)
-    tagged.write.partitionBy("segment_id").parquet(path)
+    # Few files per small segment, and several tasks for a large one.
+    tagged.hint("rebalance", F.col("segment_id")).write.partitionBy("segment_id").parquet(path)
     return path, ids
 
 
@@ -122,11 +124,14 @@ def fit_segment_forests(
     return table, models
 
 
-def score_with_forests(posts: DataFrame, models: dict, features: list[str] = FOREST_FEATURES, out: str = "score") -> DataFrame:
+def score_with_forests(
+    posts: DataFrame, models: dict, features: list[str] = FOREST_FEATURES, out: str = "score", parallelism: int = 8
+) -> DataFrame:
     """Rows of segments with a forest and complete features, with the forest's prediction as ``out``.
 
     The rows are written once partitioned by segment, so each forest reads
-    only its own segment's partition.
+    only its own segment's partition. The forests' scores are written side by
+    side and read back as one table, whatever the number of segments.
     """
     if not models:
         return posts.limit(0).withColumn(out, F.lit(None).cast("double"))
@@ -135,27 +140,34 @@ def score_with_forests(posts: DataFrame, models: dict, features: list[str] = FOR
     for f in features:
         complete = complete.where(F.col(f).isNotNull())
     path, ids = write_by_segment(complete, list(models), "forest-scoring")
+    scores = fresh_dir(spark, "forest-scores")
     assembler = VectorAssembler(inputCols=features, outputCol="_features")
-    parts = []
-    for segment, model in sorted(models.items()):
-        seg = spark.read.parquet(path).where(F.col("segment_id") == ids[segment]).drop("segment_id")
-        pred = model.setFeaturesCol("_features").setPredictionCol("_pred").transform(assembler.transform(seg))
-        parts.append(pred.drop("_features").withColumnRenamed("_pred", out))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+
+    def score(segment):
+        own = spark.read.parquet(path).where(F.col("segment_id") == ids[segment]).drop("segment_id")
+        model = models[segment].setFeaturesCol("_features").setPredictionCol("_pred")
+        scored = model.transform(assembler.transform(own)).drop("_features").withColumnRenamed("_pred", out)
+        scored.write.parquet(os.path.join(scores, f"segment_id={ids[segment]}"))
+        return scored.schema
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        schema = list(pool.map(score, sorted(models)))[0]
+    return spark.read.schema(schema).parquet(scores).select(*schema.names)
 
 
 def score_all(posts: DataFrame, models: dict, features: list[str] = FOREST_FEATURES, out: str = "score") -> DataFrame:
-    """Every row with its segment's prediction, or 0.0 where there is no forest or a feature is missing."""
+    """Every row with its segment's prediction, or 0.0 where there is no forest or a feature is missing.
+
+    ``by_forest`` tells which of the two it is.
+    """
     segments = [F.struct(*[F.lit(v).alias(c) for c, v in zip(SEGMENT, segment)]) for segment in sorted(models)]
     has_forest = F.struct(*SEGMENT).isin(*segments) if segments else F.lit(False)
     has_forest = F.coalesce(has_forest, F.lit(False))
     for feature in features:
         has_forest = has_forest & F.col(feature).isNotNull()
-    others = posts.where(~has_forest).withColumn(out, F.lit(0.0))
-    return score_with_forests(posts, models, features, out).unionByName(others)
+    others = posts.where(~has_forest).withColumn(out, F.lit(0.0)).withColumn("by_forest", F.lit(False))
+    scored = score_with_forests(posts, models, features, out).withColumn("by_forest", F.lit(True))
+    return scored.unionByName(others)
 
 
 CLASSIFIER_FEATURES = LOG_LOG

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reachlens.functions import features as fx
@@ -39,8 +39,8 @@ def score_with_run(posts: DataFrame, run: DataFrame, out: str = "score") -> Data
     ).drop("_hit", "alpha", "beta", "gamma", "intercept")
 
 
-def training_ranges(train_features: DataFrame, columns: list[str] = LOG_LOG) -> DataFrame:
-    """One row: min and max of each feature over the training rows (nulls ignored)."""
+def training_ranges(train_features: DataFrame | GroupedData, columns: list[str] = LOG_LOG) -> DataFrame:
+    """Min and max of each feature over the training rows (nulls ignored): one row, or one per group."""
     aggs = []
     for c in columns:
         aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
@@ -93,3 +93,27 @@ def drift_report(features: DataFrame, ranges: DataFrame, columns: list[str] = LO
         (F.col("n_below") + F.col("n_above")).alias("n_outliers"),
         "n_null",
     )
+
+
+def segment_drift(features: DataFrame, ranges: DataFrame, columns: list[str] = LOG_LOG) -> DataFrame:
+    """Per segment and feature: the segment's training range and how many values lie below and above it.
+
+    Without a training range these counts are null.
+    """
+
+    def report(c: str) -> Column:
+        low, high = F.first(f"{c}__min"), F.first(f"{c}__max")
+        below, above = (F.when(low.isNotNull(), F.count_if(outside)) for outside in (F.col(c) < F.col(f"{c}__min"), F.col(c) > F.col(f"{c}__max")))
+        return F.struct(
+            F.lit(c).alias("feature"),
+            low.alias("train_min"),
+            high.alias("train_max"),
+            F.count(c).alias("n_values"),
+            F.count_if(F.col(c).isNull()).alias("n_null"),
+            below.alias("n_below"),
+            above.alias("n_above"),
+            F.try_divide(below + above, F.count(c)).alias("share_outside"),
+        )
+
+    reports = features.join(ranges, SEGMENT, "left").groupBy(*SEGMENT).agg(F.array(*[report(c) for c in columns]).alias("reports"))
+    return reports.select(*SEGMENT, F.inline("reports"))

@@ -152,7 +152,9 @@ def prepare_test_features(spark: SparkSession, tables_dir: str, refit: bool = Fa
     return spark.read.parquet(os.path.join(folder, "table")).select(*PROCESSED_COLUMNS)
 
 
-def prepare_tables(spark: SparkSession, tables_dir: str, root: str, refit_test: bool = False) -> dict[str, DataFrame]:
+def write_prepared(
+    spark: SparkSession, train: DataFrame, test: DataFrame, root: str, refit_test: bool = False
+) -> dict[str, DataFrame]:
     """Write ``train_data_processed`` and ``test_data_processed`` as named tables below ``root``.
 
     One preparation is fitted on the raw training posts and applied to both,
@@ -160,9 +162,14 @@ def prepare_tables(spark: SparkSession, tables_dir: str, root: str, refit_test:
     unseen in training are 0 in every indicator column). The fitted
     preparation is stored beside the tables for later scoring.
     """
-    train_prep = prepare.Preparation.fit(tables.raw_posts(spark, tables_dir))
-    test_prep = prepare.Preparation.fit(tables.new_posts(spark, tables_dir)) if refit_test else train_prep
-    catalog.write_table(spark, processed_table(train_prep, tables.raw_posts(spark, tables_dir)), root, "train_data_processed")
-    catalog.write_table(spark, processed_table(test_prep, tables.new_posts(spark, tables_dir)), root, "test_data_processed")
+    train_prep = prepare.Preparation.fit(train)
+    test_prep = prepare.Preparation.fit(test) if refit_test else train_prep
+    catalog.write_table(spark, processed_table(train_prep, train), root, "train_data_processed")
+    catalog.write_table(spark, processed_table(test_prep, test), root, "test_data_processed")
     save_preparation(spark, train_prep, os.path.join(root, "train_data_processed", "fit", catalog.current_version(spark, root, "train_data_processed")))
     return {name: catalog.read_table(spark, root, name) for name in ("train_data_processed", "test_data_processed")}
+
+
+def prepare_tables(spark: SparkSession, tables_dir: str, root: str, refit_test: bool = False) -> dict[str, DataFrame]:
+    """``write_prepared`` of the raw and the new posts."""
+    return write_prepared(spark, tables.raw_posts(spark, tables_dir), tables.new_posts(spark, tables_dir), root, refit_test)

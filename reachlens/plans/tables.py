@@ -44,15 +44,24 @@ def merge_latest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(both).select(*POST_COLUMNS)
 
 
-def run_sql(spark: SparkSession, sql: str, tables_dir: str, names=POST_TABLES) -> DataFrame:
-    """Run caller SQL (Spark SQL) over the stored tables, registered as views under their names.
+def sql_over(spark: SparkSession, sql: str, frames: dict[str, DataFrame]) -> DataFrame:
+    """Run caller SQL (Spark SQL) over ``frames``, which are views by their names only while it is analysed.
 
     A statement that names a table that does not exist fails with Spark's
     analysis error.
     """
-    for name in names:
-        tables.read_table(spark, tables_dir, name).createOrReplaceTempView(name)
-    return spark.sql(sql)
+    try:
+        for name, df in frames.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(sql)
+    finally:
+        for name in frames:
+            spark.catalog.dropTempView(name)
+
+
+def run_sql(spark: SparkSession, sql: str, tables_dir: str, names=POST_TABLES) -> DataFrame:
+    """Run caller SQL over the delivered tables."""
+    return sql_over(spark, sql, {name: tables.read_table(spark, tables_dir, name) for name in names})
 
 
 LIKES_OVER_100 = "SELECT * FROM raw_posts WHERE likes > 100"

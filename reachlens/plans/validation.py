@@ -67,6 +67,14 @@ def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.drift_report(test, _train_ranges(spark, tables_dir))
 
 
+def feature_drift_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment of the new posts and model feature, how many values fall outside the segment's training range."""
+    keyed = [F.col(c).isNotNull() for c in SEGMENT]
+    features = lambda posts: scoring.with_log_features(posts.where(keyed[0] & keyed[1])).select(*SEGMENT, *LOG_LOG)
+    ranges = scoring.training_ranges(features(tables.raw_posts(spark, tables_dir)).groupBy(*SEGMENT))
+    return scoring.segment_drift(features(tables.new_posts(spark, tables_dir)), bounded_lookup(ranges))
+
+
 def target_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1st and 99th percentiles of the newest run's target over the new posts."""
     run = runs.latest_run(tables.model_weights(spark, tables_dir))

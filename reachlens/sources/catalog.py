@@ -1,11 +1,11 @@
 """Named tables in a shared folder, replaced by new versions instead of deletion.
 
-Writing a table in mode ``replace`` lands the rows in a fresh version folder
-and then records that version; readers always see the newest recorded
-version, so a reader never sees a half-written table and an interrupted write
-leaves the previous version in place. ``append`` adds files to the current
-version, ``fail`` refuses to write over an existing table. Nothing is ever
-deleted, so a path handed in by a caller is never cleared.
+A table's rows are written first; then a record of the version is published,
+which lists the folders that hold them. Readers take the newest record, so they
+never see a half-written table, and an interrupted write leaves the previous
+version in place. ``append`` adds files to the current version, ``fail`` refuses
+to write over an existing table. Nothing is ever deleted, so a path handed in by
+a caller is never cleared.
 """
 
 from __future__ import annotations
@@ -20,34 +20,60 @@ from pyspark.sql import types as T
 
 from reachlens.sources.tables import if_written
 
-_VERSION = T.StructType([T.StructField("version", T.StringType()), T.StructField("written_at", T.TimestampNTZType())])
+_VERSION = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("paths", T.ArrayType(T.StringType())),
+        T.StructField("written_at", T.TimestampNTZType()),
+    ]
+)
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
 
 
+def _records(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Published versions of table ``name``, or of all tables for ``*``."""
+    return if_written(lambda: spark.read.schema(_VERSION).json(os.path.join(root, name, "_versions", "*")))
+
+
+def _current(spark: SparkSession, root: str, name: str):
+    records = _records(spark, root, name)
+    return None if records is None else records.orderBy(F.col("written_at").desc(), F.col("version").desc()).first()
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    path = os.path.join(root, name, "_versions")
-    versions = if_written(lambda: spark.read.schema(_VERSION).json(os.path.join(path, "*")))
-    row = None if versions is None else versions.orderBy(F.col("version").desc()).first()
+    row = _current(spark, root, name)
     return None if row is None else row["version"]
 
 
+def published_paths(spark: SparkSession, root: str, name: str) -> list[str] | None:
+    """The folders that hold the table's current rows, or None if there is no such table."""
+    row = _current(spark, root, name)
+    return None if row is None else row["paths"]
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return current_version(spark, root, name) is not None
 
 
+def table_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of all tables that have been published below ``root``."""
+    records = _records(spark, root, "*")
+    return [] if records is None else sorted(r["name"] for r in records.select("name").distinct().collect())
+
+
 def version_path(root: str, name: str, version: str) -> str:
     return os.path.join(root, name, "data", version)
 
 
-def start_version(spark: SparkSession, root: str, name: str) -> str:
-    """Record a new, empty current version of table ``name`` and return its id."""
-    version = _new_version()
-    record = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _VERSION)
-    record.coalesce(1).write.mode("errorifexists").json(os.path.join(root, name, "_versions", version))
-    return version
+def publish(spark: SparkSession, root: str, name: str, version: str, paths: list[str]) -> None:
+    """Make the Parquet folders ``paths`` the current rows of table ``name``."""
+    record = [(name, version, paths, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    folder = os.path.join(root, name, "_versions", f"{version}-{uuid.uuid4().hex[:8]}")
+    spark.createDataFrame(record, _VERSION).coalesce(1).write.mode("errorifexists").json(folder)
 
 
 def write_table(
@@ -66,20 +92,22 @@ def write_table(
         return path
     if mode not in ("replace", "append", "fail"):
         raise ValueError(f"unknown write mode {mode}")
-    version = _new_version()
+    version = new_version()
     path = version_path(root, name, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    record = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _VERSION)
-    record.coalesce(1).write.mode("errorifexists").json(os.path.join(root, name, "_versions", version))
+    publish(spark, root, name, version, [path])
     return path
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    version = current_version(spark, root, name)
-    if version is None:
+    """The current rows of table ``name``; ``schema`` is needed for a table that may have been landed from no files."""
+    row = _current(spark, root, name)
+    if row is None:
         raise FileNotFoundError(f"no table {name} under {root}")
+    if not row["paths"]:
+        return spark.createDataFrame([], schema or T.StructType([]))
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(root, name, version))
+    return reader.parquet(*row["paths"])

@@ -4,20 +4,23 @@ The manifest (``load_batches``) lists every delivered file with its format.
 Files are read in chunks with the declared schema (one Spark read per format
 and chunk, so thousands of small files become one job, not thousands), and
 each chunk is written to its own folder. A ledger records every committed
-chunk and its batches; the table is exactly the chunks in the ledger. A run
-that stops midway resumes from the ledger, a complete load run again lands
-nothing, and a chunk that was written but not yet recorded is simply written
-again under a new name, so nothing is ever deleted or landed twice.
+chunk and its batches. The table is published once all listed files have
+landed, so readers never see part of a load. A run that stops midway resumes
+from the ledger, a complete load run again lands nothing, and a chunk that was
+written but not yet recorded is simply written again under a new name, so
+nothing is ever deleted or landed twice.
 
 The manifest is streamed to the driver with ``toLocalIterator``, so the driver
-holds one chunk of file names at a time, never the whole manifest.
+holds a few chunks of file names at a time, never the whole manifest.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +47,7 @@ CSV_OPTIONS = {
 
 LEDGER = T.StructType(
     [
-        T.StructField("chunk", T.StringType()),
+        T.StructField("load", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("batch_ids", T.ArrayType(T.LongType())),
     ]
@@ -68,24 +71,17 @@ def read_unsupported(spark: SparkSession, paths: list[str], sheet: str | None, s
 DEFAULT_READERS: dict[str, Reader] = {"csv": read_csv, "parquet": read_parquet, "xlsx": read_unsupported}
 
 
-def _ledger_path(root: str, name: str, version: str) -> str:
-    return os.path.join(root, name, "ledger", version)
+def read_ledger(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The chunks that the newest load of table ``name`` has landed, complete or not."""
+    ledger = if_written(lambda: spark.read.schema(LEDGER).json(os.path.join(root, name, "_landed", "*")))
+    if ledger is None:
+        return spark.createDataFrame([], LEDGER)
+    return ledger.where(F.col("load") == ledger.agg(F.max("load")).first()[0])
 
 
-def read_ledger(spark: SparkSession, root: str, name: str, version: str) -> DataFrame:
-    path = _ledger_path(root, name, version)
-    ledger = if_written(lambda: spark.read.schema(LEDGER).json(os.path.join(path, "*")))
-    return spark.createDataFrame([], LEDGER) if ledger is None else ledger
-
-
-def _chunks(rows: Iterable, size: int):
-    chunk = []
-    for row in rows:
-        chunk.append(row)
-        if len(chunk) >= size:
-            yield chunk
-            chunk = []
-    if chunk:
+def _chunks(rows: Iterable, size: int) -> Iterator[list]:
+    rows = iter(rows)
+    while chunk := list(islice(rows, size)):
         yield chunk
 
 
@@ -99,49 +95,46 @@ def ingest_exports(
     readers: dict[str, Reader] | None = None,
     files_per_chunk: int = 500,
     schema: T.StructType = POSTS,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Land every file the manifest lists for ``source`` ('train' or 'test') into table ``name``.
 
     Rows are landed unchanged (no cleaning, no dedupe). A listed file that is
     missing or unreadable fails the read (Spark raises on a missing path, and
-    CSV is read in FAILFAST mode). Returns the landed table.
+    CSV is read in FAILFAST mode), and the table stays as it was. Up to
+    ``parallelism`` chunks are landed at once. Returns the landed table.
     """
     readers = {**DEFAULT_READERS, **(readers or {})}
     listed = manifest.where(F.col("data_source") == source).select("batch_id", "source_file", "file_format", "sheet_name")
-    version = catalog.current_version(spark, target_root, name)
-    if version is not None:
-        landed = read_ledger(spark, target_root, name, version).select(F.explode("batch_ids").alias("batch_id"))
-        stale = landed.join(listed, "batch_id", "left_anti").limit(1).count() > 0
-        if stale:
-            version = None
-    if version is None:
-        version = catalog.start_version(spark, target_root, name)
-        landed = spark.createDataFrame([], T.StructType([T.StructField("batch_id", T.LongType())]))
+    ledger = read_ledger(spark, target_root, name)
+    landed = ledger.select("load", F.explode("batch_ids").alias("batch_id"))
+    first = landed.first()
+    if first is None or not landed.join(listed, "batch_id", "left_anti").isEmpty():
+        load, landed = catalog.new_version(), landed.limit(0)  # nothing to go on from, or batches no longer listed
+    else:
+        load = first["load"]
+
+    def land(rows: list) -> None:
+        fmt, sheet = rows[0]["file_format"], rows[0]["sheet_name"]
+        if fmt not in readers:
+            raise ValueError(f"unknown export format {fmt}")
+        paths = [os.path.join(exports_root, r["source_file"]) for r in rows]
+        chunk = f"{fmt}-{rows[0]['batch_id']}-{uuid.uuid4().hex[:8]}"
+        out = os.path.join(catalog.version_path(target_root, name, load), chunk)
+        posts = readers[fmt](spark, paths, sheet, schema).select(*[f.name for f in schema.fields])
+        posts.write.mode("errorifexists").parquet(out)
+        record = spark.createDataFrame([(load, out, [r["batch_id"] for r in rows])], LEDGER)
+        record.coalesce(1).write.mode("errorifexists").json(os.path.join(target_root, name, "_landed", chunk))
+
     todo = listed.join(landed, "batch_id", "left_anti").orderBy("file_format", "sheet_name", "batch_id")
-    data_dir = catalog.version_path(target_root, name, version)
-    for chunk in _chunks(todo.toLocalIterator(), files_per_chunk):
-        by_format: dict[tuple, list] = {}
-        for row in chunk:
-            by_format.setdefault((row["file_format"], row["sheet_name"]), []).append(row)
-        for (fmt, sheet), rows in by_format.items():
-            reader = readers.get(fmt)
-            if reader is None:
-                raise ValueError(f"unknown export format {fmt}")
-            paths = [os.path.join(exports_root, r["source_file"]) for r in rows]
-            chunk_id = f"{fmt}-{rows[0]['batch_id']}-{uuid.uuid4().hex[:8]}"
-            out = os.path.join(data_dir, f"chunk={chunk_id}")
-            reader(spark, paths, sheet, schema).select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(out)
-            record = spark.createDataFrame([(chunk_id, out, [r["batch_id"] for r in rows])], LEDGER)
-            record.coalesce(1).write.mode("errorifexists").json(os.path.join(_ledger_path(target_root, name, version), chunk_id))
-    return landed_table(spark, target_root, name, schema)
-
-
-def landed_table(spark: SparkSession, root: str, name: str, schema: T.StructType = POSTS) -> DataFrame:
-    """The rows of every recorded chunk of the current version."""
-    version = catalog.current_version(spark, root, name)
-    if version is None:
-        raise FileNotFoundError(f"no table {name} under {root}")
-    paths = [r["path"] for r in read_ledger(spark, root, name, version).select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    with ThreadPoolExecutor(parallelism) as pool:
+        for rows in _chunks(todo.toLocalIterator(), files_per_chunk * parallelism):
+            alike: dict[tuple, list] = {}
+            for row in rows:
+                alike.setdefault((row["file_format"], row["sheet_name"]), []).append(row)
+            list(pool.map(land, [chunk for group in alike.values() for chunk in _chunks(group, files_per_chunk)]))
+    own = read_ledger(spark, target_root, name).where(F.col("load") == load)
+    paths = sorted(r["path"] for r in own.select("path").collect())
+    if catalog.published_paths(spark, target_root, name) != paths:
+        catalog.publish(spark, target_root, name, load, paths)
+    return catalog.read_table(spark, target_root, name, schema)

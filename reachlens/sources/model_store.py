@@ -5,13 +5,13 @@ holding the weights as Parquet and as headed CSV, one folder per segment
 forest, and a manifest naming the forests. A manifest record is appended last,
 so a save interrupted midway is invisible, and a later save of a linear run
 points at a version without forests, leaving none of an earlier save in use.
+The weights can also be read as a stored table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachlens.schema import WEIGHTS
+from reachlens.sources import catalog
 from reachlens.sources.tables import if_written
 
 #: Keep outer white space, and tell empty text from null, so that a CSV copy reads back unchanged.
@@ -57,7 +58,7 @@ def save_run(
     spark: SparkSession, weights: DataFrame, base_dir: str, name: str = "training_results", forests: dict | None = None
 ) -> str:
     """Store a weights table (Parquet and headed CSV) and its forests; returns the version folder."""
-    version = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    version = catalog.new_version()
     folder = os.path.join(base_dir, name, "versions", version)
     w = weights.select(*[F.col(f.name).cast(f.dataType) for f in WEIGHTS.fields])
     w.write.mode("errorifexists").parquet(os.path.join(folder, "weights"))
@@ -71,6 +72,7 @@ def save_run(
     spark.createDataFrame(record, MANIFEST).coalesce(1).write.mode("errorifexists").json(
         os.path.join(base_dir, name, "manifest", version)
     )
+    catalog.publish(spark, base_dir, name, version, [os.path.join(folder, "weights")])
     return folder
 
 
