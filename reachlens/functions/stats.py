@@ -5,10 +5,12 @@ They are applied to one-row metric results on the driver, never per post.
 
 from __future__ import annotations
 
+import itertools
 import math
 
-
-_EPS = 3e-16
+#: Degrees of freedom from which Student's t is taken from the normal distribution.
+NORMAL_FROM = 1e5
+_EPS = 1e-14
 _TINY = 1e-300
 
 
@@ -17,7 +19,7 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
     c, d = 1.0, 1.0 - (a + b) * x / (a + 1.0)
     d = 1.0 / (d if abs(d) > _TINY else _TINY)
     h = d
-    for m in range(1, 10_000):
+    for m in itertools.count(1):
         for num in (
             m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)),
             -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)),
@@ -29,8 +31,7 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
             step = c * d
             h *= step
         if abs(step - 1.0) < _EPS:
-            break
-    return h
+            return h
 
 
 def regularized_beta(x: float, a: float, b: float) -> float:
@@ -46,9 +47,16 @@ def regularized_beta(x: float, a: float, b: float) -> float:
 
 
 def student_t_two_sided(t: float, df: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
+    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom.
+
+    For many degrees of freedom, t is turned into a standard normal value by
+    Wallace's approximation, whose error vanishes as they grow.
+    """
     if math.isinf(t):
         return 0.0
+    if df >= NORMAL_FROM:
+        z = (8 * df + 1) / (8 * df + 3) * math.sqrt(df * math.log1p(t * t / df))
+        return math.erfc(z / math.sqrt(2))
     return regularized_beta(df / (df + t * t), df / 2.0, 0.5)
 
 

@@ -78,7 +78,6 @@ def order_statistics(
     *,
     finish_rows: int = 250_000,
     buckets: int = 2048,
-    max_rounds: int = 16,
 ) -> dict[tuple, object]:
     """Exact values at 0-based ranks of ``_v`` per group: {(group, rank): value}.
 
@@ -118,12 +117,10 @@ def order_statistics(
             index[bid] = (g, below, ranks)
         return rows, index
 
-    rounds = 0
-    while rounds < max_rounds:
-        wide = [t for t, s in state.items() if s[4] is None and s[3] > finish_rows]
-        if not wide:
-            break
-        rounds += 1
+    # A bracket that no longer narrows holds integers too close to be told apart as doubles, so only few values.
+    narrowest: set[tuple] = set()
+    while wide := [t for t, s in state.items() if s[4] is None and s[3] > finish_rows and t not in narrowest]:
+        before = {t: state[t][:2] for t in wide}
         rows, index = brackets(wide)
         table = small_lookup(spark, rows, bracket_schema)
         v, lo, hi = (F.col(c).cast("double") for c in ("_v", "_blo", "_bhi"))
@@ -146,6 +143,7 @@ def order_statistics(
                 if row["_prev"] <= r - below < row["_cum"]:
                     resolved = row["_mn"] if row["_mn"] == row["_mx"] else None
                     state[(g, r)] = [row["_mn"], row["_mx"], below + row["_prev"], row["_c"], resolved]
+        narrowest |= {t for t in wide if state[t][:2] == before[t]}
 
     open_targets = [t for t, s in state.items() if s[4] is None]
     if open_targets:
@@ -155,6 +153,8 @@ def order_statistics(
         picked = (
             _key_join(base, table, keys)
             .where(F.col("_v").between(F.col("_blo"), F.col("_bhi")))
+            .groupBy("_bid", "_ranks", "_v")
+            .agg(F.sum("_w").alias("_w"))
             .withColumn("_cum", F.sum("_w").over(w))
             .withColumn("_prev", F.col("_cum") - F.col("_w"))
             .where(F.exists("_ranks", lambda r: (r >= F.col("_prev")) & (r < F.col("_cum"))))
@@ -176,7 +176,6 @@ def group_quantiles(
     *,
     finish_rows: int = 250_000,
     buckets: int = 2048,
-    max_rounds: int = 16,
     weight: str | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``keys``.
@@ -195,7 +194,7 @@ def group_quantiles(
     stats = group_stats(base, inner)
     targets = {g: {r for p in probs.values() for r in _positions(n, p)[:2]} for g, (n, _, _) in stats.items()}
     found = order_statistics(
-        base, inner, targets, stats, finish_rows=finish_rows, buckets=buckets, max_rounds=max_rounds
+        base, inner, targets, stats, finish_rows=finish_rows, buckets=buckets
     )
     out_rows = []
     for g, (n, _, _) in stats.items():

@@ -11,12 +11,17 @@ each micro-batch writes a folder of its own and then records it in a ledger,
 and a micro-batch that Spark re-runs after a failure finds its ledger entry
 and writes nothing again. Nothing is deleted; an output folder left
 unrecorded by a crash is ignored by readers.
+
+A micro-batch only adds its own rows. Tables that combine rows of many
+micro-batches are merged when read, and now and then written merged, so that
+reading doesn't get slower as the stream goes on.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +30,7 @@ from pyspark.sql import types as T
 from reachlens.functions import features as fx
 from reachlens.operators import trends
 from reachlens.operators.lookup import bounded_lookup
-from reachlens.operators.quantiles import group_quantiles, small_lookup
+from reachlens.operators.quantiles import group_quantiles
 from reachlens.operators.least_squares import group_moments, solve_moments
 from reachlens.operators.merge import latest_versions
 from reachlens.operators.segments import model_rows, with_normalized
@@ -33,11 +38,20 @@ from reachlens.schema import LOG_LOG, POST_COLUMNS, POSTS, SEGMENT
 from reachlens.sources.tables import if_written
 
 LEDGER = T.StructType(
-    [T.StructField("batch", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("path", T.StringType())]
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("exports", T.ArrayType(T.LongType())),
+    ]
 )
+#: Export files in a micro-batch at most, about 2,000 posts each.
+FILES_PER_TRIGGER = 100
+#: Micro-batches after which the parts of a table are written merged.
+MERGE_EVERY = 100
 
 
-def post_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def post_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The export files of ``source_dir`` as a stream of post rows, oldest file first."""
     return (
         spark.readStream.schema(POSTS)
@@ -74,16 +88,34 @@ class Ledger:
         row = self.entries(kind).orderBy(F.col("batch").desc()).select("path").first()
         return None if row is None else row["path"]
 
-    def write(self, df: DataFrame, batch: int, kind: str) -> str | None:
-        """Write ``df`` as this micro-batch's ``kind`` output unless it is already recorded."""
+    def write(self, df: DataFrame, batch: int, kind: str, exports: list[int] | None = None) -> str | None:
+        """Write ``df`` as this micro-batch's ``kind`` output unless it is already recorded.
+
+        ``exports`` lists the export files whose rows it holds, for later lookup.
+        """
         if self.done(batch, kind):
             return None
         path = os.path.join(self.root, kind, f"batch={batch}-{uuid.uuid4().hex[:8]}")
         df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(batch, kind, path)], LEDGER)
+        record = self.spark.createDataFrame([(batch, kind, path, exports)], LEDGER)
         record.coalesce(1).write.mode("errorifexists").json(os.path.join(self._path(), f"{kind}-{batch}-{uuid.uuid4().hex[:8]}"))
         return path
 
+    def parts(self, kind: str, schema: T.StructType) -> DataFrame:
+        """All rows of a table that ``add_part`` keeps, to be merged by the reader."""
+        merged = self.entries(f"{kind}_merged").orderBy(F.col("batch").desc()).first()
+        newer = self.entries(kind).where(F.col("batch") > (merged["batch"] if merged else -1))
+        paths = [r["path"] for r in newer.select("path").collect()]
+        return _read_all(self.spark, paths + ([merged["path"]] if merged else []), schema)
+
+    def add_part(
+        self, df: DataFrame, batch: int, kind: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], merge_every: int
+    ) -> None:
+        """Write ``df`` as a part of table ``kind``, and every ``merge_every`` micro-batches all parts merged."""
+        self.write(df, batch, kind)
+        if (batch + 1) % merge_every == 0:
+            self.write(merge(self.parts(kind, schema)), batch, f"{kind}_merged")
+
 
 def _read_all(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
@@ -98,20 +130,24 @@ def _run(query_writer, checkpoint: str, trigger_once: bool):
     return q
 
 
-def ingest_stream(spark: SparkSession, source_dir: str, sink_root: str, trigger_once: bool = True, files_per_trigger: int = 1):
+def ingest_stream(spark: SparkSession, source_dir: str, sink_root: str, trigger_once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER):
     """Append each arriving batch to the train raw table, each (post, batch) once.
 
     Copies inside a micro-batch are dropped; copies of a (post, batch) already
-    landed are removed by an anti-join against landed rows of the same
-    batch ids, a filter that Parquet statistics push down to few files.
+    landed are removed by an anti-join against the landed rows of the same
+    export files. The ledger tells which folders hold these, usually none.
     """
     ledger = Ledger(spark, sink_root)
 
     def land(batch: DataFrame, batch_id: int):
-        rows = batch.dropDuplicates(["post_id", "batch_id"])
+        rows = batch.select(*POST_COLUMNS).dropDuplicates(["post_id", "batch_id"])
         ids = [r["batch_id"] for r in rows.select("batch_id").distinct().collect()]
-        landed = _read_all(spark, ledger.paths("rows"), POSTS).where(F.col("batch_id").isin(ids)).select("post_id", "batch_id")
-        ledger.write(rows.join(landed, ["post_id", "batch_id"], "left_anti").select(*POST_COLUMNS), batch_id, "rows")
+        same = ledger.entries("rows").where(F.arrays_overlap("exports", F.array(*map(F.lit, ids)).cast("array<long>")))
+        paths = [r["path"] for r in same.select("path").collect()]
+        if paths:
+            landed = _read_all(spark, paths, POSTS).where(F.col("batch_id").isin(ids)).select("post_id", "batch_id")
+            rows = rows.join(landed, ["post_id", "batch_id"], "left_anti").select(*POST_COLUMNS)
+        ledger.write(rows, batch_id, "rows", ids)
 
     stream = post_stream(spark, source_dir, files_per_trigger)
     return _run(stream.writeStream.foreachBatch(land), os.path.join(sink_root, "_checkpoint"), trigger_once)
@@ -122,50 +158,33 @@ def ingested_table(spark: SparkSession, sink_root: str) -> DataFrame:
 
 
 def latest_stream(
-    spark: SparkSession, source_dir: str, sink_root: str, buckets: int = 64, trigger_once: bool = True, files_per_trigger: int = 1
+    spark: SparkSession,
+    source_dir: str,
+    sink_root: str,
+    trigger_once: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+    merge_every: int = MERGE_EVERY,
 ):
     """Upsert each arriving batch into a current-posts table keyed by post_id.
 
-    The table is split into ``buckets`` hash buckets of post_id; a micro-batch
-    rewrites only the buckets it touches (a new folder each), and a small
-    manifest maps every bucket to its current folder, so an upsert costs the
-    size of the touched buckets, not of the whole table.
+    A micro-batch adds the latest version that it has of each post; the latest
+    of all is chosen on reading.
     """
     ledger = Ledger(spark, sink_root)
-    manifest_schema = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("path", T.StringType())])
 
     def upsert(batch: DataFrame, batch_id: int):
-        if ledger.done(batch_id, "manifest"):
-            return
-        rows = batch.withColumn("bkt", F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int"))
-        touched = sorted(r["bkt"] for r in rows.select("bkt").distinct().collect())
-        if not touched:
-            return
-        current = ledger.latest("manifest")
-        mapping = {} if current is None else {r["bucket"]: r["path"] for r in spark.read.parquet(current).collect()}
-        old_paths = [mapping[b] for b in touched if b in mapping]
-        old = _read_all(spark, old_paths, POSTS)
-        merged = latest_versions(old.unionByName(rows.select(*POST_COLUMNS)))
-        merged = merged.withColumn("bkt", F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int"))
-        folder = os.path.join(sink_root, "buckets", f"batch={batch_id}-{uuid.uuid4().hex[:8]}")
-        merged.repartition(len(touched), "bkt").write.partitionBy("bkt").parquet(folder)
-        for b in touched:
-            mapping[b] = os.path.join(folder, f"bkt={b}")
-        ledger.write(spark.createDataFrame(sorted(mapping.items()), manifest_schema), batch_id, "manifest")
+        rows = latest_versions(batch.select(*POST_COLUMNS))
+        ledger.add_part(rows, batch_id, "versions", POSTS, latest_versions, merge_every)
 
     stream = post_stream(spark, source_dir, files_per_trigger)
     return _run(stream.writeStream.foreachBatch(upsert), os.path.join(sink_root, "_checkpoint"), trigger_once)
 
 
 def latest_table(spark: SparkSession, sink_root: str) -> DataFrame:
-    current = Ledger(spark, sink_root).latest("manifest")
-    if current is None:
-        return spark.createDataFrame([], POSTS)
-    paths = [r["path"] for r in spark.read.parquet(current).collect()]
-    return _read_all(spark, paths, POSTS).select(*POST_COLUMNS)
+    return latest_versions(Ledger(spark, sink_root).parts("versions", POSTS))
 
 
-def weights_stream(spark: SparkSession, source_dir: str, sink_root: str, trigger_once: bool = True, files_per_trigger: int = 1):
+def weights_stream(spark: SparkSession, source_dir: str, sink_root: str, trigger_once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER):
     """Running per-segment moments of L, C, S and log reach, kept in the stream's state store.
 
     The moments merge exactly like the batch aggregate, so the final weights
@@ -201,48 +220,47 @@ COUNTS = T.StructType(
 )
 
 
-def trending_stream(spark: SparkSession, source_dir: str, sink_root: str, trigger_once: bool = True, files_per_trigger: int = 1):
+THRESHOLDS = T.StructType(
+    [T.StructField("platform", T.StringType()), T.StructField("post_type", T.StringType()),
+     T.StructField("n_values", T.LongType()), T.StructField("threshold", T.DoubleType())]
+)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*SEGMENT, "reach_log").agg(F.sum("n").cast("long").alias("n"))
+
+
+def trending_stream(
+    spark: SparkSession,
+    source_dir: str,
+    sink_root: str,
+    trigger_once: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+    merge_every: int = MERGE_EVERY,
+):
     """Land arriving rows and re-evaluate the thresholds of the segments they touch.
 
-    Besides the landed rows, the job keeps one compact table of how many
-    posts of each segment have each log-reach value. A micro-batch merges
-    its counts into that table and recomputes the exact 90th percentiles of
-    the segments it touches from the counts (weighted order statistics), so
-    its cost follows the number of distinct (segment, value) pairs, not the
-    number of landed rows. Untouched segments keep their thresholds.
+    Besides the landed rows, the job keeps how many posts of each segment have
+    each log-reach value. A micro-batch adds its own counts, and recomputes the
+    exact 90th percentiles of the segments it touches from the counts of these
+    (weighted order statistics), not from the landed rows. Untouched segments
+    keep their thresholds.
     """
     ledger = Ledger(spark, sink_root)
-    threshold_schema = T.StructType(
-        [T.StructField("platform", T.StringType()), T.StructField("post_type", T.StringType()),
-         T.StructField("n_values", T.LongType()), T.StructField("threshold", T.DoubleType())]
-    )
-    segment_schema = T.StructType([T.StructField(c, T.StringType()) for c in SEGMENT])
 
     def update(batch: DataFrame, batch_id: int):
         if ledger.done(batch_id, "thresholds"):
             return
-        rows = batch.select(*POST_COLUMNS)
-        ledger.write(rows, batch_id, "rows")
-        keyed = rows.where(F.col("platform").isNotNull() & F.col("post_type").isNotNull())
-        keyed = keyed.withColumn("reach_log", fx.log_target("reach"))
-        fresh_counts = keyed.where(F.col("reach_log").isNotNull()).groupBy(*SEGMENT, "reach_log").agg(F.count("*").alias("n"))
-        touched = [(r["platform"], r["post_type"]) for r in keyed.select(*SEGMENT).distinct().collect()]
-        old_counts_path = ledger.latest("counts")
-        old_counts = spark.read.schema(COUNTS).parquet(old_counts_path) if old_counts_path else spark.createDataFrame([], COUNTS)
+        ledger.write(batch.select(*POST_COLUMNS), batch_id, "rows")
+        keyed = batch.where(F.col("platform").isNotNull() & F.col("post_type").isNotNull())
+        counts = keyed.select(*SEGMENT, fx.log_target("reach").alias("reach_log"), F.lit(1).alias("n"))
+        ledger.add_part(_summed(counts.where(F.col("reach_log").isNotNull())), batch_id, "counts", COUNTS, _summed, merge_every)
+        touched = bounded_lookup(keyed.select(*SEGMENT).distinct())
+        mine = ledger.parts("counts", COUNTS).join(touched, SEGMENT, "left_semi")
+        fresh = group_quantiles(mine, SEGMENT, "reach_log", {"threshold": trends.TREND_PERCENTILE / 100.0}, weight="n")
         current = ledger.latest("thresholds")
-        old = spark.read.schema(threshold_schema).parquet(current) if current else spark.createDataFrame([], threshold_schema)
-        if touched:
-            seg = small_lookup(spark, touched, segment_schema)
-            counts = old_counts.unionByName(fresh_counts).groupBy(*SEGMENT, "reach_log").agg(F.sum("n").cast("long").alias("n"))
-            counts_path = ledger.write(counts, batch_id, "counts")
-            counts = spark.read.schema(COUNTS).parquet(counts_path) if counts_path else spark.read.schema(COUNTS).parquet(ledger.latest("counts"))
-            mine = counts.join(seg, SEGMENT, "left_semi")
-            fresh = group_quantiles(mine, SEGMENT, "reach_log", {"threshold": trends.TREND_PERCENTILE / 100.0}, weight="n")
-            kept = old.join(seg, SEGMENT, "left_anti")
-            new = kept.unionByName(fresh.select(*[f.name for f in threshold_schema.fields]))
-        else:
-            new = old
-        ledger.write(new.coalesce(1), batch_id, "thresholds")
+        kept = _read_all(spark, [current] if current else [], THRESHOLDS).join(touched, SEGMENT, "left_anti")
+        ledger.write(kept.unionByName(fresh.select(*THRESHOLDS.names)).coalesce(1), batch_id, "thresholds")
 
     stream = post_stream(spark, source_dir, files_per_trigger)
     return _run(stream.writeStream.foreachBatch(update), os.path.join(sink_root, "_checkpoint"), trigger_once)
