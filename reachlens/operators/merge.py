@@ -12,7 +12,8 @@ def latest_versions(posts: DataFrame, key: str = "post_id", order: tuple[str, ..
     """One row per ``key``: the whole row with the greatest (loaded_at, batch_id).
 
     ``max_by`` over a struct is merged map-side, so a post delivered many
-    times is reduced before the shuffle and no window sorts a whole key.
+    times is reduced before the shuffle. Spark sorts the rows by key for it, as
+    a struct has no place in a hash aggregate.
     Nulls of the latest row are kept, never filled from older versions.
     """
     cols = [c for c in posts.columns if c != key]
@@ -24,5 +25,7 @@ def latest_versions(posts: DataFrame, key: str = "post_id", order: tuple[str, ..
 
 def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The current-posts table after upserting one delivered batch; re-applying it changes nothing."""
-    both = batch if current is None else current.select(*POST_COLUMNS).unionByName(batch.select(*POST_COLUMNS))
+    both = batch.select(*POST_COLUMNS)
+    if current is not None:
+        both = both.unionByName(current.select(*POST_COLUMNS))
     return latest_versions(both)

@@ -9,7 +9,7 @@ from reachlens.functions import features as fx
 from reachlens.operators import trends
 from reachlens.operators.lookup import bounded_lookup
 from reachlens.operators.merge import latest_versions
-from reachlens.plans.tables import merge_latest_posts
+from reachlens.plans.tables import delivered_posts
 from reachlens.schema import INTERACTIONS, SEGMENT
 from reachlens.sources import catalog, tables
 
@@ -52,7 +52,7 @@ def clean_current_posts(spark: SparkSession, tables_dir: str, root: str | None =
     the shared store, the others as ``quarantined_posts``; both are returned.
     """
     root = root or tables.store_dir(spark)
-    posts = tables.saved(clean_posts(merge_latest_posts(spark, tables_dir)), "cleaned_posts")
+    posts = tables.saved(clean_posts(latest_versions(delivered_posts(spark, tables_dir))), "cleaned_posts")
     catalog.write_table(spark, posts.where(F.col("problem").isNull()), root, "clean_posts")
     catalog.write_table(spark, posts.where(F.col("problem").isNotNull()), root, "quarantined_posts")
     clean, others = (catalog.read_table(spark, root, name) for name in ("clean_posts", "quarantined_posts"))

@@ -124,32 +124,37 @@ def processed_table(prep: prepare.Preparation, posts: DataFrame) -> DataFrame:
     return out.select(*PROCESSED_COLUMNS, *prep.one_hot_names())
 
 
-def write_processed(spark: SparkSession, prep: prepare.Preparation, posts: DataFrame, purpose: str) -> str:
-    """Write the processed table (and the fitted preparation beside it); returns its folder."""
-    folder = tables.fresh_dir(spark, purpose)
-    processed_table(prep, posts).write.mode("errorifexists").parquet(os.path.join(folder, "table"))
-    save_preparation(spark, prep, folder)
-    return folder
+def write_processed(spark: SparkSession, prep: prepare.Preparation, posts: DataFrame, root: str, name: str) -> DataFrame:
+    """Keep the processed posts as table ``name`` below ``root``, with the fitted preparation beside it."""
+    catalog.write_table(spark, processed_table(prep, posts), root, name)
+    save_preparation(spark, prep, os.path.join(root, name, "fit", catalog.current_version(spark, root, name)))
+    return catalog.read_table(spark, root, name)
 
 
-def prepare_train_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit preparation on raw training posts and write the processed train table."""
+def prepare_train_features(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Fit preparation on raw training posts and write the processed train table.
+
+    It is kept as ``train_data_processed`` below ``root`` or the shared store.
+    """
     posts = tables.raw_posts(spark, tables_dir)
     prep = prepare.Preparation.fit(posts)
-    folder = write_processed(spark, prep, posts, "processed_train")
-    return spark.read.parquet(os.path.join(folder, "table")).select(*PROCESSED_COLUMNS)
+    table = write_processed(spark, prep, posts, root or tables.store_dir(spark), "train_data_processed")
+    return table.select(*PROCESSED_COLUMNS)
 
 
-def prepare_test_features(spark: SparkSession, tables_dir: str, refit: bool = False) -> DataFrame:
+def prepare_test_features(
+    spark: SparkSession, tables_dir: str, refit: bool = False, root: str | None = None
+) -> DataFrame:
     """Apply the preparation fitted on raw training posts to the new posts; write the processed test table.
 
+    It is kept as ``test_data_processed`` below ``root`` or the shared store.
     ``refit=True`` fits medians, scaler and vocabulary on the new posts
     themselves instead, which leaks test statistics into the features.
     """
-    source = tables.new_posts(spark, tables_dir) if refit else tables.raw_posts(spark, tables_dir)
-    prep = prepare.Preparation.fit(source)
-    folder = write_processed(spark, prep, tables.new_posts(spark, tables_dir), "processed_test")
-    return spark.read.parquet(os.path.join(folder, "table")).select(*PROCESSED_COLUMNS)
+    posts = tables.new_posts(spark, tables_dir)
+    prep = prepare.Preparation.fit(posts if refit else tables.raw_posts(spark, tables_dir))
+    table = write_processed(spark, prep, posts, root or tables.store_dir(spark), "test_data_processed")
+    return table.select(*PROCESSED_COLUMNS)
 
 
 def write_prepared(
@@ -164,10 +169,10 @@ def write_prepared(
     """
     train_prep = prepare.Preparation.fit(train)
     test_prep = prepare.Preparation.fit(test) if refit_test else train_prep
-    catalog.write_table(spark, processed_table(train_prep, train), root, "train_data_processed")
-    catalog.write_table(spark, processed_table(test_prep, test), root, "test_data_processed")
-    save_preparation(spark, train_prep, os.path.join(root, "train_data_processed", "fit", catalog.current_version(spark, root, "train_data_processed")))
-    return {name: catalog.read_table(spark, root, name) for name in ("train_data_processed", "test_data_processed")}
+    return {
+        "train_data_processed": write_processed(spark, train_prep, train, root, "train_data_processed"),
+        "test_data_processed": write_processed(spark, test_prep, test, root, "test_data_processed"),
+    }
 
 
 def prepare_tables(spark: SparkSession, tables_dir: str, root: str, refit_test: bool = False) -> dict[str, DataFrame]:

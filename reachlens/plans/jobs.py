@@ -42,12 +42,14 @@ def train_models(
     num_trees: int = forests.NUM_TREES,
     max_depth: int = forests.MAX_DEPTH,
     min_samples: int = MIN_SAMPLES,
+    results_root: str | None = None,
 ) -> dict:
     """Fit linear and forest weights per segment on one prepared table and choose one family.
 
     The forest family wins only with a strictly higher unweighted mean R².
     Saves the chosen weights (table and headed CSV, forests when they win)
-    and writes the trend and insight reports beside them.
+    as ``training_results`` below ``results_root`` or ``folder``, and writes the
+    trend and insight reports to ``folder``.
     """
     rows, prep = prepared_training_rows(spark, posts, folder)
     lin = linear_weights(rows, "reach_log", min_samples)
@@ -59,7 +61,7 @@ def train_models(
     rf_r2, rf_n = mean_r2(rf)
     forest_wins = rf_n > 0 and (lin_n == 0 or rf_r2 > lin_r2)
     chosen = rf if forest_wins else lin
-    version = model_store.save_run(spark, chosen, os.path.join(folder, "models"), forests=models if forest_wins else None)
+    version = model_store.save_run(spark, chosen, results_root or os.path.join(folder, "models"), forests=models if forest_wins else None)
 
     reports = os.path.join(folder, "reports")
     flagged = trends.trending(rows.select("post_id", *SEGMENT, *LOG_LOG, "reach_log"), "reach_log")
@@ -85,11 +87,14 @@ def train_models(
     }
 
 
-def train_engagement_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit both families per segment on the raw training posts, choose one, save weights and reports."""
-    folder = tables.fresh_dir(spark, "training")
-    train_models(spark, tables.raw_posts(spark, tables_dir), folder)
-    return model_store.load_run(spark, os.path.join(folder, "models")).weights.select(*WEIGHT_COLUMNS)
+def train_engagement_model(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Fit both families per segment on the raw training posts, choose one, save weights and reports.
+
+    The run is kept as ``training_results`` below ``root`` or the shared store.
+    """
+    root = root or tables.store_dir(spark)
+    train_models(spark, tables.raw_posts(spark, tables_dir), tables.fresh_dir(spark, "training"), results_root=root)
+    return model_store.load_run(spark, root).weights.select(*WEIGHT_COLUMNS)
 
 
 SUMMARY = T.StructType(

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachlens.operators.merge import latest_versions
+from reachlens.operators.merge import merge_batch
 from reachlens.schema import POST_COLUMNS
-from reachlens.sources import tables
+from reachlens.sources import catalog, tables
 
+CURRENT_POSTS = "current_posts"
 POST_TABLES = ("raw_posts", "new_posts", "load_batches", "model_weights")
 
 
@@ -38,10 +39,23 @@ def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def merge_latest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every delivered export upserted into one current-posts table: each post at its latest version."""
-    both = tables.raw_posts(spark, tables_dir).unionByName(tables.new_posts(spark, tables_dir))
-    return latest_versions(both).select(*POST_COLUMNS)
+def delivered_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.raw_posts(spark, tables_dir).unionByName(tables.new_posts(spark, tables_dir))
+
+
+def merge_into_current(spark: SparkSession, posts: DataFrame, root: str) -> DataFrame:
+    """Upsert delivered posts into table ``current_posts`` below ``root``, which keeps each post at its latest version.
+
+    Merging the same posts again, or exports in another order, gives the same table.
+    """
+    current = catalog.read_table(spark, root, CURRENT_POSTS) if catalog.table_exists(spark, root, CURRENT_POSTS) else None
+    catalog.write_table(spark, merge_batch(current, posts), root, CURRENT_POSTS)
+    return catalog.read_table(spark, root, CURRENT_POSTS).select(*POST_COLUMNS)
+
+
+def merge_latest_posts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every delivered export merged into one current-posts table, below ``root`` or in a new folder."""
+    return merge_into_current(spark, delivered_posts(spark, tables_dir), root or tables.fresh_dir(spark, "merge"))
 
 
 def sql_over(spark: SparkSession, sql: str, frames: dict[str, DataFrame]) -> DataFrame:

@@ -76,6 +76,27 @@ def save_run(
     return folder
 
 
+def _model_folder(base_dir: str, name: str, version: str) -> str:
+    return os.path.join(base_dir, name, "models", version)
+
+
+def save_model(spark: SparkSession, model, about: DataFrame, base_dir: str, name: str) -> None:
+    """Store a fitted Spark ML model, and ``about``, which describes it, as table ``name``."""
+    version = catalog.new_version()
+    model.write().save(_model_folder(base_dir, name, version))
+    table = catalog.version_path(base_dir, name, version)
+    about.write.mode("errorifexists").parquet(table)
+    catalog.publish(spark, base_dir, name, version, [table])
+
+
+def model_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Where the newest model saved as ``name`` lies."""
+    version = catalog.current_version(spark, base_dir, name)
+    if version is None:
+        raise FileNotFoundError(f"no model named {name} under {base_dir}")
+    return _model_folder(base_dir, name, version)
+
+
 def _latest_manifest(spark: SparkSession, base_dir: str, name: str):
     path = os.path.join(base_dir, name, "manifest")
     manifests = if_written(lambda: spark.read.schema(MANIFEST).json(os.path.join(path, "*")))

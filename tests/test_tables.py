@@ -52,3 +52,12 @@ def test_merge_batches_in_any_order_equals_all_at_once(spark):
 def test_query_sql_missing_table_fails(spark):
     with pytest.raises(Exception):
         table_jobs.run_sql(spark, "SELECT * FROM no_such_table", sf_dir("sf0.001"), ("raw_posts",)).collect()
+
+
+def test_merging_again_changes_nothing(spark):
+    root, folder = tables.fresh_dir(spark, "merge-test"), sf_dir("odd")
+    first = table_jobs.merge_into_current(spark, tables.new_posts(spark, folder), root)
+    assert first.count() == tables.new_posts(spark, folder).select("post_id").distinct().count()
+    both = table_jobs.merge_latest_posts(spark, folder, root)
+    again = table_jobs.merge_latest_posts(spark, folder, root)
+    assert both.count() == again.count() and both.exceptAll(again).isEmpty()
