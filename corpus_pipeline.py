@@ -27,10 +27,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs.select("doc_id", "text"))
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates; ids may be null or repeated."""
+    return near_duplicates.one_of_each_class(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -130,23 +130,14 @@ def _compare(similarity: float):
     return compare
 
 
-def near_duplicate_classes(
-    docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """The columns of ``docs`` but for the text, with ``class_id``, ``n_copies`` and ``n_links``.
+def _with_node(docs: DataFrame, doc_id: str, text: str, without: list[str]) -> DataFrame:
+    """``row``, ``id``, ``text`` and ``node``, which stands for all equal texts; null texts count as empty."""
+    own = F.coalesce(F.col(text), F.lit(""))
+    return docs.select(packed(docs, without), F.col(doc_id).alias("id"), own.alias("text"), F.unhex(F.md5(own)).alias("node"))
 
-    Documents belong to one class if their texts are equal or a chain of links
-    connects them, where linked texts have word n-gram sets of at least
-    ``similarity``. ``class_id`` is the smallest document id of the class,
-    ``n_copies`` the number of documents with just this text, and ``n_links``
-    the number of different texts linked to it.
 
-    Null texts count as empty; empty texts are copies of each other and link to
-    nothing. Repeated rows and ids are kept. If all ids of a class are null, so
-    is its ``class_id``.
-    """
-    own = F.coalesce(F.col(text), F.lit(""))
-    base = docs.select(packed(docs, [text]), F.col(doc_id).alias("id"), own.alias("text"), F.unhex(F.md5(own)).alias("node"))
+def _rooted_texts(base: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Each distinct text's ``node``, smallest ``id``, ``copies``, ``links`` and ``root``, the node that stands for its class."""
     signed = base.select("node", "id", _signatures(band_count(similarity, recall))("text").alias("bands"))
     texts = saved(
         signed.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")),
@@ -181,9 +172,29 @@ def near_duplicate_classes(
 
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     roots = component_roots(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    known = texts.join(links, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    known = texts.join(links, "node", "left").join(roots, "node", "left")
+    return known.select("node", "id", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "node").alias("root"))
+
+
+def near_duplicate_classes(
+    docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The columns of ``docs`` but for the text, with ``class_id``, ``n_copies`` and ``n_links``.
+
+    Documents belong to one class if their texts are equal or a chain of links
+    connects them, where linked texts have word n-gram sets of at least
+    ``similarity``. ``class_id`` is the smallest document id of the class,
+    ``n_copies`` the number of documents with just this text, and ``n_links``
+    the number of different texts linked to it.
+
+    Null texts count as empty; empty texts are copies of each other and link to
+    nothing. Repeated rows and ids are kept. If all ids of a class are null, so
+    is its ``class_id``.
+    """
+    base = _with_node(docs, doc_id, text, [text])
+    known = _rooted_texts(base, similarity, recall)
     ids = known.groupBy("root").agg(F.min("id").alias("class_id"))
-    classes = known.join(ids, "root").select(F.col("node").alias("of"), "class_id", "copies", F.coalesce("links", F.lit(0)).alias("links"))
+    classes = known.join(ids, "root").select(F.col("node").alias("of"), "class_id", "copies", "links")
     return unpacked(
         base.select("row", "node").join(classes, F.col("node") == F.col("of")),
         docs.columns,
@@ -193,6 +204,25 @@ def near_duplicate_classes(
     )
 
 
+def one_of_each_class(
+    docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row of ``docs`` for each class of near duplicates, with all its columns.
+
+    It is the row with the smallest id; a null id comes last. Of several texts
+    with that id, the one with the smallest hash stays, and of rows equal in id
+    and text any one.
+    """
+    base = _with_node(docs, doc_id, text, [])
+    known = _rooted_texts(base, similarity, recall)
+    # A struct compares null ids as equal.
+    chosen = known.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "node")).alias("least"))
+    chosen = chosen.select(F.struct("least.id", "least.node").alias("chosen"))
+    # Repeated rows shrink to one before they are moved, so many of them need no task of their own.
+    single = base.groupBy(F.struct("id", "node").alias("key")).agg(F.first("row").alias("row"))
+    return unpacked(single.join(chosen, F.col("key") == F.col("chosen")), docs.columns)
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class, copies and links of every row of ``documents``."""
     return near_duplicate_classes(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

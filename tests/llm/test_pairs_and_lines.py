@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from reachlens.llm import near_duplicates as near
 from reachlens.llm.components import component_roots
 from reachlens.llm.line_spread import remove_boilerplate
@@ -67,6 +68,23 @@ def test_repeated_and_null_ids_are_kept(spark):
     assert near.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_one_row_of_each_class_stays_with_null_and_repeated_ids(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [
+        (None, "unique text without an id", "a"), (None, "another text without an id", "b"),
+        (1, "a b c d e f", "a"), (1, "a b c d e f", "a"), (2, "a b c d e f", "b"),
+        (3, long, "a"), (1, long + " end", "b"), (None, long, "c"),
+        (None, "twice without an id", "a"), (None, "twice without an id", "a"),
+        (5, None, "a"), (4, "", "b"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [rows[0], rows[1], rows[2], rows[6], rows[8], rows[11]]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+    assert corpus_pipeline.one_of_each_group(spark, docs.limit(0), "").count() == 0
+
+
 def test_bands_reach_the_recall():
     for similarity in (0.6, 0.8, 0.95):
         bands = near.band_count(similarity, 0.99)
