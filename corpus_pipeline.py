@@ -21,8 +21,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines that many sites share."""
-    cleaned = line_spread.remove_boilerplate(docs)
+    """Documents without lines that many sites share; copies of whole documents are left to the stage for near duplicates."""
+    cleaned = line_spread.remove_boilerplate(docs, copy_share=0.5)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -1,6 +1,8 @@
 """Removing boilerplate lines that appear on many sites.
 
 A line is boilerplate when it occurs on at least ``min_sites`` distinct sites.
+Clean texts share short lines by chance, but not long ones: for these,
+``long_min_sites`` are enough, or ``min_sites`` occurrences on any site.
 HyperLogLog sketches of the sites, one per line hash, merge map-side; only
 lines whose estimate is too close to the threshold for the sketch's error are
 counted exactly.
@@ -8,7 +10,7 @@ counted exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.llm.rows import packed, unpacked
@@ -16,6 +18,8 @@ from reachlens.sources.tables import read_table, saved
 
 #: Sites on which a line must occur to count as boilerplate.
 MIN_SITES = 8
+#: The same for lines of at least ``LONG_WORDS`` words.
+LONG_MIN_SITES, LONG_WORDS = 2, 50
 #: log2 of the sketch's buckets; its relative standard error is 1.04 / sqrt(2 ** LG_K).
 LG_K = 10
 #: Standard errors on either side of the threshold within which sites are counted exactly.
@@ -24,20 +28,31 @@ SIGMAS = 4
 _KEY = ["h1", "h2"]
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Keys of the lines on at least ``min_sites`` sites, with their first occurrence.
+def _is_long(line: Column) -> Column:
+    """Whether ``line`` has ``LONG_WORDS`` words; only lines with room for them are split."""
+    return F.when(F.length(line) >= 2 * LONG_WORDS - 1, F.size(F.split(F.trim(line), r"\s+")) >= LONG_WORDS).otherwise(False)
 
-    ``lines`` has one row per line: ``doc, pos, site`` and the line's key
-    ``h1, h2``. The result has the key and ``first``, the smallest (doc, pos).
+
+def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, long_min_sites: int = LONG_MIN_SITES) -> DataFrame:
+    """Keys of the lines that are boilerplate, with their first occurrence.
+
+    ``lines`` has one row per line: ``doc, pos, site``, the line's key
+    ``h1, h2`` and whether it ``is_long``. The result has the key, ``first``,
+    the smallest (doc, pos), and ``is_rare``: on fewer than ``min_sites`` sites.
     """
     error = SIGMAS * 1.04 / (2**LG_K) ** 0.5
-    low, high = min_sites * (1 - error), min_sites * (1 + error)
+    least = F.when(F.col("is_long"), min(long_min_sites, min_sites)).otherwise(min_sites)
+    often = F.col("is_long") & (F.col("times") >= min_sites)
     spread = lines.groupBy(*_KEY).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LG_K))).alias("about"),
         F.min(F.struct("doc", "pos")).alias("first"),
+        F.max("is_long").alias("is_long"),
+        F.count("*").alias("times"),
     )
-    spread = saved(spread.where(F.col("about") >= low), "line_spread")
-    near = spread.where(F.col("about") <= high).select(*_KEY)
+    spread = spread.select(*_KEY, "about", "first", least.alias("least"), often.alias("often"))
+    spread = saved(spread.where(F.col("often") | (F.col("about") >= F.col("least") * (1 - error))), "line_spread")
+    close_to = lambda sites: F.col("about").between(sites * (1 - error), sites * (1 + error))
+    near = spread.where(close_to(F.col("least")) | close_to(F.lit(min_sites))).select(*_KEY)
     exact = (
         lines.join(near, _KEY, "left_semi")
         .select(*_KEY, "site")
@@ -45,9 +60,10 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
         .groupBy(*_KEY)
         .agg(F.count("*").alias("exactly"))
     )
-    found = spread.join(exact, _KEY, "left").where(F.coalesce("exactly", "about") >= min_sites)
+    sites = F.coalesce("exactly", "about")
+    found = spread.join(exact, _KEY, "left").where(F.col("often") | (sites >= F.col("least")))
     # Read back from files, Spark knows its size, and can split the frequent lines that are joined to it.
-    return saved(found.select(*_KEY, "first"), "boilerplate_lines")
+    return saved(found.select(*_KEY, "first", (sites < min_sites).alias("is_rare")), "boilerplate_lines")
 
 
 def remove_boilerplate(
@@ -56,9 +72,17 @@ def remove_boilerplate(
     doc_id: str = "doc_id",
     text: str = "text",
     site: str = "source",
+    long_min_sites: int = LONG_MIN_SITES,
+    copy_share: float | None = None,
 ) -> DataFrame:
     """``docs`` without the lines found on ``min_sites`` or more distinct sites.
 
+    Lines of ``LONG_WORDS`` words or more go from ``long_min_sites`` sites on,
+    and if they occur ``min_sites`` times on fewer sites. With ``copy_share``, a
+    document that would lose more than this share of its text to lines on fewer
+    than ``min_sites`` sites keeps them: it is a copy of another document, and
+    what is left of it would no longer be found as one.
+
     The first occurrence of each such line, by document id and position, stays,
     so no content is lost from the corpus. Every row is kept with its other
     columns; ``n_lines`` (before) and ``n_removed`` are added or replaced.
@@ -77,16 +101,21 @@ def remove_boilerplate(
     lines = (
         base.select("doc", "site", F.posexplode("split").alias("pos", "line"))
         .where(F.trim("line") != "")
-        .select("doc", "pos", "site", F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"))
+        .select("doc", "pos", "site", F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"), _is_long(F.col("line")).alias("is_long"))
     )
     removed = (
-        lines.join(boilerplate_lines(lines, min_sites), _KEY)
+        lines.join(boilerplate_lines(lines, min_sites, long_min_sites), _KEY)
         .where(F.struct("doc", "pos") != F.col("first"))
         .groupBy(F.col("doc").alias("of"))
-        .agg(F.collect_set("pos").alias("gone"))
+        .agg(F.collect_set("pos").alias("gone"), F.collect_set(F.when(F.col("is_rare"), F.col("pos"))).alias("rare"))
     )
     # "split" is made below this join, so looking up a line doesn't split the text again.
     joined = base.drop("site").join(removed, F.col("doc").eqNullSafe(F.col("of")), "left")
+    if copy_share is not None:
+        chars = F.aggregate("rare", F.lit(0), lambda total, i: total + F.length(F.get("split", i)))
+        whole = F.aggregate("split", F.lit(0), lambda total, line: total + F.length(line))
+        spared = F.when(chars > copy_share * whole, F.array_except("gone", "rare")).otherwise(F.col("gone"))
+        joined = joined.withColumn("gone", F.when(F.size("rare") > 0, spared).otherwise(F.col("gone")))
     every = F.sequence(F.lit(0), F.size("split") - 1)
     left = F.transform(F.array_except(every, "gone"), lambda i: F.get("split", i))
     return unpacked(

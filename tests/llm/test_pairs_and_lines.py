@@ -139,3 +139,23 @@ def test_repeated_rows_lose_the_same_lines(spark):
     got = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=3)
     texts = sorted(r.text for r in got.collect())
     assert len(texts) == 4 and sum("x" in t for t in texts) in (1, 2) and "" in texts
+
+
+def test_long_lines_go_from_few_sites_on(spark):
+    passage = lambda name, words=50: " ".join(f"{name}{i}" for i in range(words))
+    spread, hot, lone, short = passage("a"), passage("b"), passage("c"), passage("d", 49)
+    rows = [(1, f"one\n{spread}\n{short}", "s1"), (2, f"{spread}\ntwo\n{short}", "s2"), (3, f"three\n{lone}", "s1"), (4, f"four\n{lone}", "s1")]
+    rows += [(10 + i, f"{hot}\nown {i}", "s3") for i in range(8)]
+    got = {r.doc_id: r.text for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    want = {i: t for i, t, _ in rows} | {2: f"two\n{short}"} | {10 + i: f"own {i}" for i in range(1, 8)}
+    assert got == want
+
+
+def test_copies_of_whole_documents_can_keep_their_lines(spark):
+    passage = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    text = "\n".join(map(passage, "abc"))
+    rows = [(1, text, "s1"), (2, f"{text}\nedited", "s2"), (3, "\n".join(map(passage, "xyza")), "s3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in remove_boilerplate(docs, copy_share=0.5).collect()}
+    assert got == {1: text, 2: f"{text}\nedited", 3: "\n".join(map(passage, "xyz"))}
+    assert {r.doc_id: r.text for r in remove_boilerplate(docs).collect()}[2] == "edited"
