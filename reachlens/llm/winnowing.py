@@ -18,8 +18,9 @@ from reachlens.llm.rolling import code_points, rolling_hashes
 from reachlens.llm.text_slices import list_array, with_text_results
 
 GRAM, WINDOW = 12, 32
-#: The same for texts of fewer than ``SHORT`` characters, so that these have several fingerprints too.
-SHORT, SHORT_GRAM, SHORT_WINDOW = 64, 3, 3
+#: Texts of fewer than ``SHORT`` characters have fingerprints of this kind too, and only these if they are
+#: shorter than a passage; so similar texts on either side of a limit have one kind in common.
+SHORT, SHORT_GRAM, SHORT_WINDOW = 128, 3, 3
 #: Characters hashed at once; longer texts are taken in overlapping blocks.
 BLOCK = 1 << 18
 
@@ -44,16 +45,8 @@ def _rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
     return (place - (keys[np.append(True, keys[1:] != keys[:-1])] & place)).astype(np.int64)
 
 
-def winnow(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Selected hashes and their positions, in order of position.
-
-    A text shorter than a stretch is hashed as a whole; one with fewer stretches
-    than a window gives one fingerprint. Null and empty texts have none.
-    """
-    points = code_points(text or "")
-    if not len(points):
-        return np.zeros(0, np.int64), np.zeros(0, np.int32)
-    gram, window = (SHORT_GRAM, SHORT_WINDOW) if len(points) < SHORT else (GRAM, WINDOW)
+def _selected(points: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of stretches of ``gram`` characters that are smallest in a window, and their positions."""
     gram = min(gram, len(points))
     count = len(points) - gram + 1
     window = min(window, count)
@@ -69,6 +62,26 @@ def winnow(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(positions)
 
 
+def winnow(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Selected hashes and their positions, in order of position.
+
+    A text shorter than a stretch is hashed as a whole; one with fewer stretches
+    than a window gives one fingerprint. Null and empty texts have none.
+    """
+    points = code_points(text or "")
+    if not len(points):
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+    if len(points) >= SHORT:
+        return _selected(points, GRAM, WINDOW)
+    hashes, positions = _selected(points, SHORT_GRAM, SHORT_WINDOW)
+    if len(points) >= GRAM + WINDOW - 1:
+        more, places = _selected(points, GRAM, WINDOW)
+        hashes, positions = np.append(hashes, more), np.append(positions, places)
+        order = np.argsort(positions, kind="stable")
+        hashes, positions = hashes[order], positions[order]
+    return hashes, positions
+
+
 def _fingerprints(texts: list[str | None]) -> pa.Array:
     hashes, positions = zip(*map(winnow, texts))
     return pa.StructArray.from_arrays(

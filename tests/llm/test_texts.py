@@ -50,11 +50,15 @@ def _brute_minima(text):
     points = code_points(text or "")
     if not len(points):
         return []
-    short = len(points) < winnowing.SHORT
-    gram, window = (winnowing.SHORT_GRAM, winnowing.SHORT_WINDOW) if short else (winnowing.GRAM, winnowing.WINDOW)
-    hashes = rolling_hashes(points, min(gram, len(points)))
-    window = min(window, len(hashes))
-    return sorted({i + window - 1 - int(np.argmin(hashes[i : i + window][::-1])) for i in range(len(hashes) - window + 1)})
+    kinds = [(winnowing.SHORT_GRAM, winnowing.SHORT_WINDOW)] if len(points) < winnowing.SHORT else []
+    if len(points) >= winnowing.GRAM + winnowing.WINDOW - 1:
+        kinds.append((winnowing.GRAM, winnowing.WINDOW))
+    found = []
+    for gram, window in kinds:
+        hashes = rolling_hashes(points, min(gram, len(points)))
+        window = min(window, len(hashes))
+        found += {i + window - 1 - int(np.argmin(hashes[i : i + window][::-1])) for i in range(len(hashes) - window + 1)}
+    return sorted(found)
 
 
 @pytest.mark.parametrize("block", [1 << 18, 64])
@@ -67,6 +71,13 @@ def test_winnowing_takes_rightmost_minima(monkeypatch, block):
         assert positions.tolist() == _brute_minima(text) and len(hashes) == len(positions)
 
 
+def test_texts_on_either_side_of_a_length_share_fingerprints():
+    rng = random.Random(10)
+    text = "".join(rng.choices("abcdefghijklmnop ", k=600))
+    for short, long in [(42, 43), (63, 65), (127, 129), (50, 600)]:
+        assert np.intersect1d(winnowing.winnow(text[:short])[0], winnowing.winnow(text[:long])[0]).size, (short, long)
+
+
 def test_a_shared_passage_shares_a_fingerprint(spark):
     rng = random.Random(7)
     make = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
