@@ -99,8 +99,9 @@ def _unfolded(node: Column, above: Column, digit: int = DIGITS - 1) -> Column:
     def below(child: Column, place: Column) -> Column:
         sibling = lambda i: F.coalesce(F.get(node["nodes"], F.lit(i))["hash"], F.lit(""))
         before, after = F.when(place == 1, sibling(0)).otherwise(""), F.when(place == 0, sibling(1)).otherwise("")
-        step = F.array(F.struct(before.alias("before"), after.alias("after")))
-        return _unfolded(child, F.when(_goes_on(digit), F.concat(step, above)).otherwise(above), digit - 1)
+        step = F.when(_goes_on(digit), F.array(F.struct(before.alias("before"), after.alias("after")))).otherwise(F.array().cast(_STEPS))
+        # "above" stands here once only, or the expression would double with each digit.
+        return _unfolded(child, F.concat(step, above), digit - 1)
 
     return F.flatten(F.transform(node["nodes"], below))
 
