@@ -10,8 +10,7 @@ Layout:
 * ``functions``  - column expressions (feature transforms, labels).
 * ``operators``  - DataFrame-to-DataFrame building blocks (quantiles, least
   squares, splits, scoring, trends, reports).
-* ``sources``    - reading and writing tables, export ingest, model storage,
-  a generator of synthetic posts for trials.
+* ``sources``    - reading and writing tables, export ingest, named tables, model storage.
 * ``plans``      - the end-user jobs: each takes a Spark session and the folder
   holding the tables and returns a DataFrame.
 * ``streaming``  - Structured Streaming versions of ingest, upsert, weights and

@@ -17,7 +17,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,26 @@ def group_moments(df: DataFrame, keys: list[str], features: list[str], target: s
     return df.groupBy(*keys).agg(*aggs)
 
 
+def merge_moments(moments: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """One ``group_moments`` row per group of ``keys`` from rows that cover parts of it."""
+    whole = Window.partitionBy(*keys)
+    means = [*[f"m_{i}" for i in range(k)], "m_y"]
+    share = F.col("n") / F.sum("n").over(whole)
+    centred = moments.withColumns({"share": share, **{f"all_{m}": F.sum(share * F.col(m)).over(whole) for m in means}})
+
+    def merged(own: str, a: str, b: str) -> Column:
+        offset = (F.col(a) - F.col(f"all_{a}")) * (F.col(b) - F.col(f"all_{b}"))
+        return F.sum(F.col("share") * (F.col(own) + offset)).alias(own)
+
+    return centred.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        *[F.first(f"all_{m}").alias(m) for m in means],
+        *[merged(f"s_{i}_{j}", f"m_{i}", f"m_{j}") for i, j in itertools.combinations_with_replacement(range(k), 2)],
+        *[merged(f"c_{i}", f"m_{i}", "m_y") for i in range(k)],
+        merged("v_y", "m_y", "m_y"),
+    )
+
+
 def solve_normal_equations(d: dict, k: int) -> tuple[list[float], float, float]:
     """Minimum-norm coefficients, intercept and R² of one group from its moments."""
     sigma = np.empty((k, k))

@@ -11,7 +11,7 @@ from reachlens.operators.lookup import bounded_lookup
 from reachlens.operators.merge import latest_versions
 from reachlens.plans.tables import delivered_posts
 from reachlens.schema import INTERACTIONS, SEGMENT
-from reachlens.sources import catalog, tables
+from reachlens.sources import named_tables, tables
 
 PLATFORMS = ["Facebook", "Instagram", "Twitter", "LinkedIn"]
 POST_TYPES = ["Image", "Video", "Link"]
@@ -45,17 +45,15 @@ def clean_posts(posts: DataFrame) -> DataFrame:
     )
 
 
-def clean_current_posts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def clean_current_posts(spark: SparkSession, tables_dir: str, store: str = named_tables.STORE) -> DataFrame:
     """Every current post, cleaned for analysis by segment.
 
-    Posts without a problem are kept as table ``clean_posts`` below ``root`` or
-    the shared store, the others as ``quarantined_posts``; both are returned.
+    Posts without a problem are kept as table ``clean_posts`` of ``store``,
+    the others as ``quarantined_posts``; both are returned.
     """
-    root = root or tables.store_dir(spark)
     posts = tables.saved(clean_posts(latest_versions(delivered_posts(spark, tables_dir))), "cleaned_posts")
-    catalog.write_table(spark, posts.where(F.col("problem").isNull()), root, "clean_posts")
-    catalog.write_table(spark, posts.where(F.col("problem").isNotNull()), root, "quarantined_posts")
-    clean, others = (catalog.read_table(spark, root, name) for name in ("clean_posts", "quarantined_posts"))
+    clean = named_tables.write_table(spark, posts.where(F.col("problem").isNull()), store, "clean_posts")
+    others = named_tables.write_table(spark, posts.where(F.col("problem").isNotNull()), store, "quarantined_posts")
     return clean.unionByName(others)
 
 

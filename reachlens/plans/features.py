@@ -6,13 +6,12 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reachlens.functions import features as fx
 from reachlens.operators import prepare
 from reachlens.operators.quantiles import approx_group_quantiles
 from reachlens.schema import INTERACTIONS, LOG_LOG, NUMERIC_COLUMNS, ONE_HOT_SOURCES, TEXT_COLUMNS
-from reachlens.sources import catalog, tables
+from reachlens.sources import named_tables, tables
 
 IDS = ["post_id", "batch_id"]
 PROCESSED_COLUMNS = [
@@ -124,43 +123,43 @@ def processed_table(prep: prepare.Preparation, posts: DataFrame) -> DataFrame:
     return out.select(*PROCESSED_COLUMNS, *prep.one_hot_names())
 
 
-def write_processed(spark: SparkSession, prep: prepare.Preparation, posts: DataFrame, root: str, name: str) -> DataFrame:
-    """Keep the processed posts as table ``name`` below ``root``, with the fitted preparation beside it."""
-    catalog.write_table(spark, processed_table(prep, posts), root, name)
-    save_preparation(spark, prep, os.path.join(root, name, "fit", catalog.current_version(spark, root, name)))
-    return catalog.read_table(spark, root, name)
+def write_processed(spark: SparkSession, prep: prepare.Preparation, posts: DataFrame, store: str, name: str) -> DataFrame:
+    """Keep the processed posts as table ``name`` of ``store``; its property ``folder`` leads to the fitted preparation."""
+    folder = tables.fresh_dir(spark, "preparation")
+    save_preparation(spark, prep, folder)
+    return named_tables.write_table(spark, processed_table(prep, posts), store, name, folder=folder)
 
 
-def prepare_train_features(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def prepare_train_features(spark: SparkSession, tables_dir: str, store: str = named_tables.STORE) -> DataFrame:
     """Fit preparation on raw training posts and write the processed train table.
 
-    It is kept as ``train_data_processed`` below ``root`` or the shared store.
+    It is kept as ``train_data_processed`` of ``store``.
     """
     posts = tables.raw_posts(spark, tables_dir)
     prep = prepare.Preparation.fit(posts)
-    table = write_processed(spark, prep, posts, root or tables.store_dir(spark), "train_data_processed")
+    table = write_processed(spark, prep, posts, store, "train_data_processed")
     return table.select(*PROCESSED_COLUMNS)
 
 
 def prepare_test_features(
-    spark: SparkSession, tables_dir: str, refit: bool = False, root: str | None = None
+    spark: SparkSession, tables_dir: str, refit: bool = False, store: str = named_tables.STORE
 ) -> DataFrame:
     """Apply the preparation fitted on raw training posts to the new posts; write the processed test table.
 
-    It is kept as ``test_data_processed`` below ``root`` or the shared store.
+    It is kept as ``test_data_processed`` of ``store``.
     ``refit=True`` fits medians, scaler and vocabulary on the new posts
     themselves instead, which leaks test statistics into the features.
     """
     posts = tables.new_posts(spark, tables_dir)
     prep = prepare.Preparation.fit(posts if refit else tables.raw_posts(spark, tables_dir))
-    table = write_processed(spark, prep, posts, root or tables.store_dir(spark), "test_data_processed")
+    table = write_processed(spark, prep, posts, store, "test_data_processed")
     return table.select(*PROCESSED_COLUMNS)
 
 
 def write_prepared(
-    spark: SparkSession, train: DataFrame, test: DataFrame, root: str, refit_test: bool = False
+    spark: SparkSession, train: DataFrame, test: DataFrame, store: str, refit_test: bool = False
 ) -> dict[str, DataFrame]:
-    """Write ``train_data_processed`` and ``test_data_processed`` as named tables below ``root``.
+    """Write ``train_data_processed`` and ``test_data_processed`` as tables of ``store``.
 
     One preparation is fitted on the raw training posts and applied to both,
     so test features use training medians, scaler and vocabulary (values
@@ -170,11 +169,11 @@ def write_prepared(
     train_prep = prepare.Preparation.fit(train)
     test_prep = prepare.Preparation.fit(test) if refit_test else train_prep
     return {
-        "train_data_processed": write_processed(spark, train_prep, train, root, "train_data_processed"),
-        "test_data_processed": write_processed(spark, test_prep, test, root, "test_data_processed"),
+        "train_data_processed": write_processed(spark, train_prep, train, store, "train_data_processed"),
+        "test_data_processed": write_processed(spark, test_prep, test, store, "test_data_processed"),
     }
 
 
-def prepare_tables(spark: SparkSession, tables_dir: str, root: str, refit_test: bool = False) -> dict[str, DataFrame]:
+def prepare_tables(spark: SparkSession, tables_dir: str, store: str, refit_test: bool = False) -> dict[str, DataFrame]:
     """``write_prepared`` of the raw and the new posts."""
-    return write_prepared(spark, tables.raw_posts(spark, tables_dir), tables.new_posts(spark, tables_dir), root, refit_test)
+    return write_prepared(spark, tables.raw_posts(spark, tables_dir), tables.new_posts(spark, tables_dir), store, refit_test)

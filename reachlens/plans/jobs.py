@@ -15,7 +15,7 @@ from reachlens.plans import validation as validation_jobs
 from reachlens.plans.features import processed_table, save_preparation
 from reachlens.plans.splits import split_posts
 from reachlens.schema import LOG_LOG, SEGMENT, WEIGHT_COLUMNS
-from reachlens.sources import catalog, ingest, model_store, tables
+from reachlens.sources import ingest, model_store, named_tables, tables
 
 
 def prepared_training_rows(spark: SparkSession, posts: DataFrame, folder: str) -> tuple[DataFrame, prepare.Preparation]:
@@ -42,13 +42,13 @@ def train_models(
     num_trees: int = forests.NUM_TREES,
     max_depth: int = forests.MAX_DEPTH,
     min_samples: int = MIN_SAMPLES,
-    results_root: str | None = None,
+    store: str = named_tables.STORE,
 ) -> dict:
     """Fit linear and forest weights per segment on one prepared table and choose one family.
 
     The forest family wins only with a strictly higher unweighted mean R².
     Saves the chosen weights (table and headed CSV, forests when they win)
-    as ``training_results`` below ``results_root`` or ``folder``, and writes the
+    as ``training_results`` of ``store``, and writes the
     trend and insight reports to ``folder``.
     """
     rows, prep = prepared_training_rows(spark, posts, folder)
@@ -61,7 +61,7 @@ def train_models(
     rf_r2, rf_n = mean_r2(rf)
     forest_wins = rf_n > 0 and (lin_n == 0 or rf_r2 > lin_r2)
     chosen = rf if forest_wins else lin
-    version = model_store.save_run(spark, chosen, results_root or os.path.join(folder, "models"), forests=models if forest_wins else None)
+    version = model_store.save_run(spark, chosen, store, forests=models if forest_wins else None)
 
     reports = os.path.join(folder, "reports")
     flagged = trends.trending(rows.select("post_id", *SEGMENT, *LOG_LOG, "reach_log"), "reach_log")
@@ -87,14 +87,13 @@ def train_models(
     }
 
 
-def train_engagement_model(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def train_engagement_model(spark: SparkSession, tables_dir: str, store: str = named_tables.STORE) -> DataFrame:
     """Fit both families per segment on the raw training posts, choose one, save weights and reports.
 
-    The run is kept as ``training_results`` below ``root`` or the shared store.
+    The run is kept as ``training_results`` of ``store``.
     """
-    root = root or tables.store_dir(spark)
-    train_models(spark, tables.raw_posts(spark, tables_dir), tables.fresh_dir(spark, "training"), results_root=root)
-    return model_store.load_run(spark, root).weights.select(*WEIGHT_COLUMNS)
+    train_models(spark, tables.raw_posts(spark, tables_dir), tables.fresh_dir(spark, "training"), store=store)
+    return model_store.load_run(spark, store).weights.select(*WEIGHT_COLUMNS)
 
 
 SUMMARY = T.StructType(
@@ -120,23 +119,24 @@ def refresh(
     readers: dict | None = None,
     num_trees: int = forests.NUM_TREES,
     max_depth: int = forests.MAX_DEPTH,
+    store: str | None = None,
 ) -> DataFrame:
     """Scheduled refresh: land exports, split, prepare, retrain both families, choose, validate, save.
 
     Returns one summary row of the run with the validation metrics of the
     held-out part of the training posts and of the landed test posts; both
-    scored tables are written beside the run.
+    scored tables are written beside the run. Landed posts, split and weights are
+    tables of ``store``, by default a new one for each run.
     """
     folder = tables.fresh_dir(spark, "refresh")
-    landed = os.path.join(folder, "landed")
-    train_raw = ingest.ingest_exports(spark, manifest, exports_root, "train", landed, "train_data_raw", readers=readers)
-    new_raw = ingest.ingest_exports(spark, manifest, exports_root, "test", landed, "test_data_raw", readers=readers)
+    store = store or named_tables.new_store("refresh")
+    train_raw = ingest.ingest_exports(spark, manifest, exports_root, "train", store, "train_data_raw", readers=readers)
+    new_raw = ingest.ingest_exports(spark, manifest, exports_root, "test", store, "test_data_raw", readers=readers)
     labelled = split_posts(train_raw, pct, seed)
-    catalog.write_table(spark, labelled, os.path.join(folder, "tables"), "posts_split", partition_by=["split"])
-    split = catalog.read_table(spark, os.path.join(folder, "tables"), "posts_split")
+    split = spark.table(named_tables.store_rows(spark, labelled, store, "posts_split", partition_by="split"))
     train = split.where(F.col("split") == "train").drop("split")
     holdout = split.where(F.col("split") == "test").drop("split")
-    result = train_models(spark, train, folder, num_trees=num_trees, max_depth=max_depth)
+    result = train_models(spark, train, folder, num_trees=num_trees, max_depth=max_depth, store=store)
 
     def graded_on(posts: DataFrame, name: str) -> DataFrame:
         """Score the posts of known reach with the chosen model, write them, and grade the aligned predictions."""

@@ -9,7 +9,7 @@ from reachlens.functions import features as fx
 from reachlens.operators import insights, runs
 from reachlens.operators.lookup import side_by_side
 from reachlens.schema import SEGMENT, WEIGHT_COLUMNS
-from reachlens.sources import model_store, tables
+from reachlens.sources import model_store, named_tables, tables
 
 
 def _newest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,33 +112,45 @@ def run_rows(weights: DataFrame, run_id: int | None = None) -> DataFrame:
 
 
 def load_training_results(
-    spark: SparkSession, tables_dir: str, run_id: int | None = None, with_forests: bool = False
-) -> DataFrame:
+    spark: SparkSession,
+    tables_dir: str,
+    run_id: int | None = None,
+    with_forests: bool = False,
+    store: str = named_tables.STORE,
+) -> DataFrame | model_store.SavedRun:
     """The 13 result columns of one saved run, exactly as stored; an empty run is an error.
 
-    Forests are loaded only on request; the stored weights table carries none,
-    so asking for them returns the weights with forest scoring off.
+    ``with_forests`` returns a ``SavedRun`` with these weights and the forests
+    that ``save_training_results`` kept for the run in ``store``. If there are
+    none, or one can't be read, it has the weights alone.
     """
-    rows = run_rows(tables.model_weights(spark, tables_dir), run_id).select(*WEIGHT_COLUMNS)
-    if rows.isEmpty():
+    run = run_rows(tables.model_weights(spark, tables_dir), run_id)
+    first = run.select("run_id").first()
+    if first is None:
         raise ValueError(f"no saved weights for run {run_id if run_id is not None else '(newest)'}")
-    return rows
+    rows = run.select(*WEIGHT_COLUMNS)
+    if not with_forests:
+        return rows
+    return model_store.SavedRun(rows, model_store.load_forests(spark, store, model_store.run_name(first["run_id"])))
 
 
 def save_training_results(
-    spark: SparkSession, tables_dir: str, run_id: int | None = None, root: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    run_id: int | None = None,
+    store: str = named_tables.STORE,
+    forests: dict | None = None,
 ) -> DataFrame:
-    """Store one run's weights as a table and headed CSV; read the table back.
+    """Store one run's weights as a table and headed CSV, and its ``forests`` by segment if it has any; read the table back.
 
-    The save is named by its run, below ``root`` or the shared store, and
-    replaces an earlier one of the same run.
+    The save is named by its run and replaces an earlier one of the same run in
+    ``store``.
     """
     run = run_rows(tables.model_weights(spark, tables_dir), run_id)
     first = run.select("run_id").first()
-    name = f"run_{first['run_id'] if first else run_id}"
-    root = root or tables.store_dir(spark)
-    model_store.save_run(spark, run.select(*WEIGHT_COLUMNS), root, name)
-    return model_store.load_run(spark, root, name).weights
+    name = model_store.run_name(first["run_id"] if first else run_id)
+    model_store.save_run(spark, run.select(*WEIGHT_COLUMNS), store, name, forests)
+    return model_store.load_run(spark, store, name).weights
 
 
 def distinct_segments(posts: DataFrame) -> DataFrame:

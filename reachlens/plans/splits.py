@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reachlens.functions import features as fx
 from reachlens.operators import splits, trends
 from reachlens.schema import POST_COLUMNS
-from reachlens.sources import catalog, tables
+from reachlens.sources import named_tables, tables
 
 IDS = ["post_id", "batch_id"]
 
@@ -27,22 +27,19 @@ def split_posts(posts: DataFrame, pct: float = 70, seed: int = 42) -> DataFrame:
 
 
 def split_train_test(
-    spark: SparkSession, tables_dir: str, pct: float = 70, seed: int = 42, root: str | None = None
+    spark: SparkSession, tables_dir: str, pct: float = 70, seed: int = 42, store: str = named_tables.STORE
 ) -> DataFrame:
     """Shuffle the raw posts with a seed, cut them into train and test raw tables of exact sizes.
 
-    Both tables are kept below ``root`` (by default the shared store) and replace
-    those of an earlier split; the returned frame is read back from them.
+    The posts are written once, and both tables are read from there. They replace
+    those of an earlier split in ``store``.
     Rows equal in post and batch are copies, so their ids alone are shuffled.
     """
     labelled = split_posts(tables.raw_posts(spark, tables_dir), pct, seed)
-    root = root or tables.store_dir(spark)
+    rows = named_tables.store_rows(spark, labelled, store, "posts_split", partition_by="split")
     for part, name in (("train", "train_data_raw"), ("test", "test_data_raw")):
-        catalog.write_table(spark, labelled.where(F.col("split") == part).drop("split"), root, name)
-    back = catalog.read_table(spark, root, "train_data_raw").withColumn("split", F.lit("train")).unionByName(
-        catalog.read_table(spark, root, "test_data_raw").withColumn("split", F.lit("test"))
-    )
-    return back.select(*POST_COLUMNS, "split")
+        named_tables.publish(spark, store, name, f"SELECT {', '.join(POST_COLUMNS)} FROM {rows} WHERE split = '{part}'")
+    return spark.table(rows).select(*POST_COLUMNS, "split")
 
 
 def trending_labels(posts: DataFrame) -> DataFrame:

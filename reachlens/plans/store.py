@@ -16,38 +16,30 @@ from reachlens.operators.segments import linear_weights
 from reachlens.plans.features import prepare_tables, write_prepared
 from reachlens.plans.tables import sql_over
 from reachlens.plans.validation import flagged_aligned, grade_table
-from reachlens.schema import LOG_LOG, POSTS, SEGMENT
-from reachlens.sources import catalog, model_store, tables
+from reachlens.schema import LOG_LOG, SEGMENT
+from reachlens.sources import model_store, named_tables, tables
 
-RESULTS = "training_results"
-#: Tables that can have been landed from no files, and so need a schema to be read.
-SCHEMAS = {"train_data_raw": POSTS, "test_data_raw": POSTS}
 
-
-def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return catalog.read_table(spark, root, name, SCHEMAS.get(name))
-
-
-def prepare_and_train(spark: SparkSession, root: str) -> None:
+def prepare_and_train(spark: SparkSession, store: str) -> None:
     """Write the processed tables of the stored raw ones, and save linear weights fitted on the processed training posts."""
-    write_prepared(spark, stored_table(spark, root, "train_data_raw"), stored_table(spark, root, "test_data_raw"), root)
-    train_stored(spark, root)
+    write_prepared(spark, named_tables.read_table(spark, store, "train_data_raw"), named_tables.read_table(spark, store, "test_data_raw"), store)
+    train_stored(spark, store)
 
 
-def train_stored(spark: SparkSession, root: str) -> None:
+def train_stored(spark: SparkSession, store: str) -> None:
     """Save the segment weights of the processed training posts as ``training_results``."""
-    model_store.save_run(spark, linear_weights(stored_table(spark, root, "train_data_processed")), root, RESULTS)
+    model_store.save_run(spark, linear_weights(named_tables.read_table(spark, store, "train_data_processed")), store)
 
 
-def stored_tables(spark: SparkSession, root: str) -> DataFrame:
+def stored_tables(spark: SparkSession, store: str) -> DataFrame:
     """The tables that the store holds, with their rows."""
-    rows = [(name, stored_table(spark, root, name).count()) for name in catalog.table_names(spark, root)]
+    rows = [(name, named_tables.read_table(spark, store, name).count()) for name in named_tables.table_names(spark, store)]
     return spark.createDataFrame(rows, "table_name string, n_rows long")
 
 
-def query_store(spark: SparkSession, root: str, sql: str) -> DataFrame:
+def query_store(spark: SparkSession, store: str, sql: str) -> DataFrame:
     """Run caller SQL (Spark SQL) over all tables of the store."""
-    return sql_over(spark, sql, {name: stored_table(spark, root, name) for name in catalog.table_names(spark, root)})
+    return sql_over(spark, sql, {name: named_tables.read_table(spark, store, name) for name in named_tables.table_names(spark, store)})
 
 
 #: The test posts' segments with the weights that training gave them.
@@ -62,19 +54,19 @@ LEFT JOIN training_results USING (platform, post_type)
 """
 
 
-def validate_stored(spark: SparkSession, root: str) -> DataFrame:
+def validate_stored(spark: SparkSession, store: str) -> DataFrame:
     """One row that grades the saved weights on the processed test posts.
 
     Features are clamped to their range in training. Posts of a segment without
     weights are predicted as 0.0; posts with an undefined feature or reach are
     left out.
     """
-    weights = model_store.load_run(spark, root, RESULTS).weights
+    weights = model_store.load_run(spark, store).weights
     coefficients = weights.select(
         *SEGMENT, F.col("alpha_raw").alias("alpha"), F.col("beta_raw").alias("beta"), F.col("gamma_raw").alias("gamma"), "intercept"
     )
-    ranges = scoring.training_ranges(stored_table(spark, root, "train_data_processed"))
-    test = stored_table(spark, root, "test_data_processed").select(*SEGMENT, *LOG_LOG, F.col("reach_log").alias("actual"))
+    ranges = scoring.training_ranges(named_tables.read_table(spark, store, "train_data_processed"))
+    test = named_tables.read_table(spark, store, "test_data_processed").select(*SEGMENT, *LOG_LOG, F.col("reach_log").alias("actual"))
     clipped = scoring.clip_to_ranges(test, ranges)
     scored = clipped.join(bounded_lookup(coefficients), SEGMENT, "left").select(
         *SEGMENT,
@@ -95,9 +87,8 @@ def validate_stored(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def train_and_validate(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def train_and_validate(spark: SparkSession, tables_dir: str, store: str = named_tables.STORE) -> DataFrame:
     """Prepare the delivered posts, train on the stored table, save the weights and validate them as read back."""
-    root = root or tables.store_dir(spark)
-    prepare_tables(spark, tables_dir, root)
-    train_stored(spark, root)
-    return validate_stored(spark, root)
+    prepare_tables(spark, tables_dir, store)
+    train_stored(spark, store)
+    return validate_stored(spark, store)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reachlens.operators.merge import merge_batch
 from reachlens.schema import POST_COLUMNS
-from reachlens.sources import catalog, tables
+from reachlens.sources import named_tables, tables
 
 CURRENT_POSTS = "current_posts"
 POST_TABLES = ("raw_posts", "new_posts", "load_batches", "model_weights")
@@ -43,19 +43,18 @@ def delivered_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.raw_posts(spark, tables_dir).unionByName(tables.new_posts(spark, tables_dir))
 
 
-def merge_into_current(spark: SparkSession, posts: DataFrame, root: str) -> DataFrame:
-    """Upsert delivered posts into table ``current_posts`` below ``root``, which keeps each post at its latest version.
+def merge_into_current(spark: SparkSession, posts: DataFrame, store: str) -> DataFrame:
+    """Upsert delivered posts into table ``current_posts`` of ``store``, which keeps each post at its latest version.
 
     Merging the same posts again, or exports in another order, gives the same table.
     """
-    current = catalog.read_table(spark, root, CURRENT_POSTS) if catalog.table_exists(spark, root, CURRENT_POSTS) else None
-    catalog.write_table(spark, merge_batch(current, posts), root, CURRENT_POSTS)
-    return catalog.read_table(spark, root, CURRENT_POSTS).select(*POST_COLUMNS)
+    current = named_tables.read_table(spark, store, CURRENT_POSTS) if named_tables.table_exists(spark, store, CURRENT_POSTS) else None
+    return named_tables.write_table(spark, merge_batch(current, posts), store, CURRENT_POSTS).select(*POST_COLUMNS)
 
 
-def merge_latest_posts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Every delivered export merged into one current-posts table, below ``root`` or in a new folder."""
-    return merge_into_current(spark, delivered_posts(spark, tables_dir), root or tables.fresh_dir(spark, "merge"))
+def merge_latest_posts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Every delivered export merged into one current-posts table, of ``store`` or of a new one."""
+    return merge_into_current(spark, delivered_posts(spark, tables_dir), store or named_tables.new_store("merge"))
 
 
 def sql_over(spark: SparkSession, sql: str, frames: dict[str, DataFrame]) -> DataFrame:

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions import features as fx
-from pyspark.sql import Window
-
-from reachlens.operators import runs, scoring, trends, validation
+from reachlens.operators import forests, runs, scoring, trends, validation
 from reachlens.operators.lookup import bounded_lookup, one_row, side_by_side
 from reachlens.operators.quantiles import approx_group_quantiles, group_quantiles
+from reachlens.plans.forest_inputs import with_forest_features
 from reachlens.schema import LOG_LOG, SEGMENT
-from reachlens.sources import tables
+from reachlens.sources import model_store, named_tables, tables
 
 IDS = ["post_id", "batch_id"]
 
@@ -217,6 +216,7 @@ def validate_engagement_model(
     clip_outliers: bool = True,
     model_type: str | None = None,
     metric_col: str | None = None,
+    store: str = named_tables.STORE,
 ) -> DataFrame:
     """Validate the newest saved run on the new posts in one summary row.
 
@@ -224,16 +224,26 @@ def validate_engagement_model(
     predictions aligned to scale, regression metrics, trend metrics and grades.
     Predictions are measured against the target the run was trained on
     (``metric_col`` overrides it, e.g. ``"reach_log"``); ``model_type``
-    restricts the choice of run to one family. The scored table is written
-    once and every metric reads it back, which also cuts the lineage.
+    restricts the choice of run to one family. A forest run predicts with the
+    forests that ``save_training_results`` kept for it in ``store``; only if there
+    are none, its importances are applied like coefficients. The scored table is
+    written once and every metric reads it back, which also cuts the lineage.
     """
     weights = tables.model_weights(spark, tables_dir)
     run = runs.latest_run(weights, model_type)
-    trained_on = one_row(run.agg(F.max("target_col").alias("t")))["t"] or "reach_log"
+    about_run = one_row(run.agg(F.max("target_col").alias("target"), F.max("run_id").alias("id"), F.max("model_type").alias("family")))
+    trained_on = about_run["target"] or "reach_log"
+    models = model_store.load_forests(spark, store, model_store.run_name(about_run["id"])) if about_run["family"] == "rf" else {}
     target = metric_col or trained_on
     actual = fx.engagement_rate() if target == "engagement_rate" else fx.log_target("reach")
     posts = tables.new_posts(spark, tables_dir).where(F.col("reach").isNotNull())
-    if clip_outliers:
+    if models:
+        feats = with_forest_features(spark, tables_dir, posts).withColumn("n_clipped", F.lit(0))
+        if clip_outliers:
+            feats = scoring.clip_to_ranges(feats, _train_ranges(spark, tables_dir))
+        scored = forests.score_all(feats, models, out="predicted").withColumn("actual", actual)
+        scored = scored.select(*IDS, *SEGMENT, "actual", "predicted", "n_clipped", F.col("by_forest").alias("matched"))
+    elif clip_outliers:
         feats = scoring.with_log_features(posts)
         clipped = scoring.clip_to_ranges(feats, _train_ranges(spark, tables_dir))
         lookup = runs.unique_segments(runs.scoring_lookup(run)).drop("model_type").withColumn("_hit", F.lit(True))

@@ -1 +1 @@
-"""Table scans, export ingest, model storage and the synthetic posts generator."""
+"""Table scans, named tables, export ingest and model storage."""

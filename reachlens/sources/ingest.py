@@ -1,25 +1,21 @@
 """Landing delivered post export files as the train or test raw table.
 
 The manifest (``load_batches``) lists every delivered file with its format.
-Files are read in chunks with the declared schema (one Spark read per format
-and chunk, so thousands of small files become one job, not thousands), and
-each chunk is written to its own folder. A ledger records every committed
-chunk and its batches. The table is published once all listed files have
-landed, so readers never see part of a load. A run that stops midway resumes
-from the ledger, a complete load run again lands nothing, and a chunk that was
-written but not yet recorded is simply written again under a new name, so
-nothing is ever deleted or landed twice.
+Files are read in chunks with the declared schema, one Spark read per format, so
+thousands of small files become one job. Each file becomes a partition of a
+table that belongs to just this list of files. Once all have landed, the raw
+table is pointed to it, so readers never see part of a load. A load that was
+stopped goes on with the files that have no partition yet, and a complete one
+run again has nothing left to do.
 
 The manifest is streamed to the driver with ``toLocalIterator``, so the driver
-holds a few chunks of file names at a time, never the whole manifest.
+holds a chunk of file names at a time, never the whole manifest.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachlens.schema import POSTS
-from reachlens.sources import catalog
-from reachlens.sources.tables import if_written
+from reachlens.sources.delivered_files import read_workbooks
+from reachlens.sources.named_tables import Deliveries, publish
 
 # Reads one delivered file group: (spark, paths, sheet name or None, schema) -> DataFrame.
 Reader = Callable[[SparkSession, list[str], "str | None", T.StructType], DataFrame]
@@ -45,15 +41,6 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-LEDGER = T.StructType(
-    [
-        T.StructField("load", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("batch_ids", T.ArrayType(T.LongType())),
-    ]
-)
-
-
 def read_csv(spark: SparkSession, paths: list[str], sheet: str | None, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
 
@@ -62,21 +49,7 @@ def read_parquet(spark: SparkSession, paths: list[str], sheet: str | None, schem
     return spark.read.schema(schema).parquet(*paths)
 
 
-def read_unsupported(spark: SparkSession, paths: list[str], sheet: str | None, schema: T.StructType) -> DataFrame:
-    raise RuntimeError(
-        "no reader for this export format is configured; pass readers={format: fn} to ingest_exports"
-    )
-
-
-DEFAULT_READERS: dict[str, Reader] = {"csv": read_csv, "parquet": read_parquet, "xlsx": read_unsupported}
-
-
-def read_ledger(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The chunks that the newest load of table ``name`` has landed, complete or not."""
-    ledger = if_written(lambda: spark.read.schema(LEDGER).json(os.path.join(root, name, "_landed", "*")))
-    if ledger is None:
-        return spark.createDataFrame([], LEDGER)
-    return ledger.where(F.col("load") == ledger.agg(F.max("load")).first()[0])
+DEFAULT_READERS: dict[str, Reader] = {"csv": read_csv, "parquet": read_parquet, "xlsx": read_workbooks}
 
 
 def _chunks(rows: Iterable, size: int) -> Iterator[list]:
@@ -90,51 +63,29 @@ def ingest_exports(
     manifest: DataFrame,
     exports_root: str,
     source: str,
-    target_root: str,
+    store: str,
     name: str,
     readers: dict[str, Reader] | None = None,
     files_per_chunk: int = 500,
     schema: T.StructType = POSTS,
-    parallelism: int = 4,
 ) -> DataFrame:
-    """Land every file the manifest lists for ``source`` ('train' or 'test') into table ``name``.
+    """Land every file the manifest lists for ``source`` ('train' or 'test') as table ``name`` of ``store``.
 
     Rows are landed unchanged (no cleaning, no dedupe). A listed file that is
-    missing or unreadable fails the read (Spark raises on a missing path, and
-    CSV is read in FAILFAST mode), and the table stays as it was. Up to
-    ``parallelism`` chunks are landed at once. Returns the landed table.
+    missing or unreadable fails the load, and the table stays as it was. Each
+    file holds the rows of its own ``batch_id``. Returns the landed table.
     """
     readers = {**DEFAULT_READERS, **(readers or {})}
     listed = manifest.where(F.col("data_source") == source).select("batch_id", "source_file", "file_format", "sheet_name")
-    ledger = read_ledger(spark, target_root, name)
-    landed = ledger.select("load", F.explode("batch_ids").alias("batch_id"))
-    first = landed.first()
-    if first is None or not landed.join(listed, "batch_id", "left_anti").isEmpty():
-        load, landed = catalog.new_version(), landed.limit(0)  # nothing to go on from, or batches no longer listed
-    else:
-        load = first["load"]
-
-    def land(rows: list) -> None:
-        fmt, sheet = rows[0]["file_format"], rows[0]["sheet_name"]
-        if fmt not in readers:
-            raise ValueError(f"unknown export format {fmt}")
-        paths = [os.path.join(exports_root, r["source_file"]) for r in rows]
-        chunk = f"{fmt}-{rows[0]['batch_id']}-{uuid.uuid4().hex[:8]}"
-        out = os.path.join(catalog.version_path(target_root, name, load), chunk)
-        posts = readers[fmt](spark, paths, sheet, schema).select(*[f.name for f in schema.fields])
-        posts.write.mode("errorifexists").parquet(out)
-        record = spark.createDataFrame([(load, out, [r["batch_id"] for r in rows])], LEDGER)
-        record.coalesce(1).write.mode("errorifexists").json(os.path.join(target_root, name, "_landed", chunk))
-
-    todo = listed.join(landed, "batch_id", "left_anti").orderBy("file_format", "sheet_name", "batch_id")
-    with ThreadPoolExecutor(parallelism) as pool:
-        for rows in _chunks(todo.toLocalIterator(), files_per_chunk * parallelism):
-            alike: dict[tuple, list] = {}
-            for row in rows:
-                alike.setdefault((row["file_format"], row["sheet_name"]), []).append(row)
-            list(pool.map(land, [chunk for group in alike.values() for chunk in _chunks(group, files_per_chunk)]))
-    own = read_ledger(spark, target_root, name).where(F.col("load") == load)
-    paths = sorted(r["path"] for r in own.select("path").collect())
-    if catalog.published_paths(spark, target_root, name) != paths:
-        catalog.publish(spark, target_root, name, load, paths)
-    return catalog.read_table(spark, target_root, name, schema)
+    files = listed.agg(F.coalesce(F.sum(F.xxhash64(*listed.columns).cast("decimal(38,0)")), F.lit(0))).first()[0]
+    landing = Deliveries(spark, store, f"{name}_of_{int(files) & (1 << 64) - 1:016x}", schema)
+    todo = listed.join(landing.rows().select("batch_id").distinct(), "batch_id", "left_anti")
+    for rows in _chunks(todo.orderBy("file_format", "sheet_name", "batch_id").toLocalIterator(), files_per_chunk):
+        alike: dict[tuple, list[str]] = {}
+        for row in rows:
+            alike.setdefault((row["file_format"], row["sheet_name"]), []).append(os.path.join(exports_root, row["source_file"]))
+        for (file_format, sheet), paths in alike.items():
+            if file_format not in readers:
+                raise ValueError(f"unknown export format {file_format}")
+            landing.put(readers[file_format](spark, paths, sheet, schema))
+    return publish(spark, store, name, f"SELECT {', '.join(schema.names)} FROM {landing.name}")

@@ -1,28 +1,25 @@
-"""Saving and loading trained weights and segment forests.
-
-A save never overwrites or deletes: each one goes to a new version folder
-holding the weights as Parquet and as headed CSV, one folder per segment
-forest, and a manifest naming the forests. A manifest record is appended last,
-so a save interrupted midway is invisible, and a later save of a linear run
-points at a version without forests, leaving none of an earlier save in use.
-The weights can also be read as a stored table.
+"""Saving and loading trained weights, segment forests and other fitted models.
+
+The weights are a named table. Its property ``folder`` leads to what belongs to
+the same save: a headed CSV copy and the forests. The table is published last,
+so an interrupted save is invisible, and a later save of a linear run leads to
+a folder without forests, leaving none of an earlier save in use.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reachlens.schema import WEIGHTS
-from reachlens.sources import catalog
-from reachlens.sources.tables import if_written
+from reachlens.schema import SEGMENT, WEIGHTS
+from reachlens.sources import named_tables
+from reachlens.sources.tables import fresh_dir
 
+RESULTS = "training_results"
 #: Keep outer white space, and tell empty text from null, so that a CSV copy reads back unchanged.
 CSV_OPTIONS = {
     "header": True,
@@ -33,96 +30,71 @@ CSV_OPTIONS = {
     "quoteAll": True,
 }
 
-MANIFEST = T.StructType(
-    [
-        T.StructField("name", T.StringType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("saved_at", T.TimestampNTZType()),
-        T.StructField("forests", T.ArrayType(T.StructType([
-            T.StructField("platform", T.StringType()),
-            T.StructField("post_type", T.StringType()),
-            T.StructField("path", T.StringType()),
-        ]))),
-    ]
-)
-
 
 @dataclass
 class SavedRun:
+    """A run's weights, and its forests by segment if it has any."""
+
     weights: DataFrame
     forests: dict = field(default_factory=dict)
-    version: str | None = None
+
+
+def run_name(run_id: int | None) -> str:
+    """The name under which a numbered run is kept."""
+    return f"run_{run_id}"
 
 
 def save_run(
-    spark: SparkSession, weights: DataFrame, base_dir: str, name: str = "training_results", forests: dict | None = None
+    spark: SparkSession, weights: DataFrame, store: str = named_tables.STORE, name: str = RESULTS, forests: dict | None = None
 ) -> str:
-    """Store a weights table (Parquet and headed CSV) and its forests; returns the version folder."""
-    version = catalog.new_version()
-    folder = os.path.join(base_dir, name, "versions", version)
+    """Keep a weights table, a headed CSV copy and the run's forests; returns the folder of the last two."""
+    folder = fresh_dir(spark, "runs")
     w = weights.select(*[F.col(f.name).cast(f.dataType) for f in WEIGHTS.fields])
-    w.write.mode("errorifexists").parquet(os.path.join(folder, "weights"))
-    w.write.mode("errorifexists").options(**CSV_OPTIONS).csv(os.path.join(folder, "weights_csv"))
-    entries = [
-        (*segment, os.path.join(folder, "forests", f"segment-{i:05d}")) for i, segment in enumerate(sorted(forests or {}))
-    ]
-    with ThreadPoolExecutor(max_workers=8) as pool:  # each save is a small job of its own
-        list(pool.map(lambda entry: forests[entry[:2]].write().save(entry[2]), entries))
-    record = [(name, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), entries)]
-    spark.createDataFrame(record, MANIFEST).coalesce(1).write.mode("errorifexists").json(
-        os.path.join(base_dir, name, "manifest", version)
-    )
-    catalog.publish(spark, base_dir, name, version, [os.path.join(folder, "weights")])
+    w.write.options(**CSV_OPTIONS).csv(os.path.join(folder, "weights_csv"))
+    if forests:
+        entries = [(*segment, os.path.join(folder, "forests", f"segment-{i:05d}")) for i, segment in enumerate(sorted(forests))]
+        with ThreadPoolExecutor(max_workers=8) as pool:  # each save is a small job of its own
+            list(pool.map(lambda entry: forests[entry[:2]].write().save(entry[2]), entries))
+        listed = spark.createDataFrame(entries, "platform string, post_type string, path string")
+        listed.coalesce(1).write.parquet(os.path.join(folder, "segments"))
+    named_tables.write_table(spark, w, store, name, folder=folder, forests=str(len(forests or {})))
     return folder
 
 
-def _model_folder(base_dir: str, name: str, version: str) -> str:
-    return os.path.join(base_dir, name, "models", version)
+def load_forests(spark: SparkSession, store: str, name: str) -> dict:
+    """The forests of a saved run by segment; none if the run has none or one of them can't be read."""
+    from pyspark.ml.regression import RandomForestRegressionModel
 
-
-def save_model(spark: SparkSession, model, about: DataFrame, base_dir: str, name: str) -> None:
-    """Store a fitted Spark ML model, and ``about``, which describes it, as table ``name``."""
-    version = catalog.new_version()
-    model.write().save(_model_folder(base_dir, name, version))
-    table = catalog.version_path(base_dir, name, version)
-    about.write.mode("errorifexists").parquet(table)
-    catalog.publish(spark, base_dir, name, version, [table])
-
-
-def model_path(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Where the newest model saved as ``name`` lies."""
-    version = catalog.current_version(spark, base_dir, name)
-    if version is None:
-        raise FileNotFoundError(f"no model named {name} under {base_dir}")
-    return _model_folder(base_dir, name, version)
-
-
-def _latest_manifest(spark: SparkSession, base_dir: str, name: str):
-    path = os.path.join(base_dir, name, "manifest")
-    manifests = if_written(lambda: spark.read.schema(MANIFEST).json(os.path.join(path, "*")))
-    row = None if manifests is None else manifests.orderBy(F.col("version").desc()).first()
-    if row is None:
-        raise FileNotFoundError(f"no saved results named {name} under {base_dir}")
-    return row
+    if named_tables.table_property(spark, store, name, "forests") in (None, "0"):
+        return {}
+    try:
+        listed = spark.read.parquet(os.path.join(named_tables.table_property(spark, store, name, "folder"), "segments")).collect()
+        return {tuple(r[c] for c in SEGMENT): RandomForestRegressionModel.load(r["path"]) for r in listed}
+    except Exception:  # whatever is wrong with them, the weights can still be used
+        return {}
 
 
 def load_run(
-    spark: SparkSession, base_dir: str, name: str = "training_results", from_csv: bool = False, load_forests: bool = False
+    spark: SparkSession, store: str = named_tables.STORE, name: str = RESULTS, from_csv: bool = False, with_forests: bool = False
 ) -> SavedRun:
     """Weights of the newest save; forests only on request, and weights only if they are unreadable."""
-    row = _latest_manifest(spark, base_dir, name)
-    folder = os.path.join(base_dir, name, "versions", row["version"])
+    weights = named_tables.read_table(spark, store, name)
     if from_csv:
+        folder = named_tables.table_property(spark, store, name, "folder")
         weights = spark.read.schema(WEIGHTS).options(**CSV_OPTIONS).csv(os.path.join(folder, "weights_csv"))
-    else:
-        weights = spark.read.schema(WEIGHTS).parquet(os.path.join(folder, "weights"))
-    forests = {}
-    if load_forests:
-        from pyspark.ml.regression import RandomForestRegressionModel
-
-        try:
-            for entry in row["forests"] or []:
-                forests[(entry["platform"], entry["post_type"])] = RandomForestRegressionModel.load(entry["path"])
-        except Exception:
-            forests = {}
-    return SavedRun(weights, forests, row["version"])
+    return SavedRun(weights, load_forests(spark, store, name) if with_forests else {})
+
+
+def save_model(spark: SparkSession, model, about: DataFrame, store: str, name: str) -> None:
+    """Keep a fitted Spark ML model, and ``about``, which describes it, as table ``name``."""
+    folder = fresh_dir(spark, "models")
+    model.write().save(folder)
+    named_tables.write_table(spark, about, store, name, folder=folder)
+
+
+def model_path(spark: SparkSession, store: str, name: str) -> str:
+    """Where the newest model saved as ``name`` lies."""
+    folder = named_tables.table_property(spark, store, name, "folder")
+    if folder is None:
+        raise FileNotFoundError(f"no model named {name} in store {store}")
+    return folder

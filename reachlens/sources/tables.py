@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reachlens.schema import TABLE_SCHEMAS
@@ -44,20 +42,6 @@ def load_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "load_batches")
 
 
-def if_written(df: Callable[[], DataFrame]) -> DataFrame | None:
-    """What ``df`` reads, or None if nothing has been written there yet.
-
-    Any other failure, such as storage that doesn't answer, is raised: taken
-    for an empty table, it would lose or repeat rows.
-    """
-    try:
-        return df()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -82,11 +66,6 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
-def store_dir(spark: SparkSession) -> str:
-    """The folder where jobs keep their result tables and models by name, for later jobs to find."""
-    return os.path.join(work_root(spark), "reachlens", "store")
-
-
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the work root for one run of a job."""
     return os.path.join(work_root(spark), "reachlens", purpose, uuid.uuid4().hex)

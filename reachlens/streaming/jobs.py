@@ -2,57 +2,62 @@
 
 The source is Spark's file stream: new Parquet files in the folder are taken
 oldest first (by modification time, which is delivery order), a bounded number
-per micro-batch. Every job keeps its progress in a checkpoint below
-``spark.checkpoint.dir``; a stopped job started again with the same
-checkpoint resumes where it stopped.
-
-Sinks are ``foreachBatch`` writers that are idempotent per micro-batch id:
-each micro-batch writes a folder of its own and then records it in a ledger,
-and a micro-batch that Spark re-runs after a failure finds its ledger entry
-and writes nothing again. Nothing is deleted; an output folder left
-unrecorded by a crash is ignored by readers.
-
-A micro-batch only adds its own rows. Tables that combine rows of many
-micro-batches are merged when read, and now and then written merged, so that
-reading doesn't get slower as the stream goes on.
+per micro-batch. A stopped job started again with the same checkpoint resumes
+where it stopped.
+
+What a job keeps of a file is a partition of its own, and a file that has one is
+left out when it is read again. So neither a repeated micro-batch nor a new
+checkpoint changes a table, and results equal those of a batch job over all files.
+
+Micro-batches only add their own files. What combines the rows of many
+files, such as thresholds and weights, is worked out from small tables of
+counts and sums when it is read, and so is always current.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from reachlens.functions import features as fx
 from reachlens.operators import trends
+from reachlens.operators.least_squares import group_moments, merge_moments, solve_moments
 from reachlens.operators.lookup import bounded_lookup
-from reachlens.operators.quantiles import group_quantiles
-from reachlens.operators.least_squares import group_moments, solve_moments
 from reachlens.operators.merge import latest_versions
-from reachlens.operators.segments import model_rows, with_normalized
-from reachlens.schema import LOG_LOG, POST_COLUMNS, POSTS, SEGMENT
-from reachlens.sources.tables import if_written
+from reachlens.operators.quantiles import group_quantiles
+from reachlens.operators.segments import MIN_SAMPLES, model_rows, with_normalized
+from reachlens.schema import LOG_LOG, POSTS, SEGMENT
+from reachlens.sources.named_tables import Deliveries
 
-LEDGER = T.StructType(
+#: Export files in a micro-batch at most, about 2,000 posts each.
+FILES_PER_TRIGGER = 100
+
+FILE = T.StructField("file", T.StringType())
+_PART = ["file", *SEGMENT]
+_KEYS = [FILE, *[POSTS[c] for c in SEGMENT]]
+LANDED = T.StructType([*POSTS.fields, FILE])
+MOMENTS = T.StructType(
     [
-        T.StructField("batch", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("exports", T.ArrayType(T.LongType())),
+        *_KEYS,
+        T.StructField("n", T.LongType()),
+        *[T.StructField(f"m_{i}", T.DoubleType()) for i in (0, 1, 2, "y")],
+        *[T.StructField(f"s_{i}_{j}", T.DoubleType()) for i, j in itertools.combinations_with_replacement(range(3), 2)],
+        *[T.StructField(f"c_{i}", T.DoubleType()) for i in range(3)],
+        T.StructField("v_y", T.DoubleType()),
     ]
 )
-#: Export files in a micro-batch at most, about 2,000 posts each.
-FILES_PER_TRIGGER = 100
-#: Micro-batches after which the parts of a table are written merged.
-MERGE_EVERY = 100
+REACH_LOG = T.StructField("reach_log", T.DoubleType())
+REACHES = T.StructType([POSTS["post_id"], POSTS["batch_id"], *_KEYS, REACH_LOG])
+COUNTS = T.StructType([*_KEYS, REACH_LOG, T.StructField("n", T.LongType())])
 
 
 def post_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """The export files of ``source_dir`` as a stream of post rows, oldest file first."""
+    """The export files of ``source_dir`` as a stream of post rows with the name of their ``file``, oldest file first."""
     return (
         spark.readStream.schema(POSTS)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -60,221 +65,107 @@ def post_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = F
         # By default a file a week older than the newest one seen would be passed over.
         .option("maxFileAge", "36500d")
         .parquet(source_dir)
+        .select("*", F.col("_metadata.file_name").alias("file"))
     )
 
 
-class Ledger:
-    """Records which output folders each micro-batch committed, per output kind."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def _path(self) -> str:
-        return os.path.join(self.root, "_ledger")
-
-    def entries(self, kind: str | None = None) -> DataFrame:
-        df = if_written(lambda: self.spark.read.schema(LEDGER).json(os.path.join(self._path(), "*")))
-        df = self.spark.createDataFrame([], LEDGER) if df is None else df
-        return df if kind is None else df.where(F.col("kind") == kind)
-
-    def done(self, batch: int, kind: str) -> bool:
-        return self.entries(kind).where(F.col("batch") == batch).limit(1).count() > 0
-
-    def paths(self, kind: str) -> list[str]:
-        return [r["path"] for r in self.entries(kind).orderBy("batch").select("path").collect()]
-
-    def latest(self, kind: str) -> str | None:
-        row = self.entries(kind).orderBy(F.col("batch").desc()).select("path").first()
-        return None if row is None else row["path"]
-
-    def write(self, df: DataFrame, batch: int, kind: str, exports: list[int] | None = None) -> str | None:
-        """Write ``df`` as this micro-batch's ``kind`` output unless it is already recorded.
-
-        ``exports`` lists the export files whose rows it holds, for later lookup.
-        """
-        if self.done(batch, kind):
-            return None
-        path = os.path.join(self.root, kind, f"batch={batch}-{uuid.uuid4().hex[:8]}")
-        df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(batch, kind, path, exports)], LEDGER)
-        record.coalesce(1).write.mode("errorifexists").json(os.path.join(self._path(), f"{kind}-{batch}-{uuid.uuid4().hex[:8]}"))
-        return path
-
-    def parts(self, kind: str, schema: T.StructType) -> DataFrame:
-        """All rows of a table that ``add_part`` keeps, to be merged by the reader."""
-        merged = self.entries(f"{kind}_merged").orderBy(F.col("batch").desc()).first()
-        newer = self.entries(kind).where(F.col("batch") > (merged["batch"] if merged else -1))
-        paths = [r["path"] for r in newer.select("path").collect()]
-        return _read_all(self.spark, paths + ([merged["path"]] if merged else []), schema)
-
-    def add_part(
-        self, df: DataFrame, batch: int, kind: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], merge_every: int
-    ) -> None:
-        """Write ``df`` as a part of table ``kind``, and every ``merge_every`` micro-batches all parts merged."""
-        self.write(df, batch, kind)
-        if (batch + 1) % merge_every == 0:
-            self.write(merge(self.parts(kind, schema)), batch, f"{kind}_merged")
-
-
-def _read_all(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+def _land(
+    spark: SparkSession,
+    source_dir: str,
+    checkpoint: str,
+    kept: dict[Deliveries, Callable[[DataFrame], DataFrame]],
+    once: bool,
+    files_per_trigger: int,
+) -> StreamingQuery:
+    """Add to each table in ``kept`` what its function makes of the arriving files."""
 
+    def add(batch: DataFrame, _: int) -> None:
+        for table, rows in kept.items():
+            table.add(rows(batch))
 
-def _run(query_writer, checkpoint: str, trigger_once: bool):
-    writer = query_writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="30 seconds")
-    q = writer.start()
-    if trigger_once:
-        q.awaitTermination()
-    return q
+    writer = post_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")).start()
+    if once:
+        query.awaitTermination()
+    return query
 
 
-def ingest_stream(spark: SparkSession, source_dir: str, sink_root: str, trigger_once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER):
-    """Append each arriving batch to the train raw table, each (post, batch) once.
+def _posts(spark: SparkSession, store: str) -> Deliveries:
+    return Deliveries(spark, store, "streamed_posts", LANDED, "file")
 
-    Copies inside a micro-batch are dropped; copies of a (post, batch) already
-    landed are removed by an anti-join against the landed rows of the same
-    export files. The ledger tells which folders hold these, usually none.
-    """
-    ledger = Ledger(spark, sink_root)
 
-    def land(batch: DataFrame, batch_id: int):
-        rows = batch.select(*POST_COLUMNS).dropDuplicates(["post_id", "batch_id"])
-        ids = [r["batch_id"] for r in rows.select("batch_id").distinct().collect()]
-        same = ledger.entries("rows").where(F.arrays_overlap("exports", F.array(*map(F.lit, ids)).cast("array<long>")))
-        paths = [r["path"] for r in same.select("path").collect()]
-        if paths:
-            landed = _read_all(spark, paths, POSTS).where(F.col("batch_id").isin(ids)).select("post_id", "batch_id")
-            rows = rows.join(landed, ["post_id", "batch_id"], "left_anti").select(*POST_COLUMNS)
-        ledger.write(rows, batch_id, "rows", ids)
+def ingest_stream(
+    spark: SparkSession, source_dir: str, store: str, checkpoint: str, once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
+) -> StreamingQuery:
+    """Land arriving exports, each post of an export once. ``once`` ends the stream when all present files are read."""
+    landed, version = _posts(spark, store), ["post_id", "batch_id"]
 
-    stream = post_stream(spark, source_dir, files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(land), os.path.join(sink_root, "_checkpoint"), trigger_once)
+    def new(batch: DataFrame) -> DataFrame:
+        # Of copies in several files, always the same one is taken, whatever has been landed before an interruption.
+        rows = batch.groupBy(*version).agg(F.min_by(F.struct(*LANDED.names), "file").alias("row")).select("row.*")
+        exports = [r["batch_id"] for r in batch.select("batch_id").distinct().collect()]
+        return rows.join(landed.rows().where(F.col("batch_id").isin(exports)).select(*version), version, "left_anti")
 
+    return _land(spark, source_dir, checkpoint, {landed: new}, once, files_per_trigger)
 
-def ingested_table(spark: SparkSession, sink_root: str) -> DataFrame:
-    return _read_all(spark, Ledger(spark, sink_root).paths("rows"), POSTS)
 
+def ingested_posts(spark: SparkSession, store: str) -> DataFrame:
+    """Every version of every post that ``ingest_stream`` has landed."""
+    return _posts(spark, store).rows().drop("file")
 
-def latest_stream(
-    spark: SparkSession,
-    source_dir: str,
-    sink_root: str,
-    trigger_once: bool = True,
-    files_per_trigger: int = FILES_PER_TRIGGER,
-    merge_every: int = MERGE_EVERY,
-):
-    """Upsert each arriving batch into a current-posts table keyed by post_id.
-
-    A micro-batch adds the latest version that it has of each post; the latest
-    of all is chosen on reading.
-    """
-    ledger = Ledger(spark, sink_root)
 
-    def upsert(batch: DataFrame, batch_id: int):
-        rows = latest_versions(batch.select(*POST_COLUMNS))
-        ledger.add_part(rows, batch_id, "versions", POSTS, latest_versions, merge_every)
+def current_posts(spark: SparkSession, store: str) -> DataFrame:
+    """The latest version of every post that ``ingest_stream`` has landed, in whatever order they came."""
+    return latest_versions(ingested_posts(spark, store))
 
-    stream = post_stream(spark, source_dir, files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(upsert), os.path.join(sink_root, "_checkpoint"), trigger_once)
 
+def _moments(spark: SparkSession, store: str) -> Deliveries:
+    return Deliveries(spark, store, "streamed_moments", MOMENTS, "file")
 
-def latest_table(spark: SparkSession, sink_root: str) -> DataFrame:
-    return latest_versions(Ledger(spark, sink_root).parts("versions", POSTS))
-
-
-def weights_stream(spark: SparkSession, source_dir: str, sink_root: str, trigger_once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER):
-    """Running per-segment moments of L, C, S and log reach, kept in the stream's state store.
-
-    The moments merge exactly like the batch aggregate, so the final weights
-    equal a batch fit over all rows; each trigger records the full (small)
-    moments table.
-    """
-    ledger = Ledger(spark, sink_root)
-    rows = model_rows(post_stream(spark, source_dir, files_per_trigger))
-    moments = group_moments(rows, SEGMENT, LOG_LOG, "reach_log")
-
-    def record(batch: DataFrame, batch_id: int):
-        ledger.write(batch, batch_id, "moments")
 
-    writer = moments.writeStream.outputMode("complete").foreachBatch(record)
-    return _run(writer, os.path.join(sink_root, "_checkpoint"), trigger_once)
+def weights_stream(
+    spark: SparkSession, source_dir: str, store: str, checkpoint: str, once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
+) -> StreamingQuery:
+    """Keep, for each arriving file, the moments of its segments that a fit of the weights needs."""
+    moments = lambda batch: group_moments(model_rows(batch, keep=["file"]), _PART, LOG_LOG, "reach_log")
+    return _land(spark, source_dir, checkpoint, {_moments(spark, store): moments}, once, files_per_trigger)
 
 
-def stream_weights_table(spark: SparkSession, sink_root: str, min_samples: int = 10) -> DataFrame:
-    current = Ledger(spark, sink_root).latest("moments")
-    if current is None:
-        raise FileNotFoundError(f"no moments recorded under {sink_root}")
-    moments = spark.read.parquet(current).where(F.col("n") >= min_samples)
-    fit = solve_moments(moments, SEGMENT, 3, ["alpha_raw", "beta_raw", "gamma_raw"])
+def current_weights(spark: SparkSession, store: str, min_samples: int = MIN_SAMPLES) -> DataFrame:
+    """The linear weights of each segment, equal to a fit over the rows of all files that ``weights_stream`` has seen."""
+    moments = merge_moments(_moments(spark, store).rows(), SEGMENT, len(LOG_LOG)).where(F.col("n") >= min_samples)
+    fit = solve_moments(moments, SEGMENT, len(LOG_LOG), ["alpha_raw", "beta_raw", "gamma_raw"])
     return with_normalized(fit).select(
         *SEGMENT, "alpha_raw", "beta_raw", "gamma_raw", "intercept", "r_squared",
         "alpha_likes", "beta_comments", "gamma_shares", "n_samples",
-    )
+    )
 
 
-COUNTS = T.StructType(
-    [T.StructField("platform", T.StringType()), T.StructField("post_type", T.StringType()),
-     T.StructField("reach_log", T.DoubleType()), T.StructField("n", T.LongType())]
-)
+def _reaches(spark: SparkSession, store: str) -> Deliveries:
+    return Deliveries(spark, store, "streamed_reaches", REACHES, "file")
 
 
-THRESHOLDS = T.StructType(
-    [T.StructField("platform", T.StringType()), T.StructField("post_type", T.StringType()),
-     T.StructField("n_values", T.LongType()), T.StructField("threshold", T.DoubleType())]
-)
+def _reach_counts(spark: SparkSession, store: str) -> Deliveries:
+    return Deliveries(spark, store, "streamed_reach_counts", COUNTS, "file")
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*SEGMENT, "reach_log").agg(F.sum("n").cast("long").alias("n"))
+def trending_stream(
+    spark: SparkSession, source_dir: str, store: str, checkpoint: str, once: bool = True, files_per_trigger: int = FILES_PER_TRIGGER
+) -> StreamingQuery:
+    """Keep each arriving row's log reach, and how often each value occurs in the file's segments."""
+    reaches = lambda batch: batch.select("post_id", "batch_id", *_PART, fx.log_target("reach").alias("reach_log"))
+    counts = lambda batch: reaches(batch).groupBy(*_PART, "reach_log").agg(F.count("*").alias("n"))
+    kept = {_reaches(spark, store): reaches, _reach_counts(spark, store): counts}
+    return _land(spark, source_dir, checkpoint, kept, once, files_per_trigger)
 
 
-def trending_stream(
-    spark: SparkSession,
-    source_dir: str,
-    sink_root: str,
-    trigger_once: bool = True,
-    files_per_trigger: int = FILES_PER_TRIGGER,
-    merge_every: int = MERGE_EVERY,
-):
-    """Land arriving rows and re-evaluate the thresholds of the segments they touch.
-
-    Besides the landed rows, the job keeps how many posts of each segment have
-    each log-reach value. A micro-batch adds its own counts, and recomputes the
-    exact 90th percentiles of the segments it touches from the counts of these
-    (weighted order statistics), not from the landed rows. Untouched segments
-    keep their thresholds.
+def current_trending_posts(spark: SparkSession, store: str) -> DataFrame:
+    """All rows that ``trending_stream`` has seen, flagged if at or above the 90th percentile of their segment.
+
+    The percentiles are exact and come from the counts, not from the rows.
     """
-    ledger = Ledger(spark, sink_root)
-
-    def update(batch: DataFrame, batch_id: int):
-        if ledger.done(batch_id, "thresholds"):
-            return
-        ledger.write(batch.select(*POST_COLUMNS), batch_id, "rows")
-        keyed = batch.where(F.col("platform").isNotNull() & F.col("post_type").isNotNull())
-        counts = keyed.select(*SEGMENT, fx.log_target("reach").alias("reach_log"), F.lit(1).alias("n"))
-        ledger.add_part(_summed(counts.where(F.col("reach_log").isNotNull())), batch_id, "counts", COUNTS, _summed, merge_every)
-        touched = bounded_lookup(keyed.select(*SEGMENT).distinct())
-        mine = ledger.parts("counts", COUNTS).join(touched, SEGMENT, "left_semi")
-        fresh = group_quantiles(mine, SEGMENT, "reach_log", {"threshold": trends.TREND_PERCENTILE / 100.0}, weight="n")
-        current = ledger.latest("thresholds")
-        kept = _read_all(spark, [current] if current else [], THRESHOLDS).join(touched, SEGMENT, "left_anti")
-        ledger.write(kept.unionByName(fresh.select(*THRESHOLDS.names)).coalesce(1), batch_id, "thresholds")
-
-    stream = post_stream(spark, source_dir, files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(update), os.path.join(sink_root, "_checkpoint"), trigger_once)
-
-
-def trending_table(spark: SparkSession, sink_root: str) -> DataFrame:
-    ledger = Ledger(spark, sink_root)
-    rows = _read_all(spark, ledger.paths("rows"), POSTS).select(
-        "post_id", "batch_id", *SEGMENT, fx.log_target("reach").alias("reach_log")
-    )
-    current = ledger.latest("thresholds")
-    if current is None:
-        return rows.withColumn("is_trending", F.lit(0))
-    thresholds = bounded_lookup(spark.read.parquet(current))
-    return trends.flag_trending(rows, "reach_log", thresholds).select(
-        "post_id", "batch_id", *SEGMENT, "reach_log", "is_trending"
-    )
+    counts = _reach_counts(spark, store).rows().where("platform IS NOT NULL AND post_type IS NOT NULL AND reach_log IS NOT NULL")
+    counts = counts.groupBy(*SEGMENT, "reach_log").agg(F.sum("n").alias("n"))
+    thresholds = group_quantiles(counts, SEGMENT, "reach_log", {"threshold": trends.TREND_PERCENTILE / 100}, weight="n")
+    flagged = trends.flag_trending(_reaches(spark, store).rows(), "reach_log", bounded_lookup(thresholds))
+    return flagged.select("post_id", "batch_id", *SEGMENT, "reach_log", "is_trending")

@@ -4,7 +4,7 @@ import pytest
 
 from reachlens.plans import current_posts
 from reachlens.schema import POSTS
-from reachlens.sources import catalog, tables
+from reachlens.sources import named_tables, tables
 from tests.conftest import sf_dir
 
 
@@ -19,9 +19,9 @@ def test_canonical_spelling(spark, given, clean):
 
 
 def test_clean_and_quarantined_posts_hold_every_post_once(spark):
-    root = tables.fresh_dir(spark, "clean-test")
-    both = current_posts.clean_current_posts(spark, sf_dir("odd"), root)
-    clean, others = (catalog.read_table(spark, root, name) for name in ("clean_posts", "quarantined_posts"))
+    store = named_tables.new_store("test")
+    both = current_posts.clean_current_posts(spark, sf_dir("odd"), store)
+    clean, others = (named_tables.read_table(spark, store, name) for name in ("clean_posts", "quarantined_posts"))
     assert both.count() == both.select("post_id").distinct().count() == clean.count() + others.count()
     assert clean.where("problem IS NOT NULL").isEmpty() and others.where("problem IS NULL").isEmpty()
     again = current_posts.clean_posts(both)

@@ -7,7 +7,6 @@ import time
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -16,25 +15,25 @@ from reachlens.operators import correlation, forests, prepare
 from reachlens.plans import correlation as correlation_jobs
 from reachlens.plans import runs, splits
 from reachlens.schema import WEIGHTS
-from reachlens.sources import catalog, model_store, tables
+from reachlens.sources import model_store, named_tables, tables
 from reachlens.streaming import jobs
 from tests.conftest import sf_dir
 
 
 def test_a_late_file_lands_after_a_restart(spark):
-    root = tables.fresh_dir(spark, "late-file").removeprefix("file:")
-    source, sink = os.path.join(root, "source"), os.path.join(root, "sink")
+    root, store = tables.fresh_dir(spark, "late-file").removeprefix("file:"), named_tables.new_store("test")
+    source, checkpoint = os.path.join(root, "source"), os.path.join(root, "checkpoint")
     posts = tables.raw_posts(spark, sf_dir("sf0.001")).limit(60).cache()
     posts.limit(30).coalesce(1).write.parquet(source)
-    jobs.ingest_stream(spark, source, sink)
+    jobs.ingest_stream(spark, source, store, checkpoint)
     before = set(os.listdir(source))
     posts.coalesce(1).write.mode("append").parquet(source)
     month_ago = time.time() - 30 * 86400
     for name in set(os.listdir(source)) - before:
         os.utime(os.path.join(source, name), (month_ago, month_ago))
-    jobs.ingest_stream(spark, source, sink)
-    assert jobs.ingested_table(spark, sink).exceptAll(posts).count() == 0
-    assert jobs.ingested_table(spark, sink).distinct().count() == posts.distinct().count()
+    jobs.ingest_stream(spark, source, store, checkpoint)
+    assert jobs.ingested_posts(spark, store).exceptAll(posts).count() == 0
+    assert jobs.ingested_posts(spark, store).distinct().count() == posts.distinct().count()
 
 
 def test_a_constant_column_has_no_correlation(spark):
@@ -63,9 +62,9 @@ def test_csv_copy_reads_back_unchanged(spark):
     rows = [(None, None, "linear", "reach_log", platform, post_type) for platform, post_type in segments]
     frame = spark.createDataFrame(rows, "run_id long, trained_at timestamp_ntz, model_type string, target_col string, platform string, post_type string")
     weights = frame.select(*[F.col(f.name) if f.name in frame.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in WEIGHTS.fields])
-    root = tables.fresh_dir(spark, "csv-copy")
-    model_store.save_run(spark, weights, root)
-    table, copy = (model_store.load_run(spark, root, from_csv=c).weights for c in (False, True))
+    store = named_tables.new_store("test")
+    model_store.save_run(spark, weights, store)
+    table, copy = (model_store.load_run(spark, store, from_csv=c).weights for c in (False, True))
     assert table.exceptAll(copy).count() == copy.exceptAll(table).count() == 0 and copy.count() == 4
 
 
@@ -77,17 +76,6 @@ def test_indicator_names_depend_on_their_value_alone():
     assert len({n.lower() for n in names.values()}) == len(many)
 
 
-def test_only_a_missing_path_counts_as_empty(spark):
-    root = tables.fresh_dir(spark, "unreadable").removeprefix("file:")
-    assert catalog.current_version(spark, root, "posts") is None
-
-    def unreadable():
-        return spark.sql("SELECT * FROM no_such_table")
-
-    with pytest.raises(AnalysisException):
-        tables.if_written(unreadable)
-
-
 def test_every_post_gets_a_forest_score(spark):
     rows = [("A", "x", float(i), 1.0, 2.0, float(i)) for i in range(12)] + [("B", "x", 1.0, 1.0, 1.0, 1.0), ("A", "x", None, 1.0, 1.0, 1.0), ("A", None, 1.0, 1.0, 1.0, 1.0)]
     posts = spark.createDataFrame(rows, "platform string, post_type string, likes_log_log double, comments_log_log double, shares_log_log double, y double")
@@ -100,10 +88,10 @@ def test_every_post_gets_a_forest_score(spark):
 
 
 def test_later_jobs_find_what_earlier_ones_stored(spark):
-    folder, root = sf_dir("sf0.001"), tables.fresh_dir(spark, "store")
+    folder, store = sf_dir("sf0.001"), named_tables.new_store("test")
     for seed in (1, 2):
-        split = splits.split_train_test(spark, folder, seed=seed, root=root)
-        stored = catalog.read_table(spark, root, "train_data_raw")
+        split = splits.split_train_test(spark, folder, seed=seed, store=store)
+        stored = named_tables.read_table(spark, store, "train_data_raw")
         assert stored.count() == split.where("split = 'train'").count() == tables.raw_posts(spark, folder).count() * 70 // 100
-    saved = [runs.save_training_results(spark, folder, root=root).count() for _ in range(2)]
+    saved = [runs.save_training_results(spark, folder, store=store).count() for _ in range(2)]
     assert saved[0] == saved[1]

@@ -6,20 +6,20 @@ from pyspark.errors import AnalysisException
 
 from reachlens.plans import models, store
 from reachlens.schema import LOG_LOG
-from reachlens.sources import catalog, tables
+from reachlens.sources import named_tables, tables
 from tests.conftest import rows_of, sf_dir
 
 
 @pytest.fixture(scope="module")
 def trained(spark):
-    root = tables.fresh_dir(spark, "store-test")
-    return root, rows_of(store.train_and_validate(spark, sf_dir("odd"), root))[0]
+    kept = named_tables.new_store("test")
+    return kept, rows_of(store.train_and_validate(spark, sf_dir("odd"), kept))[0]
 
 
 def test_validation_of_stored_weights_equals_a_plain_computation(spark, trained):
-    root, row = trained
+    kept, row = trained
     train, test, weights = (
-        rows_of(catalog.read_table(spark, root, name))
+        rows_of(named_tables.read_table(spark, kept, name))
         for name in ("train_data_processed", "test_data_processed", "training_results")
     )
     low, high = ([f(r[c] for r in train if r[c] is not None) for c in LOG_LOG] for f in (min, max))
@@ -45,23 +45,23 @@ def test_validation_of_stored_weights_equals_a_plain_computation(spark, trained)
 
 
 def test_sql_sees_just_the_stored_tables(spark, trained):
-    root, _ = trained
+    kept, _ = trained
     names = {"train_data_processed", "test_data_processed", "training_results"}
-    assert {r["table_name"] for r in rows_of(store.stored_tables(spark, root))} == names
-    segments = rows_of(store.query_store(spark, root, store.SEGMENT_REACH))
+    assert {r["table_name"] for r in rows_of(store.stored_tables(spark, kept))} == names
+    segments = rows_of(store.query_store(spark, kept, store.SEGMENT_REACH))
     assert sum(r["n_posts"] for r in segments) == tables.new_posts(spark, sf_dir("odd")).count()
     with pytest.raises(AnalysisException):
-        store.query_store(spark, root, "SELECT * FROM raw_posts")
+        store.query_store(spark, kept, "SELECT * FROM raw_posts")
 
 
 def test_saved_forests_predict_what_fitted_ones_did(spark):
-    root = tables.fresh_dir(spark, "forest-test")
-    row = rows_of(models.validate_forest_run(spark, sf_dir("odd"), root, num_trees=3))[0]
+    kept = named_tables.new_store("test")
+    row = rows_of(models.validate_forest_run(spark, sf_dir("odd"), kept, num_trees=3))[0]
     graded = tables.new_posts(spark, sf_dir("odd")).where(
         "likes IS NOT NULL AND comments IS NOT NULL AND shares IS NOT NULL AND reach >= 0"
     )
     assert row["n_graded"] == graded.count()
     assert 0 < row["n_by_forest"] <= row["n_graded"] and 0 <= row["recall"] <= 1
-    loaded = rows_of(models.score_forest(spark, sf_dir("odd"), root))
+    loaded = rows_of(models.score_forest(spark, sf_dir("odd"), kept))
     assert len(loaded) == tables.new_posts(spark, sf_dir("odd")).count()
     assert {r["scored_by"] for r in loaded} <= {"rf", "linear", "none"}

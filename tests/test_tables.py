@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from reachlens.operators.merge import merge_batch
 from reachlens.plans import tables as table_jobs
-from reachlens.sources import synthetic, tables
+from reachlens.sources import named_tables, tables
+from tests import synthetic
 from tests.conftest import sf_dir
 
 
@@ -55,9 +56,9 @@ def test_query_sql_missing_table_fails(spark):
 
 
 def test_merging_again_changes_nothing(spark):
-    root, folder = tables.fresh_dir(spark, "merge-test"), sf_dir("odd")
-    first = table_jobs.merge_into_current(spark, tables.new_posts(spark, folder), root)
+    store, folder = named_tables.new_store("test"), sf_dir("odd")
+    first = table_jobs.merge_into_current(spark, tables.new_posts(spark, folder), store)
     assert first.count() == tables.new_posts(spark, folder).select("post_id").distinct().count()
-    both = table_jobs.merge_latest_posts(spark, folder, root)
-    again = table_jobs.merge_latest_posts(spark, folder, root)
+    both = table_jobs.merge_latest_posts(spark, folder, store)
+    again = table_jobs.merge_latest_posts(spark, folder, store)
     assert both.count() == again.count() and both.exceptAll(again).isEmpty()
