@@ -1,8 +1,9 @@
 """Removing boilerplate lines that appear on many sites.
 
 A line is boilerplate when it occurs on at least ``min_sites`` distinct sites.
-Clean texts share short lines by chance, but not long ones: for these,
-``long_min_sites`` are enough, or ``min_sites`` occurrences on any site.
+Clean texts share short lines by chance, but hardly long ones: the longer a line,
+the fewer sites are enough, down to ``long_min_sites``. Long lines are boilerplate
+also if they occur ``min_sites`` times on any site.
 HyperLogLog sketches of the sites, one per line hash, merge map-side; only
 lines whose estimate is too close to the threshold for the sketch's error are
 counted exactly.
@@ -26,27 +27,34 @@ LG_K = 10
 SIGMAS = 4
 
 _KEY = ["h1", "h2"]
+#: White space that a blank line can have, also from texts with Windows line ends.
+_BLANK = " \t\r\v\f"
 
 
-def _is_long(line: Column) -> Column:
-    """Whether ``line`` has ``LONG_WORDS`` words; only lines with room for them are split."""
-    return F.when(F.length(line) >= 2 * LONG_WORDS - 1, F.size(F.split(F.trim(line), r"\s+")) >= LONG_WORDS).otherwise(False)
+def _word_count(line: Column) -> Column:
+    return F.size(F.split(F.btrim(line, F.lit(_BLANK)), r"\s+"))
+
+
+def _least_sites(words: Column, min_sites: int, long_min_sites: int) -> Column:
+    """Sites on which a line of so many words is boilerplate; it falls evenly, by at most one site for each word."""
+    fewer = max(0, min_sites - long_min_sites)
+    return min_sites - F.least(F.lit(fewer), F.floor(words * fewer / LONG_WORDS)).cast("int")
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, long_min_sites: int = LONG_MIN_SITES) -> DataFrame:
     """Keys of the lines that are boilerplate, with their first occurrence.
 
     ``lines`` has one row per line: ``doc, pos, site``, the line's key
-    ``h1, h2`` and whether it ``is_long``. The result has the key, ``first``,
+    ``h1, h2`` and its number of ``words``. The result has the key, ``first``,
     the smallest (doc, pos), and ``is_rare``: on fewer than ``min_sites`` sites.
     """
     error = SIGMAS * 1.04 / (2**LG_K) ** 0.5
-    least = F.when(F.col("is_long"), min(long_min_sites, min_sites)).otherwise(min_sites)
-    often = F.col("is_long") & (F.col("times") >= min_sites)
+    least = _least_sites(F.col("words"), min_sites, long_min_sites)
+    often = (F.col("words") >= LONG_WORDS) & (F.col("times") >= min_sites)
     spread = lines.groupBy(*_KEY).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LG_K))).alias("about"),
         F.min(F.struct("doc", "pos")).alias("first"),
-        F.max("is_long").alias("is_long"),
+        F.max("words").alias("words"),
         F.count("*").alias("times"),
     )
     spread = spread.select(*_KEY, "about", "first", least.alias("least"), often.alias("often"))
@@ -77,8 +85,8 @@ def remove_boilerplate(
 ) -> DataFrame:
     """``docs`` without the lines found on ``min_sites`` or more distinct sites.
 
-    Lines of ``LONG_WORDS`` words or more go from ``long_min_sites`` sites on,
-    and if they occur ``min_sites`` times on fewer sites. With ``copy_share``, a
+    The longer a line, the fewer sites are enough. Lines of ``LONG_WORDS`` words
+    or more go from ``long_min_sites`` sites on, and if they occur ``min_sites`` times on fewer sites. With ``copy_share``, a
     document that would lose more than this share of its text to lines on fewer
     than ``min_sites`` sites keeps them: it is a copy of another document, and
     what is left of it would no longer be found as one.
@@ -100,8 +108,8 @@ def remove_boilerplate(
     )
     lines = (
         base.select("doc", "site", F.posexplode("split").alias("pos", "line"))
-        .where(F.trim("line") != "")
-        .select("doc", "pos", "site", F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"), _is_long(F.col("line")).alias("is_long"))
+        .where(F.btrim("line", F.lit(_BLANK)) != "")
+        .select("doc", "pos", "site", F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"), _word_count(F.col("line")).alias("words"))
     )
     removed = (
         lines.join(boilerplate_lines(lines, min_sites, long_min_sites), _KEY)

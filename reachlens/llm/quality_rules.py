@@ -2,8 +2,8 @@
 
 Per document, text statistics are counted once. Quantile sketches of them, one
 per language and source, merge map-side. Each group's limit follows from its
-own quartiles; groups with few documents use the merged sketch of their
-language. Documents are then joined to their group's limits.
+own quartiles; if it has few documents, the quartiles of its language, from a
+merged sketch, have a part that grows as the documents get fewer. Documents are then joined to their group's limits.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ MIN_WORDS, MAX_REPEATED = 50, 50
 RATES = {"symbols": 0.1, "dup_lines": 0.4, "repeats": 0.35, "word_chars": 2.0}
 #: Interquartile ranges above the upper quartile at which the limit lies.
 SPREADS = 4.0
-#: Documents below which a group takes the limits of its language.
-MIN_GROUP = 200
+#: Documents from which on a group's limits are all its own.
+OWN_LIMITS = 200
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -81,9 +81,13 @@ def adaptive_limits(counted: DataFrame) -> DataFrame:
     by_lang = by_source.groupBy("of_lang").agg(*[F.kll_merge_agg_double(name).alias(f"{name}_all") for name in RATES])
 
     def limit(name: str, slack: float) -> Column:
-        sketch = F.when(F.col("docs") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"{name}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + SPREADS * (high - low) + slack).alias(f"max_{name}")
+        own = F.least(F.col("docs") / OWN_LIMITS, F.lit(1.0))
+
+        def quantile(q: float) -> Column:
+            of_group, of_lang = (F.kll_sketch_get_quantile_double(c, F.lit(q)) for c in (name, f"{name}_all"))
+            return own * of_group + (1 - own) * of_lang
+
+        return (quantile(0.75) + SPREADS * (quantile(0.75) - quantile(0.25)) + slack).alias(f"max_{name}")
 
     return by_source.join(by_lang, "of_lang").select(
         "of_lang", "of_source", *[limit(name, slack) for name, slack in RATES.items()]

@@ -19,7 +19,7 @@ from reachlens.llm.text_slices import list_array, with_text_results
 
 GRAM, WINDOW = 12, 32
 #: Texts of fewer than ``SHORT`` characters have fingerprints of this kind too, and only these if they are
-#: shorter than a passage; so similar texts on either side of a limit have one kind in common.
+#: shorter than a passage. Their hashes are odd and the others even, so that likeness compares one kind only.
 SHORT, SHORT_GRAM, SHORT_WINDOW = 128, 3, 3
 #: Characters hashed at once; longer texts are taken in overlapping blocks.
 BLOCK = 1 << 18
@@ -45,7 +45,7 @@ def _rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
     return (place - (keys[np.append(True, keys[1:] != keys[:-1])] & place)).astype(np.int64)
 
 
-def _selected(points: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _selected(points: np.ndarray, gram: int, window: int, is_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of stretches of ``gram`` characters that are smallest in a window, and their positions."""
     gram = min(gram, len(points))
     count = len(points) - gram + 1
@@ -57,7 +57,7 @@ def _selected(points: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, n
         if positions and positions[-1][-1] == at[0] + first:  # selected by the block before, too
             at = at[1:]
         if len(at):
-            found.append(hashes[at].view(np.int64))
+            found.append((hashes[at] & ~np.uint64(1) | np.uint64(is_short)).view(np.int64))
             positions.append((at + first).astype(np.int32))
     return np.concatenate(found), np.concatenate(positions)
 
@@ -73,7 +73,7 @@ def winnow(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.int32)
     if len(points) >= SHORT:
         return _selected(points, GRAM, WINDOW)
-    hashes, positions = _selected(points, SHORT_GRAM, SHORT_WINDOW)
+    hashes, positions = _selected(points, SHORT_GRAM, SHORT_WINDOW, True)
     if len(points) >= GRAM + WINDOW - 1:
         more, places = _selected(points, GRAM, WINDOW)
         hashes, positions = np.append(hashes, more), np.append(positions, places)
@@ -98,11 +98,26 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str], keep: list[str] |
     return with_text_results(docs, columns, FINGERPRINT, lambda: _fingerprints, keep)
 
 
+def _jaccard(a: Column, b: Column) -> Column:
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b))), F.lit(0.0))
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the fingerprints of two texts that both have, from 0 to 1; two empty texts are alike."""
-    union = F.size(F.array_union(a["hashes"], b["hashes"]))
-    both = F.size(F.array_intersect(a["hashes"], b["hashes"]))
-    return F.when(union == 0, 1.0).otherwise(both / F.greatest(union, F.lit(1)))
+    """Share of the fingerprints of two texts that both have, from 0 to 1; two empty texts are alike.
+
+    Two short texts are compared by the closer fingerprints that only these have,
+    any others by those that all texts of a passage or more have.
+    """
+    of_short = lambda h: h.bitwiseAND(1) == 1
+    a, b = a["hashes"], b["hashes"]
+    # A short text has less than two fingerprints for each character.
+    short_a, short_b = (F.when(F.size(x) < 2 * SHORT, F.exists(x, of_short)).otherwise(False) for x in (a, b))
+    general = lambda x, is_short: F.when(is_short, F.filter(x, lambda h: ~of_short(h))).otherwise(x)
+    return (
+        F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0)
+        .when(short_a & short_b, _jaccard(F.filter(a, of_short), F.filter(b, of_short)))
+        .otherwise(_jaccard(general(a, short_a), general(b, short_b)))
+    )
 
 
 def as_text(fingerprinted: Column) -> Column:

@@ -7,11 +7,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reachlens.llm import near_duplicates as near
 from reachlens.llm.components import component_roots
-from reachlens.llm.line_spread import remove_boilerplate
+from reachlens.llm.line_spread import _least_sites, remove_boilerplate
 
 
 def _shingles(text):
@@ -141,6 +142,18 @@ def test_repeated_rows_lose_the_same_lines(spark):
     assert len(texts) == 4 and sum("x" in t for t in texts) in (1, 2) and "" in texts
 
 
+def test_blank_lines_of_windows_texts_stay(spark):
+    rows = [(i, f"first {i}\r\n\r\nsecond {i}\r\n \t\r\nfooter\r\n", f"s{i}") for i in range(9)]
+    got = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t if i == 0 else t.replace("footer\r\n", "") for i, t, _ in rows}
+
+
+def test_one_more_word_changes_the_site_limit_by_one_at_most(spark):
+    words = spark.range(1, 80).select(F.col("id").alias("n"), _least_sites(F.col("id"), 8, 2).alias("sites")).collect()
+    sites = [r.sites for r in words]
+    assert sites[0] == 8 and sites[-1] == 2 and set(np.diff(sites)) == {0, -1} and sites[48:50] == [3, 2]
+
+
 def test_long_lines_go_from_few_sites_on(spark):
     passage = lambda name, words=50: " ".join(f"{name}{i}" for i in range(words))
     spread, hot, lone, short = passage("a"), passage("b"), passage("c"), passage("d", 49)

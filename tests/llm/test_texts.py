@@ -78,6 +78,15 @@ def test_texts_on_either_side_of_a_length_share_fingerprints():
         assert np.intersect1d(winnowing.winnow(text[:short])[0], winnowing.winnow(text[:long])[0]).size, (short, long)
 
 
+def test_two_more_characters_change_little_at_any_length(spark):
+    rng = random.Random(11)
+    texts = ["".join(rng.choices("abcdefghijklmnop ", k=402)) for _ in range(40)]
+    rows = [(n, text[:n], text[: n + 2]) for n in range(30, 401) for text in texts]
+    prints = winnowing.add_fingerprints(spark.createDataFrame(rows, "n int, a string, b string"), {"x": "a", "y": "b"})
+    means = prints.groupBy("n").agg(F.avg(winnowing.likeness(F.col("x"), F.col("y"))).alias("mean"))
+    assert means.where("mean < 0.8").collect() == []
+
+
 def test_a_shared_passage_shares_a_fingerprint(spark):
     rng = random.Random(7)
     make = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
