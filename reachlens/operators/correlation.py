@@ -1,12 +1,15 @@
-"""Pearson correlations and column summaries, each in one aggregate pass."""
+"""Pearson correlations and column summaries."""
 
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachlens.operators.lookup import one_row
+
 STRENGTH_STEPS = [
     # (upper bound of |r|, label)
     (0.1, "negligible"),
@@ -46,17 +49,36 @@ def _guarded_r(tag: str) -> Column:
     return F.when((F.col(f"{tag}__n") >= 2) & r.isNotNull() & ~F.isnan(r), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
+def _varying_pairs(df: DataFrame, pairs: list[tuple[str, str]], place: dict[str, int]) -> list[tuple[int, bool]]:
+    """For each pair, how many rows have both values, and whether both of them vary there.
+
+    Counts and extremes are taken once for each combination of missing columns,
+    not for each pair.
+    """
+    has = {c: f"has{i}" for c, i in place.items()}
+    extremes = [f(F.col(c)).alias(f"{f.__name__}{i}") for c, i in place.items() for f in (F.min, F.max)]
+    gaps = df.groupBy(*[F.col(c).isNotNull().alias(has[c]) for c in place]).agg(F.count("*").alias("n"), *extremes)
+    checks = []
+    for k, pair in enumerate(pairs):
+        both = F.col(has[pair[0]]) & F.col(has[pair[1]])
+        low, high = ([F.when(both, F.col(f"{end}{place[c]}")) for c in pair] for end in ("min", "max"))
+        varies = (F.min(low[0]) < F.max(high[0])) & (F.min(low[1]) < F.max(high[1]))
+        checks += [F.coalesce(F.sum(F.when(both, F.col("n"))), F.lit(0)).alias(f"n{k}"), F.coalesce(varies, F.lit(False)).alias(f"varies{k}")]
+    row = one_row(gaps.agg(*checks))
+    return [(row[f"n{k}"], row[f"varies{k}"]) for k in range(len(pairs))]
+
+
 def pair_correlations(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """One row per pair: col_a, col_b, n_pairs, r (null below 2 pairs or with zero variance), labels."""
-    cast = df.select(*[F.col(c).cast("double").alias(c) for c in dict.fromkeys(x for p in pairs for x in p)])
-    aggs = [x for i, (a, b) in enumerate(pairs) for x in _pair_aggs(a, b, f"p{i}")]
-    wide = cast.agg(*aggs).select(
-        *[F.col(f"p{i}__n").alias(f"p{i}__n") for i in range(len(pairs))],
-        *[_guarded_r(f"p{i}").alias(f"p{i}__r") for i in range(len(pairs))],
-    )
-    parts = ", ".join(f"'{a}', '{b}', `p{i}__n`, `p{i}__r`" for i, (a, b) in enumerate(pairs))
-    long = wide.selectExpr(f"stack({len(pairs)}, {parts}) AS (col_a, col_b, n_pairs, r)")
-    return long.select("col_a", "col_b", "n_pairs", "r", strength(F.col("r")).alias("strength"), direction(F.col("r")).alias("direction"))
+    place = {c: i for i, c in enumerate(dict.fromkeys(c for pair in pairs for c in pair))}
+    cast = df.select(*[F.col(c).cast("double").alias(c) for c in place])
+    found = _varying_pairs(cast, pairs, place)
+    varying = [k for k, (_, varies) in enumerate(found) if varies]
+    r = one_row(cast.agg(*[F.corr(*pairs[k]).alias(str(k)) for k in varying])) if varying else {}
+    limited = [None if r.get(str(k)) is None or math.isnan(r[str(k)]) else max(-1.0, min(1.0, r[str(k)])) for k in range(len(pairs))]
+    rows = [(*pair, n, value) for pair, (n, _), value in zip(pairs, found, limited)]
+    long = df.sparkSession.createDataFrame(rows, "col_a string, col_b string, n_pairs long, r double").coalesce(1)
+    return long.select("*", strength(F.col("r")).alias("strength"), direction(F.col("r")).alias("direction"))
 
 
 def pair_with_summaries(df: DataFrame, a: str, b: str) -> DataFrame:
