@@ -160,6 +160,10 @@ def test_longest_fitting_rule_decides(spark):
     assert got.count() == len(samples) and urls.judge_urls(got.select("url"), no_rules).where("verdict = 'allow'").count() == len(samples)
 
 
+def _threads(messages):
+    return {(r.conv_id, r.turn): (r.text, r.parent_turn, r.thread, r.depth, r.n_quoted) for r in quotes.thread_messages(messages).collect()}
+
+
 def test_quotes_link_replies_and_disappear(spark):
     # Made-up mail conversation.
     rows = [
@@ -171,17 +175,59 @@ def test_quotes_link_replies_and_disappear(spark):
         (1, 5, None),
         (2, 0, "> Yes.\nOther conversation"),
         (None, None, "> Yes.\nnowhere"),
+        (3, 0, "Same words here."),
+        (3, 2, "Same words here."),
+        (3, 3, "> Same words here.\nReply to the later one"),
+        (3, 4, "Run this:\n>>> import os\n> 5 items left"),
+        (4, 0, "A long sentence that was\nbroken here. And a second one."),
+        (4, 5000, "> A long\n> sentence that was broken here.\n> And a second\n> one.\n\nAgreed"),
+        (4, 5001, ""),
     ]
     messages = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn long, text string, depth string")
-    got = {(r.conv_id, r.turn): (r.text, r.parent_turn, r.thread, r.depth, r.n_quoted) for r in quotes.thread_messages(messages).collect()}
-    assert got == {
+    assert _threads(messages) == {
         (1, 0): ("Shall we meet?\nOn Monday?", None, 0, 0, 0),
         (1, 1): ("Yes.", 0, 0, 1, 1),
         (1, 2): ("\nGood.", 1, 0, 2, 2),
-        (1, 3): ("Hello", None, 3, 0, 1),
+        (1, 3): ("> unknown words\nHello", None, 3, 0, 0),
         (1, 4): ("No.", 0, 0, 1, 1),
         (1, 5): (None, None, 5, 0, 0),
-        (2, 0): ("Other conversation", None, 0, 0, 1),
-        (None, None): ("nowhere", None, None, 0, 1),
+        (2, 0): ("> Yes.\nOther conversation", None, 0, 0, 0),
+        (None, None): ("> Yes.\nnowhere", None, None, 0, 0),
+        (3, 0): ("Same words here.", None, 0, 0, 0),
+        (3, 2): ("Same words here.", None, 2, 0, 0),
+        (3, 3): ("Reply to the later one", 2, 2, 1, 1),
+        (3, 4): ("Run this:\n>>> import os\n> 5 items left", None, 4, 0, 0),
+        (4, 0): ("A long sentence that was\nbroken here. And a second one.", None, 0, 0, 0),
+        (4, 5000): ("\nAgreed", 0, 0, 1, 4),
+        (4, 5001): ("", None, 5001, 0, 0),
     }
+    assert _threads(messages.union(messages)) == _threads(messages)
+    assert quotes.thread_messages(messages.union(messages)).count() == 2 * len(rows)
     assert quotes.thread_messages(messages.limit(0)).count() == 0
+
+
+def test_quotes_name_the_latest_message_that_holds_most_of_them(monkeypatch, spark):
+    monkeypatch.setattr(quotes, "TURN_BLOCK", 3)
+    rng = random.Random(12)
+    lines = ["One.", "Two words.", "Here are three.", "Now there are four.", "This one has five words."]
+    said, rows, want = {}, [], {}
+    for turn in range(80):
+        own = rng.sample(lines, rng.randint(1, 3))
+        quoted = rng.sample(lines, rng.randint(1, 3))
+        found = {}
+        for line in quoted:
+            holders = [t for t in said if line in said[t]]
+            if holders:
+                found[max(holders)] = found.get(max(holders), 0) + len(line.split())
+        words = sum(len(line.split()) for line in quoted)
+        enough = [(n, t) for t, n in found.items() if 2 * n >= words]
+        want[turn] = max(enough)[1] if enough else None
+        rows.append((1, turn, "\n".join(["> " + q for q in quoted] + own)))
+        said[turn] = own
+    got = quotes.thread_messages(spark.createDataFrame(rows, "conv_id long, turn long, text string")).orderBy("conv_id", "reply_order").collect()
+    assert {r.turn: r.parent_turn for r in got} == want
+    seen = set()
+    for r in got:
+        assert r.parent_turn is None or r.parent_turn in seen
+        seen.add(r.turn)
+        assert r.text == "\n".join(said[r.turn]) or want[r.turn] is None
