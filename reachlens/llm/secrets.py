@@ -4,7 +4,9 @@ Three patterns find labelled secrets, access key ids and long hexadecimal
 strings. Beyond them, runs of token characters are scanned with a sliding
 window: the counts of the window's characters are updated as it moves, and a
 run is reported where the window's Shannon entropy reaches the limit of the
-run's character class. Runs on the allow list are passed over.
+run's character class. What a pattern has found already is cut out of the runs
+first, plain words at their ends are set aside, and runs on the allow list are
+passed over.
 
 Everything is a Spark SQL expression.
 """
@@ -12,6 +14,7 @@ Everything is a Spark SQL expression.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,16 +40,27 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Characters in the sliding window.
 WINDOW = 20
 #: Character classes, tried in this order: pattern of the run and least entropy in bits.
-CLASSES = [(r"^[0-9a-fA-F-]+$", 2.9), (r"^[A-Za-z0-9]+$", 3.6), (r"", 3.7)]
-#: Runs that look random but are no secrets: UUIDs, placeholders, paths and file names of plain words.
+CLASSES = [(r"^[0-9a-fA-F-]+$", 2.9), (r"^[A-Za-z]+$", 3.8), (r"^[A-Za-z0-9]+$", 3.6), (r"", 3.7)]
+#: Runs that look random but are no secrets: UUIDs, paths and file names of plain words, and placeholders.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
+    r"^/?(?:[A-Za-z]+[/_-])++[A-Za-z]*[0-9]{0,4}$",
     r"(?i)example|sample|placeholder|dummy|changeme",
-    r"^/?(?:[A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$",
 ]
+#: Plain words before a run, such as the folders of a path, and the same after it, read backwards.
+WORDS_BEFORE, WORDS_AFTER = r"^[/_=-]*(?:[A-Z]?[a-z]++[/_=-]++)++", r"^[/_=-]*(?:[a-z]++[A-Z]?[/_=-]++)++"
+#: Letters without digits are tested if at least one in this many is a capital after a small letter; names written in one word have fewer.
+CASE_CHANGES = 5
 
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
+#: Matches in a list, and characters of a run that are taken apart at a time.
+_LISTED, _SLICE = 500, 1 << 16
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _matches(text: Column, pattern: str, kind: str, value_group: int = 0, least: int = 0) -> Column:
@@ -69,8 +83,18 @@ def _matches(text: Column, pattern: str, kind: str, value_group: int = 0, least:
         return F.struct(end.alias("at"), found.alias("spans"))
 
     none = F.array().cast(_SPAN)
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    state = lambda at: F.struct(at.alias("at"), none.alias("spans"))
+
+    def listed(parts: Column) -> Column:
+        # Appending copies a list, so matches are listed in short lists, joined at the end.
+        lists = F.aggregate(
+            F.sequence(F.lit(1), F.size(parts), F.lit(_LISTED)),
+            F.array(state(F.lit(0))),
+            lambda acc, i: F.array_append(acc, F.aggregate(F.slice(parts, i, _LISTED), state(F.element_at(acc, -1)["at"]), step)),
+        )
+        return F.flatten(F.transform(lists, lambda x: x["spans"]))
+
+    return F.when(text.rlike(pattern), _let(parts, listed)).otherwise(none)
 
 
 def _bits(count: Column) -> Column:
@@ -121,23 +145,71 @@ def random_stretch(run: Column, limit: Column, window: int = WINDOW) -> Column:
     return F.aggregate(moves, start, step, lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last")))
 
 
-def _entropy_spans(text: Column) -> Column:
-    """Spans of random stretches in runs that hold letters and digits and aren't allowed."""
-    runs = _matches(text, CANDIDATE, "entropy", least=WINDOW)
+def _outside(runs: Column, base: Column) -> Column:
+    """The parts of ``runs`` between the spans of ``base`` that a window fits in."""
 
-    def stretch(span: Column) -> Column:
-        run = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        suspect = run.rlike("[0-9]") & run.rlike("[A-Za-z]")
+    def parts(run: Column) -> Column:
+        near = F.filter(base, lambda b: (b["start"] < run["end"]) & (run["start"] < b["end"]))
+
+        def free(near: Column) -> Column:
+            begins = F.array_distinct(F.concat(F.array(run["start"]), F.transform(near, lambda b: b["end"])))
+            begins = F.filter(begins, lambda at: ~F.exists(near, lambda b: (b["start"] <= at) & (at < b["end"])))
+            until = lambda at: F.array_min(
+                F.concat(F.array(run["end"]), F.transform(F.filter(near, lambda b: b["start"] >= at), lambda b: b["start"]))
+            )
+            return F.transform(begins, lambda at: F.struct(at.alias("start"), run["kind"].alias("kind"), until(at).alias("end")))
+
+        return _let(near, free)
+
+    return F.filter(F.flatten(F.transform(runs, parts)), lambda s: s["end"] - s["start"] >= WINDOW)
+
+
+def _random_part(run: Column) -> Column:
+    """(start, end) of the random stretch of one run, or null."""
+    before = F.length(F.regexp_extract(run, WORDS_BEFORE, 0))
+    after = F.length(F.regexp_extract(F.reverse(run), WORDS_AFTER, 0))
+
+    def scan(core: Column) -> Column:
+        text = core["text"]
+        changes = F.size(F.split(text, "(?<=[a-z])(?=[A-Z])")) - 1
+        suspect = (F.length(text) >= WINDOW) & text.rlike("[A-Za-z]")
+        suspect = suspect & (text.rlike("[0-9]") | (changes * CASE_CHANGES >= F.length(text)))
         for pattern in ALLOWED:
+            suspect = suspect & ~text.rlike(pattern)
+        for pattern in ALLOWED[:-1]:  # placeholders beside a key don't excuse it
             suspect = suspect & ~run.rlike(pattern)
         limit = F.lit(CLASSES[-1][1])
         for pattern, bits in reversed(CLASSES[:-1]):
-            limit = F.when(run.rlike(pattern), bits).otherwise(limit)
-        found = F.when(suspect, random_stretch(run, limit))
-        return F.struct(
-            (span["start"] + found["first"]).alias("start"),
-            span["kind"].alias("kind"),
-            (span["start"] + found["last"]).alias("end"),
+            limit = F.when(text.rlike(pattern), bits).otherwise(limit)
+
+        def part(at: Column) -> Column:
+            # Slices overlap by a window but for one character, so each window is in one of them.
+            found = random_stretch(F.substring(text, at + 1, F.lit(_SLICE + WINDOW - 1)), limit)
+            return _let(found, lambda f: F.struct((at + f["first"]).alias("first"), (at + f["last"]).alias("last")))
+
+        def whole(found: Column) -> Column:
+            first = F.array_min(F.transform(found, lambda f: f["first"]))
+            last = F.array_max(F.transform(found, lambda f: f["last"]))
+            return F.struct((core["at"] + first).alias("first"), (core["at"] + last).alias("last"))
+
+        slices = F.sequence(F.lit(0), F.length(text) - 1, F.lit(_SLICE))
+        return F.when(suspect, _let(F.transform(slices, part), whole))
+
+    core = F.struct(before.alias("at"), F.substring(run, before + 1, F.length(run) - before - after).alias("text"))
+    return _let(core, scan)
+
+
+def _entropy_spans(text: Column, base: Column) -> Column:
+    """Spans of random stretches in runs of token characters, outside the spans of ``base``."""
+    runs = _outside(_matches(text, CANDIDATE, "entropy", least=WINDOW), base)
+
+    def stretch(span: Column) -> Column:
+        found = _let(F.substring(text, span["start"] + 1, span["end"] - span["start"]), _random_part)
+        return _let(
+            found,
+            lambda f: F.struct(
+                (span["start"] + f["first"]).alias("start"), span["kind"].alias("kind"), (span["start"] + f["last"]).alias("end")
+            ),
         )
 
     return F.filter(F.transform(runs, stretch), lambda s: s["start"].isNotNull())
@@ -147,8 +219,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``base_spans`` and ``entropy_spans``, arrays of (start, kind, end).
 
     ``kind`` is a place in ``KINDS``; positions count code points and ``end`` is
-    exclusive. Entropy spans that touch a base span are left out, as that secret
-    is reported already. Null texts count as empty and have no spans.
+    exclusive. Entropy spans lie outside the base spans, as those secrets are
+    reported already. Null texts count as empty and have no spans; repeated rows
+    are all kept.
     """
     own = F.coalesce(F.col(text), F.lit(""))
     base = F.concat(
@@ -156,11 +229,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         _matches(own, ACCESS, "access"),
         _matches(own, HEX, "hex"),
     )
-    found = docs.select(packed(docs), F.array_sort(base).alias("base"), _entropy_spans(own).alias("entropy"))
-    apart = F.filter(
-        "entropy", lambda e: ~F.exists("base", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"]))
-    )
-    return unpacked(found, docs.columns, base_spans=F.col("base"), entropy_spans=apart)
+    found = docs.select(packed(docs), own.alias("own"), F.array_sort(base).alias("base"))
+    return unpacked(found, docs.columns, base_spans=F.col("base"), entropy_spans=_entropy_spans(F.col("own"), F.col("base")))
 
 
 def _listed(spans: Column) -> Column:

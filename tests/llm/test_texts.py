@@ -127,6 +127,33 @@ def test_patterns_match_like_a_plain_scan(spark):
     assert not got[4].entropy_spans and not got[7].entropy_spans
 
 
+def test_random_keys_are_found_beside_words_and_other_secrets(monkeypatch, spark):
+    monkeypatch.setattr(secrets, "_SLICE", 7)
+    monkeypatch.setattr(secrets, "_LISTED", 2)
+    key = "q7Hs9Kd02LmXv4Tz8RbWc3Yp"  # made up for the test, like the others here
+    letters = "qHsKdLmXvTzRbWcYpGnJfQwE"
+    cases = [
+        (f"see /sample/{key} end", [key]),
+        (f"see {key}/sample end", [key]),
+        ("AKIA" + "Q" * 16 + f"/{key}", [key]),
+        (f"{key} password={key} {key}", [key, key]),
+        (f"token {letters}", [letters]),
+        (f"{key[:12]}EXAMPLE{key[12:]}", []),
+        ("getUserAccountInformationFromDatabaseTable", []),
+        ("/usr/local/share/python3/siteconfiguration", []),
+        ("/files/123e4567-e89b-12d3-a456-426614174000", []),
+        (" ".join([key] * 7), [key] * 7),
+        ("a/" * 50_000 + "1", []),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "base long, text string")
+    got = {r.base: r for r in secrets.find_secrets(docs).collect()}
+    for i, (text, want) in enumerate(cases):
+        found = [text[s.start : s.end] for s in got[i].entropy_spans]
+        assert len(found) == len(want) and all(len(set(f) & set(w)) > 12 for f, w in zip(found, want)), (text[:80], found)
+    assert secrets.find_secrets(docs.union(docs)).count() == 2 * len(cases)
+    assert secrets.find_secrets(docs.limit(0)).count() == 0
+
+
 def test_window_entropy_equals_counting_anew(spark):
     rng = random.Random(9)
     runs = ["".join(rng.choices("abcdef0123456789XYZ+/", k=rng.randint(20, 60))) for _ in range(80)]
