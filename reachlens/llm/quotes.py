@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachlens.llm.expressions import let
 from reachlens.llm.rows import packed, unpacked
 from reachlens.sources.tables import saved
 
@@ -26,8 +27,8 @@ TURN_BLOCK = 1024
 
 def quote_level(line: Column) -> Column:
     """How deeply a line is quoted: the number of ">" signs it begins with."""
-    marks = F.regexp_extract(line, _MARKS, 1)
-    return F.length(marks) - F.length(F.translate(marks, ">", ""))
+    signs = F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"\s+", ""))
+    return F.when(F.contains(line, F.lit(">")), signs).otherwise(0)
 
 
 def plain_words(line: Column) -> Column:
@@ -35,24 +36,27 @@ def plain_words(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"\s+", " "))
 
 
-def _with_passages(messages: DataFrame, text: str) -> DataFrame:
-    """Adds ``passages``: level, lines and hash of each run of lines of one level."""
-    lines = messages.withColumn("lines", F.split(F.col(text), "\n"))
-    levels = lines.withColumn("levels", F.transform("lines", quote_level))
-    starts = levels.withColumn(
-        "starts",
-        F.filter(
-            F.sequence(F.lit(0), F.size("lines") - 1),
-            lambda at: (at == 0) | (F.get("levels", at) != F.get("levels", at - 1)),
-        ),
-    )
+def passages_of(text: Column) -> Column:
+    """Level, lines and hash of each run of lines of one level."""
+
+    def cut(lines: Column) -> Column:
+        changes = lambda levels: F.filter(
+            F.sequence(F.lit(0), F.size(levels) - 1), lambda at: (at == 0) | (F.get(levels, at) != F.get(levels, at - 1))
+        )
+
+        def passages(starts: Column) -> Column:
+            def passage(start: Column, at: Column) -> Column:
+                until = F.coalesce(F.get(starts, at + 1), F.size(lines))
+                own = F.slice(lines, start + 1, until - start)
+                return F.struct(
+                    quote_level(F.get(lines, start)).alias("level"), own.alias("lines"), F.xxhash64(own).alias("hash")
+                )
 
-    def passage(start: Column, at: Column) -> Column:
-        until = F.coalesce(F.get("starts", at + 1), F.size("lines"))
-        own = F.slice("lines", start + 1, until - start)
-        return F.struct(F.get("levels", start).alias("level"), own.alias("lines"), F.xxhash64(own).alias("hash"))
+            return F.transform(starts, passage)
 
-    return starts.withColumn("passages", F.transform("starts", passage)).drop("lines", "levels", "starts")
+        return let(let(F.transform(lines, quote_level), changes), passages)
+
+    return let(F.split(text, "\n"), lambda lines: F.when(lines.isNotNull(), cut(lines)))
 
 
 def _units(passages: DataFrame) -> DataFrame:
@@ -60,17 +64,17 @@ def _units(passages: DataFrame) -> DataFrame:
 
     Sentences run across line breaks, so a quote that was wrapped anew keeps them.
     """
-    plain = passages.withColumn("plain", F.filter(F.transform("lines", plain_words), lambda x: x != "")).drop("lines")
     part = lambda by_line: lambda x: F.struct(
         F.lit(by_line).alias("by_line"), F.xxhash64(x).alias("unit"), F.size(F.split(x, " ")).alias("words")
     )
-    sentences = F.split(F.array_join("plain", " "), _SENTENCE_END)
-    return (
-        plain.where(F.size("plain") > 0)
-        .withColumn("u", F.explode(F.concat(F.transform("plain", part(True)), F.transform(sentences, part(False)))))
-        .select("*", "u.*")
-        .drop("u", "plain")
-    )
+
+    def units(plain: Column) -> Column:
+        sentences = F.filter(F.split(F.array_join(plain, " "), _SENTENCE_END), lambda x: x != "")
+        return F.concat(F.transform(plain, part(True)), F.transform(sentences, part(False)))
+
+    plain = F.filter(F.transform("lines", plain_words), lambda x: x != "")
+    others = [c for c in passages.columns if c != "lines"]
+    return passages.select(*others, F.inline(let(plain, units)))
 
 
 def _last_said(said: DataFrame, asked: DataFrame) -> DataFrame:
@@ -155,8 +159,7 @@ def thread_messages(
     rows are all kept.
     """
     own = messages.select(F.col(conversation).alias("conv"), F.col(turn).alias("turn"), F.col(text).alias("own")).dropna()
-    own = _with_passages(own.withColumn("of_text", F.xxhash64("own")), "own")
-    passages = own.select("conv", "turn", "of_text", F.inline("passages"))
+    passages = own.select("conv", "turn", F.xxhash64("own").alias("of_text"), F.inline(passages_of(F.col("own"))))
     traced = saved(_traced_passages(passages), "quotes")
     parents = traced.groupBy("conv", "turn").agg(
         F.min_by("said_in", F.struct("level", -F.col("words"), -F.col("said_in"))).alias("parent")
@@ -176,9 +179,10 @@ def thread_messages(
         (F.col("conv") == F.col("in_conv")) & (F.col("at") == F.col("in_turn")) & (F.xxhash64("own") == F.col("in_text")),
         "left",
     )
-    is_quote = lambda p: F.coalesce(F.array_contains("quotes", F.struct(p["level"], p["hash"])), F.lit(False))
-    kept = _with_passages(joined, "own").withColumn("kept", F.flatten(F.transform(F.filter("passages", lambda p: ~is_quote(p)), lambda p: p["lines"])))
-    n_lines = F.aggregate("passages", F.lit(0), lambda n, p: n + F.size(p["lines"]))
+    is_quote = lambda p: F.array_contains("quotes", F.struct(p["level"], p["hash"]))
+    lines = F.flatten(F.transform(F.filter(passages_of(F.col("own")), lambda p: ~is_quote(p)), lambda p: p["lines"]))
+    split = F.split("own", "\n")
+    kept = joined.withColumn("kept", F.when(F.col("quotes").isNull(), split).otherwise(lines))
     thread = F.coalesce("root", "at")
     return unpacked(
         kept,
@@ -188,7 +192,7 @@ def thread_messages(
             "parent_turn": F.col("parent"),
             "thread": thread,
             "depth": F.coalesce("depth", F.lit(0)),
-            "n_quoted": F.coalesce(n_lines - F.size("kept"), F.lit(0)).cast("long"),
+            "n_quoted": F.when(F.col("own").isNull(), 0).otherwise(F.size(split) - F.size("kept")).cast("long"),
             "reply_order": F.struct(thread.alias("thread"), F.col("at").alias("turn")),
         },
     )

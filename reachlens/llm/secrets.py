@@ -14,11 +14,11 @@ Everything is a Spark SQL expression.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachlens.llm.expressions import let
 from reachlens.llm.rows import packed, unpacked
 from reachlens.sources.tables import read_table
 
@@ -58,11 +58,6 @@ _SPAN = "array<struct<start:int,kind:int,end:int>>"
 _LISTED, _SLICE = 500, 1 << 16
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out once, however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def _matches(text: Column, pattern: str, kind: str, value_group: int = 0, least: int = 0) -> Column:
     """Spans of the leftmost non-overlapping matches, in code points.
 
@@ -94,7 +89,7 @@ def _matches(text: Column, pattern: str, kind: str, value_group: int = 0, least:
         )
         return F.flatten(F.transform(lists, lambda x: x["spans"]))
 
-    return F.when(text.rlike(pattern), _let(parts, listed)).otherwise(none)
+    return F.when(text.rlike(pattern), let(parts, listed)).otherwise(none)
 
 
 def _bits(count: Column) -> Column:
@@ -159,7 +154,7 @@ def _outside(runs: Column, base: Column) -> Column:
             )
             return F.transform(begins, lambda at: F.struct(at.alias("start"), run["kind"].alias("kind"), until(at).alias("end")))
 
-        return _let(near, free)
+        return let(near, free)
 
     return F.filter(F.flatten(F.transform(runs, parts)), lambda s: s["end"] - s["start"] >= WINDOW)
 
@@ -185,7 +180,7 @@ def _random_part(run: Column) -> Column:
         def part(at: Column) -> Column:
             # Slices overlap by a window but for one character, so each window is in one of them.
             found = random_stretch(F.substring(text, at + 1, F.lit(_SLICE + WINDOW - 1)), limit)
-            return _let(found, lambda f: F.struct((at + f["first"]).alias("first"), (at + f["last"]).alias("last")))
+            return let(found, lambda f: F.struct((at + f["first"]).alias("first"), (at + f["last"]).alias("last")))
 
         def whole(found: Column) -> Column:
             first = F.array_min(F.transform(found, lambda f: f["first"]))
@@ -193,10 +188,10 @@ def _random_part(run: Column) -> Column:
             return F.struct((core["at"] + first).alias("first"), (core["at"] + last).alias("last"))
 
         slices = F.sequence(F.lit(0), F.length(text) - 1, F.lit(_SLICE))
-        return F.when(suspect, _let(F.transform(slices, part), whole))
+        return F.when(suspect, let(F.transform(slices, part), whole))
 
     core = F.struct(before.alias("at"), F.substring(run, before + 1, F.length(run) - before - after).alias("text"))
-    return _let(core, scan)
+    return let(core, scan)
 
 
 def _entropy_spans(text: Column, base: Column) -> Column:
@@ -204,8 +199,8 @@ def _entropy_spans(text: Column, base: Column) -> Column:
     runs = _outside(_matches(text, CANDIDATE, "entropy", least=WINDOW), base)
 
     def stretch(span: Column) -> Column:
-        found = _let(F.substring(text, span["start"] + 1, span["end"] - span["start"]), _random_part)
-        return _let(
+        found = let(F.substring(text, span["start"] + 1, span["end"] - span["start"]), _random_part)
+        return let(
             found,
             lambda f: F.struct(
                 (span["start"] + f["first"]).alias("start"), span["kind"].alias("kind"), (span["start"] + f["last"]).alias("end")
