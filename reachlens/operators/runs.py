@@ -41,16 +41,18 @@ def _raw_complete() -> Column:
     )
 
 
-def scoring_lookup(run: DataFrame) -> DataFrame:
+def scoring_lookup(run: DataFrame, keys: list[str] = SEGMENT) -> DataFrame:
     """Segment, model type, the coefficients to apply and whether the segment repeats.
 
+    With the run's id among ``keys``, it covers several runs at once.
+
     Raw coefficients and intercept are used when all four are present; older
     rows without them fall back to the normalized weights with intercept 0.
     """
     raw = _raw_complete()
-    dup = F.count("*").over(Window.partitionBy(*SEGMENT)) > 1
+    dup = F.count("*").over(Window.partitionBy(*keys)) > 1
     return run.select(
-        *SEGMENT,
+        *keys,
         "model_type",
         F.when(raw, F.col("alpha_raw")).otherwise(F.col("alpha_likes")).alias("alpha"),
         F.when(raw, F.col("beta_raw")).otherwise(F.col("beta_comments")).alias("beta"),

@@ -57,11 +57,21 @@ def clean_current_posts(spark: SparkSession, tables_dir: str, store: str = named
     return clean.unionByName(others)
 
 
+def with_lift(posts: DataFrame) -> DataFrame:
+    """``posts`` with ``is_trending`` and ``lift``, the log reach beyond the segment's mean.
+
+    Segment means and thresholds are small tables joined to the posts, so posts
+    aren't shuffled for them.
+    """
+    means = bounded_lookup(posts.groupBy(*SEGMENT).agg(F.avg("reach_log").alias("segment_mean")))
+    measured = trends.trending(posts, "reach_log").join(means, SEGMENT, "left")
+    return measured.withColumn("lift", F.col("reach_log") - F.col("segment_mean")).drop("segment_mean")
+
+
 def campaign_creator_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per campaign and per creator: posts, trending posts, lift over the segment's mean log reach, engagement rate.
 
-    Segment means and thresholds are small tables joined to the posts, and
-    groups are aggregated before the shuffle, so a creator with a large share of
+    Groups are aggregated before the shuffle, so a creator with a large share of
     all posts is no burden.
     """
     columns = ["post_id", *SEGMENT, *INTERACTIONS, "reach", "campaign_id", "influencer_id", "loaded_at", "batch_id"]
@@ -72,9 +82,7 @@ def campaign_creator_performance(spark: SparkSession, tables_dir: str) -> DataFr
         fx.log_target("reach").alias("reach_log"),
         F.when(F.col("reach") >= 0, fx.engagement_rate()).alias("engagement_rate"),
     )
-    posts = tables.saved(posts, "current_posts")
-    means = bounded_lookup(posts.groupBy(*SEGMENT).agg(F.avg("reach_log").alias("segment_mean")))
-    measured = trends.trending(posts, "reach_log").join(means, SEGMENT, "left")
+    measured = with_lift(tables.saved(posts, "current_posts"))
     groups = F.array(
         F.struct(F.lit("campaign").alias("kind"), F.col("campaign_id").alias("id")),
         F.struct(F.lit("influencer").alias("kind"), F.col("influencer_id").alias("id")),
@@ -83,6 +91,6 @@ def campaign_creator_performance(spark: SparkSession, tables_dir: str) -> DataFr
     return grouped.agg(
         F.count("*").alias("n_posts"),
         F.sum("is_trending").alias("n_trending"),
-        F.avg(F.col("reach_log") - F.col("segment_mean")).alias("mean_lift"),
+        F.avg("lift").alias("mean_lift"),
         F.avg("engagement_rate").alias("mean_engagement_rate"),
     )
