@@ -40,7 +40,9 @@ FILES_PER_TRIGGER = 100
 FILE = T.StructField("file", T.StringType())
 _PART = ["file", *SEGMENT]
 _KEYS = [FILE, *[POSTS[c] for c in SEGMENT]]
-LANDED = T.StructType([*POSTS.fields, FILE])
+LANDED = T.StructType([*POSTS.fields, T.StructField("export_file", T.StringType())])
+#: The export in the name of an ``export_file``.
+EXPORT = "substring_index(export_file, ':', 1)"
 MOMENTS = T.StructType(
     [
         *_KEYS,
@@ -57,7 +59,10 @@ COUNTS = T.StructType([*_KEYS, REACH_LOG, T.StructField("n", T.LongType())])
 
 
 def post_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """The export files of ``source_dir`` as a stream of post rows with the name of their ``file``, oldest file first."""
+    """The export files of ``source_dir`` as a stream of post rows with the name of their ``file``, oldest file first.
+
+    ``export_file`` also tells which export's part of the file a row belongs to.
+    """
     return (
         spark.readStream.schema(POSTS)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -66,6 +71,7 @@ def post_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = F
         .option("maxFileAge", "36500d")
         .parquet(source_dir)
         .select("*", F.col("_metadata.file_name").alias("file"))
+        .withColumn("export_file", F.concat(F.coalesce(F.col("batch_id").cast("string"), F.lit("")), F.lit(":"), "file"))
     )
 
 
@@ -81,7 +87,7 @@ def _land(
 
     def add(batch: DataFrame, _: int) -> None:
         for table, rows in kept.items():
-            table.add(rows(batch))
+            table.add(rows(batch), batch)
 
     writer = post_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")).start()
@@ -91,7 +97,12 @@ def _land(
 
 
 def _posts(spark: SparkSession, store: str) -> Deliveries:
-    return Deliveries(spark, store, "streamed_posts", LANDED, "file")
+    return Deliveries(spark, store, "streamed_posts", LANDED, "export_file")
+
+
+def landed_of(landed: Deliveries, exports: list[str]) -> DataFrame:
+    """The landed rows of ``exports``; no other export's partitions are read, however many there are."""
+    return landed.rows().where(F.expr(EXPORT).isin(exports))
 
 
 def ingest_stream(
@@ -102,16 +113,16 @@ def ingest_stream(
 
     def new(batch: DataFrame) -> DataFrame:
         # Of copies in several files, always the same one is taken, whatever has been landed before an interruption.
-        rows = batch.groupBy(*version).agg(F.min_by(F.struct(*LANDED.names), "file").alias("row")).select("row.*")
-        exports = [r["batch_id"] for r in batch.select("batch_id").distinct().collect()]
-        return rows.join(landed.rows().where(F.col("batch_id").isin(exports)).select(*version), version, "left_anti")
+        rows = batch.groupBy(*version).agg(F.min_by(F.struct(*LANDED.names), "export_file").alias("row")).select("row.*")
+        exports = [r[0] for r in batch.select(F.expr(EXPORT)).distinct().collect()]
+        return rows.join(landed_of(landed, exports).select(*version), version, "left_anti")
 
     return _land(spark, source_dir, checkpoint, {landed: new}, once, files_per_trigger)
 
 
 def ingested_posts(spark: SparkSession, store: str) -> DataFrame:
     """Every version of every post that ``ingest_stream`` has landed."""
-    return _posts(spark, store).rows().drop("file")
+    return _posts(spark, store).rows().drop("export_file")
 
 
 def current_posts(spark: SparkSession, store: str) -> DataFrame:
