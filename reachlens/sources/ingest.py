@@ -2,10 +2,10 @@
 
 The manifest (``load_batches``) lists every delivered file with its format.
 Files are read in chunks with the declared schema, one Spark read per format, so
-thousands of small files become one job. Each file becomes a partition of a
-table that belongs to just this list of files. Once all have landed, the raw
+thousands of small files become one job. What one job reads becomes a partition
+of a table that belongs to just this list of files. Once all have landed, the raw
 table is pointed to it, so readers never see part of a load. A load that was
-stopped goes on with the files that have no partition yet, and a complete one
+stopped goes on with the files that have no rows there yet, and a complete one
 run again has nothing left to do.
 
 The manifest is streamed to the driver with ``toLocalIterator``, so the driver
@@ -81,11 +81,12 @@ def ingest_exports(
     landing = Deliveries(spark, store, f"{name}_of_{int(files) & (1 << 64) - 1:016x}", schema)
     todo = listed.join(landing.rows().select("batch_id").distinct(), "batch_id", "left_anti")
     for rows in _chunks(todo.orderBy("file_format", "sheet_name", "batch_id").toLocalIterator(), files_per_chunk):
-        alike: dict[tuple, list[str]] = {}
+        alike: dict[tuple, list] = {}
         for row in rows:
-            alike.setdefault((row["file_format"], row["sheet_name"]), []).append(os.path.join(exports_root, row["source_file"]))
-        for (file_format, sheet), paths in alike.items():
+            alike.setdefault((row["file_format"], row["sheet_name"]), []).append(row)
+        for (file_format, sheet), files in alike.items():
             if file_format not in readers:
                 raise ValueError(f"unknown export format {file_format}")
-            landing.put(readers[file_format](spark, paths, sheet, schema))
+            paths = [os.path.join(exports_root, file["source_file"]) for file in files]
+            landing.put(readers[file_format](spark, paths, sheet, schema), [file["batch_id"] for file in files])
     return publish(spark, store, name, f"SELECT {', '.join(schema.names)} FROM {landing.name}")

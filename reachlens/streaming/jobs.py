@@ -5,9 +5,11 @@ oldest first (by modification time, which is delivery order), a bounded number
 per micro-batch. A stopped job started again with the same checkpoint resumes
 where it stopped.
 
-What a job keeps of a file is a partition of its own, and a file that has one is
-left out when it is read again. So neither a repeated micro-batch nor a new
-checkpoint changes a table, and results equal those of a batch job over all files.
+What a job keeps of a micro-batch is a partition of its own, and a file that has
+rows there is left out when it is read again. So neither a repeated micro-batch nor
+a new checkpoint changes a table, and results equal those of a batch job over all
+files. The number of files that a table takes up grows with the micro-batches, not
+with the exports, which can be many and small.
 
 Micro-batches only add their own files. What combines the rows of many
 files, such as thresholds and weights, is worked out from small tables of
@@ -41,8 +43,6 @@ FILE = T.StructField("file", T.StringType())
 _PART = ["file", *SEGMENT]
 _KEYS = [FILE, *[POSTS[c] for c in SEGMENT]]
 LANDED = T.StructType([*POSTS.fields, T.StructField("export_file", T.StringType())])
-#: The export in the name of an ``export_file``.
-EXPORT = "substring_index(export_file, ':', 1)"
 MOMENTS = T.StructType(
     [
         *_KEYS,
@@ -100,9 +100,9 @@ def _posts(spark: SparkSession, store: str) -> Deliveries:
     return Deliveries(spark, store, "streamed_posts", LANDED, "export_file")
 
 
-def landed_of(landed: Deliveries, exports: list[str]) -> DataFrame:
-    """The landed rows of ``exports``; no other export's partitions are read, however many there are."""
-    return landed.rows().where(F.expr(EXPORT).isin(exports))
+def landed_of(landed: Deliveries, exports: list[int]) -> DataFrame:
+    """The landed rows of ``exports``; Parquet's statistics tell which other exports' files needn't be read."""
+    return landed.rows().where(F.col("batch_id").isin(exports))
 
 
 def ingest_stream(
@@ -114,7 +114,7 @@ def ingest_stream(
     def new(batch: DataFrame) -> DataFrame:
         # Of copies in several files, always the same one is taken, whatever has been landed before an interruption.
         rows = batch.groupBy(*version).agg(F.min_by(F.struct(*LANDED.names), "export_file").alias("row")).select("row.*")
-        exports = [r[0] for r in batch.select(F.expr(EXPORT)).distinct().collect()]
+        exports = [r[0] for r in batch.select("batch_id").distinct().collect()]
         return rows.join(landed_of(landed, exports).select(*version), version, "left_anti")
 
     return _land(spark, source_dir, checkpoint, {landed: new}, once, files_per_trigger)
