@@ -60,3 +60,19 @@ def test_constant_targets_give_no_importance_and_forests_stay_small(spark):
     assert trees.feature_importances(forest).tolist() == [0, 0]
     assert forest.predict([np.array([0.2]), np.array([0.3])]) == pytest.approx([0.1])
     assert sum(a.nbytes for a in (forest.feature, forest.split, forest.value)) < 2_000_000
+
+
+def test_forests_of_many_groups_stay_off_the_driver(spark, tmp_path, monkeypatch):
+    rows = _rows(spark, 3)
+    read = []
+    one = trees.Forests.__getitem__
+    monkeypatch.setattr(trees.Forests, "__getitem__", lambda self, group: read.append(group) or one(self, group))
+    table, found = forests.fit_segment_forests(rows, "y", FEATURES + ["a"], num_trees=12, max_depth=4)
+    trees.save_forests(spark, found, SEGMENT, str(tmp_path / "kept"))
+    loaded = trees.load_forests(spark, SEGMENT, str(tmp_path / "kept"))
+    fitted, kept = (forests.score_all(rows, f, FEATURES + ["a"]) for f in (found, loaded))
+    assert fitted.exceptAll(kept).count() == kept.exceptAll(fitted).count() == 0
+    assert table.count() == kept.where("by_forest").select(*SEGMENT).distinct().count() == 3
+    assert read == []
+    alone = kept.withColumn("alone", trees.prediction(loaded, SEGMENT, FEATURES + ["a"])).toPandas()
+    assert alone.alone.tolist() == pytest.approx(alone.score.tolist()) and set(read) == set(found)
