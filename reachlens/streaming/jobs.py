@@ -36,8 +36,8 @@ from reachlens.operators.segments import MIN_SAMPLES, model_rows, with_normalize
 from reachlens.schema import LOG_LOG, POSTS, SEGMENT
 from reachlens.sources.named_tables import Deliveries
 
-#: Export files in a micro-batch at most, about 2,000 posts each.
-FILES_PER_TRIGGER = 100
+#: Export files in a micro-batch at most, about 2,000 posts each. Each micro-batch takes some seconds, however little it holds.
+FILES_PER_TRIGGER = 1000
 
 FILE = T.StructField("file", T.StringType())
 _PART = ["file", *SEGMENT]
@@ -86,8 +86,9 @@ def _land(
     """Add to each table in ``kept`` what its function makes of the arriving files."""
 
     def add(batch: DataFrame, _: int) -> None:
+        arrived = {key: [r[0] for r in batch.select(key).distinct().collect()] for key in {table.key for table in kept}}
         for table, rows in kept.items():
-            table.add(rows(batch), batch)
+            table.add(rows(batch), arrived[table.key])
 
     writer = post_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")).start()
